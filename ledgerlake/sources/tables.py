@@ -15,6 +15,10 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """The table as a one-name glob: a file stream then accepts a single file as well as a folder."""
+        return f"{self.root}/{{{name}.parquet}}"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
