@@ -40,8 +40,9 @@ def run_stream(stream: DataFrame, outputs: dict, checkpoint: str, available_now:
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Everything a stream has written to one output (all batches)."""
     from pyspark.sql.utils import AnalysisException
+    names = [part.strip().split(" ")[0] for part in schema.split(",")]
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*names)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
