@@ -13,6 +13,9 @@ from ledgerlake.jobs.common import write_table
 from ledgerlake.plans import workflow as W
 from ledgerlake.session import run_folder
 from ledgerlake.sources.tables import Lake
+from ledgerlake.streaming.jobs import read_output, run_stream, table_stream
+
+VOUCHER_RULE_SCHEMA = "id bigint, order_number string, type_of_match string"
 
 AS_OF = datetime(2026, 1, 1)
 OUTCOME_SCHEMA = "voucher_id bigint, manager_id bigint, email_to string, outcome string, run_id string"
@@ -101,3 +104,19 @@ def copy_vendor_attribute(spark: SparkSession, root: str) -> DataFrame:
     t = Lake(spark, root)
     out = W.copy_vendor_attribute(t["account_move"].select("id", "partner_id"), t["res_partner"])
     return out.select("id", "custom_1")
+
+
+def voucher_rule_outputs(base: str) -> dict:
+    def backfilled(batch: DataFrame) -> DataFrame:
+        return W.backfill_order_number(batch).select("id", "order_number", "type_of_match")
+
+    return {"vouchers": (f"{base}/vouchers", backfilled)}
+
+
+def stream_record_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the voucher record rules to vouchers as they are inserted, exactly once per voucher."""
+    lake = Lake(spark, root)
+    base = run_folder(spark, "stream_record_rules")
+    stream = table_stream(spark, lake.stream_path("invoicescan_voucher"), lake["invoicescan_voucher"].schema)
+    run_stream(stream, voucher_rule_outputs(base), f"{base}/checkpoint").awaitTermination()
+    return read_output(spark, f"{base}/vouchers", VOUCHER_RULE_SCHEMA)

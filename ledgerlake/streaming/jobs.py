@@ -50,7 +50,7 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
 LANDED_SCHEMA = "path string, landed_at timestamp, body string"
 
 
-def table_stream(spark: SparkSession, source: str, schema: str, max_files: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, source: str, schema, max_files: int = 1) -> DataFrame:
     """Rows of a Parquet table as they arrive in new files under ``source`` (a folder or a glob)."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
