@@ -36,7 +36,7 @@ def enrichment_outputs(base: str) -> dict:
     """The enrichment job's outputs, built from one batch of landed files."""
     def enriched(batch: DataFrame) -> DataFrame:
         e = N.enrich(N.parse_messages(batch))
-        return N.enrichment_rows(e).join(N.enriched_json(e), "path")
+        return e.select(*N.enrichment_rows(e).columns, N.enriched_json_column().alias("enriched_json"))
 
     def quarantined(batch: DataFrame) -> DataFrame:
         return N.quarantine_invalid(N.classify_messages(N.parse_messages(batch)))

@@ -34,14 +34,17 @@ def register_summary_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_flatten_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Good full-layout records to one CSV per source file; bad ones quarantined; per-file counts."""
+    """Good full-layout records to one CSV per source file; bad ones quarantined; per-file counts.
+
+    Records are split and parsed once into a stage table; every output is read from it.
+    """
     base = run_folder(spark, "register_flatten_extract")
     landed = _landed(spark, root)
-    write_table(G.full_records(landed).select("path", "record_index", "raw", "good"), f"{base}/split")
-    records = G.parse_records(spark.read.parquet(f"{base}/split").drop("good"))
-    write_table(G.register_flatten(records), f"{base}/records")
-    write_table(G.register_quarantine(records), f"{base}/quarantine")
-    write_table(G.register_file_counts(landed, records), f"{base}/file_counts")
+    write_table(G.flatten_all(G.full_records(landed)), f"{base}/stage")
+    stage = spark.read.parquet(f"{base}/stage")
+    write_table(stage.where("good").select("path", *G.FLAT_COLUMNS), f"{base}/records")
+    write_table(G.register_quarantine(stage), f"{base}/quarantine")
+    write_table(G.register_file_counts(landed, stage), f"{base}/file_counts")
     flat = spark.read.parquet(f"{base}/records")
     write_csv_by_source(flat.withColumn("source", source_name()), f"{base}/csv")
     return flat

@@ -158,7 +158,7 @@ HEADER_KEYS = ("header_country_code", "header_tax_percent", "header_tax_code")
 LINE_KEYS = ("line_tax_percent", "line_tax_code")
 
 
-def enriched_json(enriched: DataFrame) -> DataFrame:
+def enriched_json_column() -> Column:
     """The original message with the header fields added at top level and line fields on each line."""
     msg = F.col("msg")
     top = F.map_filter(F.try_variant_get(msg, "$", "map<string,variant>"),
@@ -172,7 +172,11 @@ def enriched_json(enriched: DataFrame) -> DataFrame:
     with_header = F.map_concat(top, header)
     full = F.when(lines.isNull(), with_header).otherwise(
         F.map_concat(with_header, F.create_map(F.lit("line_items"), F.to_variant_object(new_lines))))
-    return enriched.select("path", F.to_json(F.to_variant_object(full)).alias("enriched_json"))
+    return F.to_json(F.to_variant_object(full))
+
+
+def enriched_json(enriched: DataFrame) -> DataFrame:
+    return enriched.select("path", enriched_json_column().alias("enriched_json"))
 
 
 # ---------------------------------------------------------------- supplier-invoice requests

@@ -71,8 +71,19 @@ def _joined(texts: Column) -> Column:
     return F.when(F.size(kept) > 0, F.array_join(kept, "; "))
 
 
+FLAT_COLUMNS = ["abn", "abn_status", "abn_from", "abr_last_updated", "entity_type_code", "entity_type_label",
+                "legal_name", "legal_name_type", "state", "postcode", "given_name", "family_name", "name_title",
+                "asic_number", "asic_number_type", "gst_status", "gst_from", "dgr_from", "trading_names",
+                "business_names"]
+
+
 def register_flatten(records: DataFrame) -> DataFrame:
     """Twenty columns per good full-layout record, tagged by source path."""
+    return flatten_all(records).where("good").select("path", *FLAT_COLUMNS)
+
+
+def flatten_all(records: DataFrame) -> DataFrame:
+    """Every record with its position, raw text, ``good`` flag and the twenty columns (NULL when bad)."""
     r = F.col("r")
     abn = _first(r["ABN"])
     main = _first(r["MainEntity"])
@@ -84,8 +95,8 @@ def register_flatten(records: DataFrame) -> DataFrame:
     etype = _first(r["EntityType"])
     trading = F.transform(r["OtherEntity"], lambda o: _first(o["NonIndividualName"])["NonIndividualNameText"])
     business = F.transform(r["BusinessName"], lambda b: b["OrganisationName"])
-    return records.where("good").select(
-        "path",
+    return records.select(
+        "path", "record_index", "raw", "good",
         _text(abn["_VALUE"]).alias("abn"), _text(abn["_status"]).alias("abn_status"),
         _text(abn["_ABNStatusFromDate"]).alias("abn_from"), _text(r["_recordLastUpdatedDate"]).alias("abr_last_updated"),
         _text(etype["EntityTypeInd"]).alias("entity_type_code"), _text(etype["EntityTypeText"]).alias("entity_type_label"),
