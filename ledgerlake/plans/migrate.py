@@ -149,8 +149,9 @@ def find_dependents(views: DataFrame, text_cols, needle: str, depth: int = 2, ke
         ids = level.select(F.col(key).alias(parent)).distinct()
         level = views.join(ids, parent, "left_semi").withColumn("level", F.lit(d))
         found.append(level)
-    allrows = reduce(DataFrame.unionByName, found)
-    return allrows.groupBy(*views.columns).agg(F.min("level").alias("level"))
+    levels = reduce(DataFrame.unionByName, [f.select(key, "level") for f in found])
+    nearest = levels.groupBy(key).agg(F.min("level").alias("level"))
+    return views.join(nearest, key, "inner")
 
 
 def product_name_pairs(old: str, new: str) -> list[tuple[str, str]]:

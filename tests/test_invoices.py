@@ -177,3 +177,44 @@ def test_stream_resumes_from_checkpoint(spark, sf001, tmp_path):
     bad = read_output(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
     assert Counter(r.path for r in bad.collect()) == Counter(
         r.path for r in jobs.invoice_message_quarantine(spark, sf001).collect())
+
+
+def _text(v):
+    return v if v is None or isinstance(v, str) else json.dumps(v)
+
+
+def _num(v):
+    return number(v) if not isinstance(v, bool) else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_supplier_request_mapping_matches_plain_python(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    heads, lines_, _ = expected(root)
+    msgs = {r["path"]: json.loads(r["body"]) for r in pq.read_table(
+        os.path.join(root, "landed_file.parquet"), columns=["path", "body"]).to_pylist() if r["path"] in heads}
+    want_h, want_a, want_l = {}, set(), {}
+    for path, d in msgs.items():
+        tax = d.get("amount_tax")
+        has_tax = tax is not None
+        want_h[path] = (_text(d.get("ref")), _text(d.get("source_component_short_name")),
+                        _text(d.get("partner_id_external_source_id")), _text(d.get("invoice_date")),
+                        _text(d.get("date")), _text(d.get("invoice_payment_term_id_name")),
+                        _num(tax) if has_tax else None, heads[path][2] if has_tax else None)
+        for i, a in enumerate(d.get("attachments") or []):
+            if isinstance(a.get("filedata"), str) and a["filedata"] != "":
+                want_a.add((path, i, a.get("filename"), a.get("mimeCode"), a["filedata"]))
+        for i, item in enumerate(d.get("line_items") or []):
+            has = item.get("tax_percent") is not None
+            want_l[(path, i)] = (_text(item.get("name")), _num(item.get("quantity")),
+                                 _num(item.get("voucher_line_id_unit_price")), _num(item.get("price_subtotal")),
+                                 lines_[(path, i)][1] if has else None)
+    got_h = {r.path: (r.supplier_invoice_number, r.company_id, r.supplier_id, r.invoice_date, r.invoice_received_date,
+                      r.payment_terms, r.tax_amount, r.tax_code) for r in jobs.supplier_invoice_header(spark, root).collect()}
+    assert got_h == want_h
+    got_a = {(r.path, r.attachment_index, r.filename, r.content_type, r.file_content)
+             for r in jobs.supplier_invoice_attachments(spark, root).collect()}
+    assert got_a == want_a
+    got_l = {(r.path, r.line_index): (r.item_description, r.quantity, r.unit_cost, r.extended_amount, r.tax_code)
+             for r in jobs.supplier_invoice_lines(spark, root).collect()}
+    assert got_l == want_l
