@@ -87,7 +87,8 @@ def wall_clock(value) -> datetime:
 
 
 def ntz_lit(value) -> Column:
-    return F.lit(wall_clock(value)).cast("timestamp_ntz")
+    """A wall-clock literal, built from text so no time zone can shift it."""
+    return F.lit(wall_clock(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def join_values(arr, sep: str = "; ", fmt=None) -> Column:
