@@ -68,11 +68,12 @@ def overlap_rate_join(spans: DataFrame, rates: DataFrame, first: str, last: str,
             .drop("_rs", "_re", "_month"))
 
 
-def join_diff(old: DataFrame, new: DataFrame, keys, value: str | None = None) -> DataFrame:
+def join_diff(old: DataFrame, new: DataFrame, keys, value: str | None = None, presence: bool = False) -> DataFrame:
     """Full outer comparison by key: ``status`` is Added, Removed, Modified or Unchanged.
 
     ``value`` (compared NULL-safely) decides Modified; without it matched keys
-    are Unchanged. Returns the keys, ``old_value``, ``new_value`` and ``status``.
+    are Unchanged. Returns the keys, ``old_value``, ``new_value`` and ``status``,
+    plus ``in_old`` and ``in_new`` when ``presence`` is set.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     o = old.select(*keys, *( [F.col(value).alias("old_value")] if value else []), F.lit(True).alias("_in_old"))
@@ -83,7 +84,8 @@ def join_diff(old: DataFrame, new: DataFrame, keys, value: str | None = None) ->
               .when(F.col("_in_new").isNull(), "Removed")
               .when(modified, "Modified").otherwise("Unchanged"))
     cols = keys + (["old_value", "new_value"] if value else [])
-    return j.select(*cols, status.alias("status"))
+    flags = [F.col("_in_old").isNotNull().alias("in_old"), F.col("_in_new").isNotNull().alias("in_new")] if presence else []
+    return j.select(*cols, status.alias("status"), *flags)
 
 
 def upsert_by_id(target: DataFrame, incoming: DataFrame, key: str = "id") -> DataFrame:

@@ -54,18 +54,24 @@ def _cols(df: DataFrame, ignore) -> DataFrame:
 
 
 def diff_tables(old: DataFrame, new: DataFrame, ignore=DEFAULT_IGNORED_COLUMNS) -> DataFrame:
-    """Each table Added, Removed, Modified (a column added, removed or retyped) or Unchanged."""
-    cols = join_diff(_cols(old, ignore), _cols(new, ignore), ["db", "table_name", "column_name"], "data_type")
-    per_col = cols.groupBy("db", "table_name").agg(
-        F.bool_and(F.col("status") == "Added").alias("_all_added"),
-        F.bool_and(F.col("status") == "Removed").alias("_all_removed"),
-        F.bool_or(F.col("status") != "Unchanged").alias("_changed"))
-    in_old = old.select("db", "table_name").distinct().withColumn("_o", F.lit(True))
-    in_new = new.select("db", "table_name").distinct().withColumn("_n", F.lit(True))
-    t = in_old.join(in_new, ["db", "table_name"], "full").join(per_col, ["db", "table_name"], "left")
-    status = (F.when(F.col("_o").isNull(), "Added").when(F.col("_n").isNull(), "Removed")
-              .when(F.coalesce(F.col("_changed"), F.lit(False)), "Modified").otherwise("Unchanged"))
-    return t.select("db", "table_name", status.alias("status"))
+    """Each table Added, Removed, Modified (a column added, removed or retyped) or Unchanged.
+
+    A table exists on a side when it has a column there, so one keyed join of
+    the column snapshots and one grouping decide every table. Ignored columns
+    still mark a table present but are never compared.
+    """
+    def masked(df: DataFrame) -> DataFrame:
+        name = F.when(~F.col("column_name").isin(list(ignore)), F.col("column_name"))
+        return df.select("db", "table_name", name.alias("column_name"), "data_type")
+
+    cols = join_diff(masked(old), masked(new), ["db", "table_name", "column_name"], "data_type", presence=True)
+    compared = F.col("column_name").isNotNull()
+    per_table = cols.groupBy("db", "table_name").agg(
+        F.bool_or("in_old").alias("_o"), F.bool_or("in_new").alias("_n"),
+        F.bool_or(compared & (F.col("status") != "Unchanged")).alias("_changed"))
+    status = (F.when(~F.col("_o"), "Added").when(~F.col("_n"), "Removed")
+              .when(F.col("_changed"), "Modified").otherwise("Unchanged"))
+    return per_table.select("db", "table_name", status.alias("status"))
 
 
 def _shared_tables(old: DataFrame, new: DataFrame, table_col: str = "table_name") -> DataFrame:
