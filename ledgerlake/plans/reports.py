@@ -89,6 +89,17 @@ def local_window(start, end, zone: str, session_zone: str) -> Column:
     return wide & (local >= ntz_lit(start)) & (local < ntz_lit(end))
 
 
+def event_date_range(start, end) -> Column:
+    """Partition filter for envelopes stored by UTC event date: the window widened by a day each side.
+
+    Every envelope of either window rule lies inside it, so reading only these
+    partitions never loses a row.
+    """
+    lo = (utc_instant(start) - timedelta(days=1)).date()
+    hi = (utc_instant(end) + timedelta(days=1)).date()
+    return (F.col("event_date") >= F.lit(lo)) & (F.col("event_date") <= F.lit(hi))
+
+
 def known_vendor_ids(partners: DataFrame) -> DataFrame:
     return (partners.where(F.col("sanitized_vat").isNotNull())
             .select(F.col("sanitized_vat").alias("_sender_id")).distinct())
@@ -106,6 +117,8 @@ def envelope_scope(envelopes: DataFrame, partners: DataFrame, p: ReportParams, s
     if states:
         e = e.where(F.col("message_state").isin(list(states)))
     e = e.where(local_window(p.start, p.end, p.zone, p.session_zone) if local else utc_window(p.start, p.end))
+    if "event_date" in e.columns:
+        e = e.where(event_date_range(p.start, p.end))
     e = e.withColumn("_sender_id", participant_id("sender_value"))
     if p.vendor_tax_ids is None:
         return e.join(known_vendor_ids(partners), "_sender_id", "left_semi")

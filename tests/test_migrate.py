@@ -31,3 +31,19 @@ def test_migrated_tables_keep_ids_and_move_vendor_keys(spark, sf001):
     remapped = jobs.remap_ids(spark, sf001)
     dupes = jobs.vendor_id_map(lake["res_partner"])
     assert remapped.join(dupes.withColumnRenamed("old_id", "partner_id"), "partner_id", "left_semi").count() == 0
+
+
+def test_reports_prune_event_date_partitions(spark, sf001):
+    from ledgerlake.jobs.reports import dashboard_params
+    from ledgerlake.plans import reports as R
+    from ledgerlake.sources.tables import Lake
+    lake = Lake(spark, sf001)
+    stored = jobs.envelope_event_date_load(spark, sf001)
+    table = spark.read.parquet(stored.inputFiles()[0].split("/event_date=")[0])
+    p = dashboard_params(spark)
+    args = (lake["as4_documents_logs"], lake["as4_message_delivery"], lake["res_partner"], p)
+    pruned = R.rejected_detail(table, *args)
+    plain = R.rejected_detail(lake["as4_incoming_sbd"], *args)
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, plain.collect()))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
