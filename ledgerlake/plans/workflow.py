@@ -40,10 +40,6 @@ def stale_approval_rows(vouchers: DataFrame, as_of: datetime, companies=(1,)) ->
         F.col("id").alias("voucher_id"), "invoice_owner", "next_approver_assigned_date", "display_name")
 
 
-def _user_cols(users: DataFrame, prefix: str) -> DataFrame:
-    return users.select(F.col("id").alias(f"{prefix}_id"), F.col("partner_id").alias(f"{prefix}_partner_id"))
-
-
 def _partner_email(partners: DataFrame, key: str, name: str) -> DataFrame:
     return partners.select(F.col("id").alias(key), F.col("email").alias(name))
 
