@@ -50,11 +50,15 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
 LANDED_SCHEMA = "path string, landed_at timestamp, body string"
 
 
-def table_stream(spark: SparkSession, source: str, schema, max_files: int = 1) -> DataFrame:
-    """Rows of a Parquet table as they arrive in new files under ``source`` (a folder or a glob)."""
+def table_stream(spark: SparkSession, source: str, schema, max_files: int = 200) -> DataFrame:
+    """Rows of a Parquet table as they arrive in new files under ``source`` (a folder or a glob).
+
+    ``max_files`` bounds each micro-batch, so a backlog is worked off in
+    batches of similar size rather than all at once.
+    """
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
-def landed_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, source: str, max_files: int = 200) -> DataFrame:
     """Landed files (path, landed_at, body) arriving as Parquet parts under ``source``."""
     return table_stream(spark, source, LANDED_SCHEMA, max_files)

@@ -218,3 +218,15 @@ def test_supplier_request_mapping_matches_plain_python(spark, folder):
     got_l = {(r.path, r.line_index): (r.item_description, r.quantity, r.unit_cost, r.extended_amount, r.tax_code)
              for r in jobs.supplier_invoice_lines(spark, root).collect()}
     assert got_l == want_l
+
+
+def test_outbox_requests_are_well_formed_xml(spark, sf001):
+    import xml.etree.ElementTree as ET
+    rows = jobs.supplier_invoice_outbox(spark, sf001).collect()
+    heads = {r.path: r for r in jobs.supplier_invoice_header(spark, sf001).collect()}
+    assert rows and {r.path for r in rows} == set(heads)
+    for r in rows:
+        doc = ET.fromstring(r.request_xml)
+        assert doc.tag == "Submit_Supplier_Invoice_Request" and r.add_only is True
+        assert doc.findtext("header/supplier_invoice_number") == heads[r.path].supplier_invoice_number
+        assert r.reference == heads[r.path].supplier_invoice_number

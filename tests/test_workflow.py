@@ -55,3 +55,19 @@ def test_escalation_sweep_never_repeats(spark, sf001, tmp_path):
     assert first == again
     raw = spark.read.parquet(f"{state}/outcomes")
     assert raw.count() == len(first) == escalation_outcomes(spark, state).count()
+
+
+def test_notification_bodies_escape_values(spark):
+    from ledgerlake.plans.workflow import SENT_TO_MANAGER, notification_outbox
+    # Made-up routed voucher and voucher row for the test, with markup in its name.
+    routed = spark.createDataFrame([(1, 5, "m@x", SENT_TO_MANAGER), (2, None, None, "skipped")],
+                                   "voucher_id long, manager_id long, email_to string, outcome string")
+    vouchers = spark.createDataFrame(
+        [(1, "<b>V&1</b>", 1234.5, None, None, "  "), (2, "V2", 1.0, "d", "c", "r")],
+        "id long, display_name string, total_amount_incl_vat double, document_id string, contract_name string, "
+        "contract_external_ref string")
+    rows = notification_outbox(routed, vouchers, "escalation", SENT_TO_MANAGER).collect()
+    assert len(rows) == 1
+    body = rows[0].body_html
+    assert "&lt;b&gt;V&amp;1&lt;/b&gt;" in body and "<b>V&1" not in body
+    assert "1,234.50" in body and "Contract: N/A" in body and "Document: N/A" in body
