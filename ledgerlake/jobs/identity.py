@@ -26,16 +26,19 @@ def directory_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Users linked to a complete directory snapshot, marked failed when their entry is missing."""
     entries, configs = _directory(spark, root)
     return I.reconcile_presence(Lake(spark, root)["res_users"], entries, configs)
 
 
 def reconcile_active_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Found users whose active flag equals the directory's disabled flag."""
     entries, configs = _directory(spark, root)
     return I.reconcile_active_flag(Lake(spark, root)["res_users"], entries, configs)
 
 
 def reconcile_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Found users whose group memberships differ from the directory's."""
     entries, configs = _directory(spark, root)
     return I.reconcile_groups(Lake(spark, root)["res_users"], entries, configs)
 

@@ -20,14 +20,17 @@ def _enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_tax_header(spark: SparkSession, root: str) -> DataFrame:
+    """Buyer country, header tax percent and header tax code of each invoice message."""
     return N.header_rows(_enriched(spark, root))
 
 
 def invoice_tax_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Tax percent and tax code of every invoice-message line."""
     return N.line_rows(_enriched(spark, root))
 
 
 def invoice_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice messages that cannot be enriched, kept verbatim with a reason."""
     return N.quarantine_invalid(N.classify_messages(N.parse_messages(Lake(spark, root)["landed_file"])))
 
 
@@ -67,14 +70,17 @@ def stream_tax_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supplier_invoice_header(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier-invoice request header of each enriched invoice message."""
     return N.supplier_invoice_header(_enriched(spark, root))
 
 
 def supplier_invoice_attachments(spark: SparkSession, root: str) -> DataFrame:
+    """Request attachment entries, skipping attachments with no content."""
     return N.supplier_invoice_attachments(_enriched(spark, root))
 
 
 def supplier_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Request lines with tax block, category, unit, memo and worktags."""
     return N.supplier_invoice_lines(_enriched(spark, root))
 
 

@@ -29,6 +29,7 @@ def envelope_event_date_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def next_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Id high-water mark, sequence value and next id of each loaded table."""
     lake = Lake(spark, root)
     return high_water_marks({name: lake[name] for name in LOADED_TABLES})
 
@@ -130,6 +131,7 @@ LOG_RULES = {"additionl_fields_extracted": [M.Rule("substring", '"supplier', '"v
 
 
 def rewrite_values(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice and receive-log values after the ordered per-column rewrite rules."""
     lake = Lake(spark, root)
     invoices = M.rewrite_values(lake["invoice"].select("id", "document_type", "currency_code"), REWRITE_RULES)
     logs = M.rewrite_values(lake["as4_documents_logs"].select("id", "additionl_fields_extracted"), LOG_RULES)

@@ -9,12 +9,15 @@ from ledgerlake.sources.tables import Lake
 
 
 def invoice_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices whose total differs from the amount without tax plus tax."""
     return Q.invoice_total_mismatches(Lake(spark, root)["invoice"])
 
 
 def resent_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Network documents received in more than one envelope."""
     return Q.resent_documents(Lake(spark, root)["as4_incoming_sbd"])
 
 
 def late_arriving_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Envelopes whose document time lies a day or more before receipt."""
     return Q.late_arriving_envelopes(Lake(spark, root)["as4_incoming_sbd"])

@@ -50,11 +50,13 @@ def register_flatten_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_file_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Good and quarantined record counts of every full-layout register file."""
     landed = _landed(spark, root)
     return G.register_file_counts(landed, G.full_records(landed))
 
 
 def register_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Full-layout register records that are not well-formed, kept verbatim."""
     return G.register_quarantine(G.full_records(_landed(spark, root)))
 
 
@@ -81,6 +83,7 @@ def directory_page_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def directory_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Directory pages and matches that cannot be ingested, with a reason."""
     pages = D.parse_pages(_landed(spark, root))
     return D.directory_quarantine(pages, D.page_matches(pages))
 

@@ -28,12 +28,14 @@ def dashboard_params(spark: SparkSession, **overrides) -> R.ReportParams:
 
 
 def accepted_invoice_count(spark: SparkSession, root: str) -> DataFrame:
+    """Joined-row count of accepted envelopes for the dashboard tile."""
     t = Lake(spark, root)
     return R.accepted_count(t["as4_incoming_sbd"], t["as4_documents_logs"], t["invoice"], t["res_partner"],
                             dashboard_params(spark))
 
 
 def accepted_invoice_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted envelopes with sender, delivery, amounts and statuses, newest first."""
     t = Lake(spark, root)
     out = R.accepted_detail(t["as4_incoming_sbd"], t["as4_documents_logs"], t["as4_message_delivery"],
                             t["invoice"], t["res_partner"], dashboard_params(spark))
@@ -41,12 +43,14 @@ def accepted_invoice_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_invoice_count(spark: SparkSession, root: str) -> DataFrame:
+    """Joined-row count of rejected envelopes for the dashboard tile."""
     t = Lake(spark, root)
     return R.rejected_count(t["as4_incoming_sbd"], t["as4_documents_logs"], t["as4_message_delivery"],
                             t["invoice"], t["res_partner"], dashboard_params(spark))
 
 
 def rejected_invoice_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected envelopes with the rejection reason, in local time, newest first."""
     t = Lake(spark, root)
     out = R.rejected_detail(t["as4_incoming_sbd"], t["as4_documents_logs"], t["as4_message_delivery"],
                             t["res_partner"], dashboard_params(spark))
@@ -54,12 +58,14 @@ def rejected_invoice_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_failed_count(spark: SparkSession, root: str) -> DataFrame:
+    """Joined-row count of deliveries that explicitly failed."""
     t = Lake(spark, root)
     return R.delivery_failed_count(t["as4_incoming_sbd"], t["as4_message_delivery"], t["invoice"],
                                    t["res_partner"], dashboard_params(spark))
 
 
 def delivery_failed_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Failed deliveries with retry counts and the latest logged response, in local time."""
     t = Lake(spark, root)
     out = R.delivery_failed_detail(t["as4_incoming_sbd"], t["as4_documents_logs"], t["as4_message_delivery"],
                                    t["document_delivery_logs"], t["invoice"], t["res_partner"],
@@ -68,6 +74,7 @@ def delivery_failed_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def einvoice_log(spark: SparkSession, root: str) -> DataFrame:
+    """Envelopes in every state with delivery, invoice, rejection reason and extracted fields."""
     t = Lake(spark, root)
     out = R.einvoice_log(t["as4_incoming_sbd"], t["as4_documents_logs"], t["as4_message_delivery"],
                          t["invoice"], t["res_partner"], dashboard_params(spark))
@@ -75,32 +82,38 @@ def einvoice_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def einvoice_status_counts_by_entity(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted, rejected and failed-delivery tiles for every legal entity in one pass."""
     t = Lake(spark, root)
     return R.status_counts_by_entity(t["as4_incoming_sbd"], t["as4_documents_logs"], t["as4_message_delivery"],
                                      t["invoice"], t["res_partner"], dashboard_params(spark))
 
 
 def latest_delivery_response(spark: SparkSession, root: str) -> DataFrame:
+    """Newest logged response and attempt count of every delivery."""
     return R.latest_delivery_response(Lake(spark, root)["document_delivery_logs"])
 
 
 def sender_participant_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor tax id behind each envelope sender, with envelope counts and first and last receipt."""
     return R.sender_participant_ids(Lake(spark, root)["as4_incoming_sbd"])
 
 
 def payment_ageing_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Access-point invoices counted in three payment-ageing buckets."""
     t = Lake(spark, root)
     out = R.payment_ageing_summary(t["as4_incoming_sbd"], t["invoice"], t["res_partner"], dashboard_params(spark))
     return out.orderBy("payment_status_category")
 
 
 def payment_penalty_flat(spark: SparkSession, root: str) -> DataFrame:
+    """Per invoice: ageing bucket, days late after the grace period, and a flat-rate penalty."""
     t = Lake(spark, root)
     out = R.payment_penalty_flat(t["as4_incoming_sbd"], t["invoice"], t["res_partner"], dashboard_params(spark))
     return out.orderBy(F.col("invoice_received_date").desc_nulls_first())
 
 
 def ledger_invoice_log(spark: SparkSession, root: str) -> DataFrame:
+    """E-invoice and OCR ledger moves with vendor, purchase order, owner, sync state and kind."""
     t = Lake(spark, root)
     out = R.ledger_invoice_log(t["account_move"], t["invoicescan_voucher"], t["res_partner"], t["res_users"],
                                dashboard_params(spark))
@@ -117,19 +130,23 @@ def payment_penalty_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interest_exposure_by_company(spark: SparkSession, root: str) -> DataFrame:
+    """Daily-rate interest exposure per company and month of due date."""
     t = Lake(spark, root)
     return R.interest_exposure_by_company(t["account_move"], t["invoicescan_voucher"], t["res_partner"],
                                           t["ato_gic_rate"], dashboard_params(spark))
 
 
 def tagged_vendor_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct vendors carrying the inactive-tax-id tag."""
     return R.tagged_vendor_count(Lake(spark, root)["res_partner"], INACTIVE_TAX_ID_TAG, dashboard_params(spark))
 
 
 def tagged_vendor_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Contact details and localized country of vendors carrying the inactive-tax-id tag."""
     out = R.tagged_vendor_detail(Lake(spark, root)["res_partner"], INACTIVE_TAX_ID_TAG, dashboard_params(spark))
     return out.orderBy(F.col("vendor").asc_nulls_last(), F.col("tag").asc_nulls_last())
 
 
 def changed_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers updated in June 2025, as a supplier-sync request fetches them."""
     return R.changed_suppliers(Lake(spark, root)["res_partner"], date(2025, 6, 1), date(2025, 7, 1))

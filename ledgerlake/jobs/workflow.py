@@ -22,16 +22,19 @@ OUTCOME_SCHEMA = "voucher_id bigint, manager_id bigint, email_to string, outcome
 
 
 def stale_approvals(spark: SparkSession, root: str) -> DataFrame:
+    """Contract vouchers waiting two days or more for approval and not yet escalated."""
     return W.stale_approval_rows(Lake(spark, root)["invoicescan_voucher"], AS_OF)
 
 
 def route_to_manager(spark: SparkSession, root: str) -> DataFrame:
+    """For each stale voucher, the owner's manager's address or the reason it is skipped."""
     t = Lake(spark, root)
     stale = W.stale_approval_rows(t["invoicescan_voucher"], AS_OF)
     return W.route_to_manager(stale, t["res_users"], t["hr_employee"], t["res_partner"])
 
 
 def route_to_owner(spark: SparkSession, root: str) -> DataFrame:
+    """For each stale voucher, the owner's own address for a claim request or why it is skipped."""
     t = Lake(spark, root)
     stale = W.stale_approval_rows(t["invoicescan_voucher"], AS_OF)
     return W.route_to_owner(stale, t["res_users"], t["res_partner"])
@@ -96,11 +99,13 @@ def escalate_once(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_order_number(spark: SparkSession, root: str) -> DataFrame:
+    """Vouchers with an empty order number filled from their reference and marked as contract matches."""
     out = W.backfill_order_number(Lake(spark, root)["invoicescan_voucher"])
     return out.select("id", "order_number", "type_of_match")
 
 
 def copy_vendor_attribute(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger moves with their vendor's custom field copied over."""
     t = Lake(spark, root)
     out = W.copy_vendor_attribute(t["account_move"].select("id", "partner_id"), t["res_partner"])
     return out.select("id", "custom_1")
