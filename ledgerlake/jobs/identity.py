@@ -22,7 +22,8 @@ def directory_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     write_table(entries, f"{base}/entries", partition_by="config_id")
     write_table(configs, f"{base}/configs")
     stored = spark.read.parquet(f"{base}/entries")
-    return stored.select("config_id", "dn", "attributes", "member_of", "complete")
+    # The partition folder names carry config_id; read it back as the long it was written as.
+    return stored.select(F.col("config_id").cast("bigint"), "dn", "attributes", "member_of", "complete")
 
 
 def reconcile_presence(spark: SparkSession, root: str) -> DataFrame:
