@@ -139,3 +139,50 @@ def union_tagged(parts: dict[str, DataFrame], tag: str = "kind") -> DataFrame:
     """Row sets of different shapes stacked under a type tag."""
     tagged = [df.withColumn(tag, F.lit(name)) for name, df in parts.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+
+
+def sort_rows(df: DataFrame, *keys) -> DataFrame:
+    """Order as PostgreSQL does: NULL sorts as the largest value.
+
+    Each key is a column name, optionally prefixed with '-' for descending.
+    """
+    order = [F.col(k[1:]).desc_nulls_first() if k.startswith("-") else F.col(k).asc_nulls_last() for k in keys]
+    return df.orderBy(*order)
+
+
+def join_update(df: DataFrame, other: DataFrame, on: str, assignments: dict[str, Column]) -> DataFrame:
+    """``UPDATE df SET ... FROM other WHERE df.on = other.on``: matched rows get the assignments.
+
+    ``assignments`` are expressions over ``other``'s columns (prefixed ``_u_``);
+    unmatched rows are unchanged. ``other`` must have one row per key.
+    """
+    renamed = other.select(*[F.col(c).alias(c if c == on else f"_u_{c}") for c in other.columns],
+                           F.lit(True).alias("_u_hit"))
+    j = df.join(renamed, on, "left")
+    hit = F.col("_u_hit").isNotNull()
+    j = j.withColumns({c: F.when(hit, expr).otherwise(F.col(c)) for c, expr in assignments.items()})
+    return j.select(*df.columns)
+
+
+def collect_by(df: DataFrame, keys, column: str, sep: str | None = None) -> DataFrame:
+    """Values of ``column`` per key as a sorted list (or, with ``sep``, a joined string)."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    values = F.sort_array(F.collect_list(column))
+    return df.groupBy(*keys).agg((F.array_join(values, sep) if sep is not None else values).alias(column))
+
+
+def any_by(df: DataFrame, keys, predicate: Column, name: str = "any_match") -> DataFrame:
+    """Whether any row of each key matches ``predicate`` (NULL counts as no match)."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return df.groupBy(*keys).agg(F.coalesce(F.bool_or(F.coalesce(predicate, F.lit(False))), F.lit(False)).alias(name))
+
+
+def count_by(df: DataFrame, bucket: Column, name: str = "bucket") -> DataFrame:
+    """Row count per computed bucket; buckets without rows are absent."""
+    return df.groupBy(bucket.alias(name)).agg(F.count(F.lit(1)).alias("count"))
+
+
+def sum_rounded(df: DataFrame, keys, expr: Column, name: str = "total", scale: int = 2) -> DataFrame:
+    """Count and exact sum per key, rounded once at the end (half away from zero)."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"), F.round(F.sum(expr), scale).alias(name))

@@ -192,3 +192,18 @@ def test_rekey_picks_lowest_bridged_company(spark):
     bridge = spark.createDataFrame([(1, 5), (1, 3), (3, 4)], "account_id long, company_id long")
     got = {r.id: r.code_store for r in M.rekey_json(wrapped, bridge, old_key="1").collect()}
     assert got == {1: '{"3":"A1"}', 2: '{"1":"A2"}', 3: '{"2":"A3"}'}
+
+
+def test_small_building_blocks(spark):
+    from ledgerlake.operators.relational import any_by, collect_by, join_update, sort_rows, sum_rounded
+    df = spark.createDataFrame([(1, "b", Decimal("0.005")), (2, None, Decimal("0.005")), (3, "a", None)],
+                               "id long, name string, amount decimal(18,3)")
+    assert [r.name for r in sort_rows(df, "name").collect()] == ["a", "b", None]
+    assert [r.name for r in sort_rows(df, "-name").collect()] == [None, "b", "a"]
+    upd = spark.createDataFrame([(1, "z")], "id long, new_name string")
+    got = {r.id: r.name for r in join_update(df, upd, "id", {"name": F.col("_u_new_name")}).collect()}
+    assert got == {1: "z", 2: None, 3: "a"}
+    kids = spark.createDataFrame([(1, "y"), (1, "x"), (2, "w")], "k long, v string")
+    assert {r.k: r.v for r in collect_by(kids, "k", "v", ", ").collect()} == {1: "x, y", 2: "w"}
+    assert {r.k: r.any_match for r in any_by(kids, "k", F.col("v") == "x").collect()} == {1: True, 2: False}
+    assert sum_rounded(df.withColumn("g", F.lit(1)), "g", F.col("amount")).collect()[0].total == Decimal("0.01")
