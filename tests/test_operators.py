@@ -181,9 +181,11 @@ def test_find_dependents_three_levels(spark):
 
 
 def test_rewrite_corpus_whole_words_and_accents(spark):
-    docs = spark.createDataFrame([("a.py", "odoo Odoo ODOO odooé odoo_x x.odoo"), ("b.txt", "odoo")], "path string, body string")
-    out = {r.path: r.body for r in M.rewrite_corpus(docs, M.product_name_pairs("odoo", "acme"), [".py"]).collect()}
-    assert out == {"a.py": "acme Acme ACME odooé odoo_x x.acme", "b.txt": "odoo"}
+    # Made-up product name for the test.
+    docs = spark.createDataFrame([("a.py", "zorbo Zorbo ZORBO zorboé zorbo_x x.zorbo"), ("b.txt", "zorbo")],
+                                 "path string, body string")
+    out = {r.path: r.body for r in M.rewrite_corpus(docs, M.product_name_pairs("zorbo", "acme"), [".py"]).collect()}
+    assert out == {"a.py": "acme Acme ACME zorboé zorbo_x x.acme", "b.txt": "zorbo"}
 
 
 def test_rekey_picks_lowest_bridged_company(spark):
