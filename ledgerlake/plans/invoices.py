@@ -62,7 +62,7 @@ def as_number(v: Column) -> Column:
 
 def normalize_percent(x: Column) -> Column:
     """Whole-percent text, rounded half away from zero; '0' when missing or unparseable."""
-    return F.coalesce(F.round(x, 0).try_cast("bigint").cast("string"), F.lit("0"))
+    return F.coalesce(F.round(x, 0).try_cast("decimal(38,0)").cast("string"), F.lit("0"))
 
 
 def tax_code(country: Column, percent: Column) -> Column:
