@@ -21,3 +21,9 @@ def resent_documents(spark: SparkSession, root: str) -> DataFrame:
 def late_arriving_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Envelopes whose document time lies a day or more before receipt."""
     return Q.late_arriving_envelopes(Lake(spark, root)["as4_incoming_sbd"])
+
+
+def vendor_payment_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Paid invoices per sender tax id, how many on time, and mean days to pay."""
+    lake = Lake(spark, root)
+    return Q.vendor_payment_performance(lake["as4_incoming_sbd"], lake["invoice"])

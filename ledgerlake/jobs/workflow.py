@@ -125,3 +125,27 @@ def stream_record_rules(spark: SparkSession, root: str) -> DataFrame:
     stream = table_stream(spark, lake.stream_path("invoicescan_voucher"), lake["invoicescan_voucher"].schema)
     run_stream(stream, voucher_rule_outputs(base), f"{base}/checkpoint").awaitTermination()
     return read_output(spark, f"{base}/vouchers", VOUCHER_RULE_SCHEMA)
+
+
+ROUTING_SCHEMA = "voucher_id bigint, manager_id bigint, email_to string, outcome string"
+
+
+def routing_outputs(base: str, tables: Lake, as_of: datetime = AS_OF) -> dict:
+    """Per arriving batch: stale vouchers routed to managers through stream-static joins, plus their outbox."""
+    def routed(batch: DataFrame) -> DataFrame:
+        stale = W.stale_approval_rows(batch, as_of)
+        return W.route_to_manager(stale, tables["res_users"], tables["hr_employee"], tables["res_partner"])
+
+    def outbox(batch: DataFrame) -> DataFrame:
+        return W.notification_outbox(routed(batch), batch, "escalation", W.SENT_TO_MANAGER)
+
+    return {"routed": (f"{base}/routed", routed), "outbox": (f"{base}/outbox", outbox)}
+
+
+def stream_voucher_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Route stale vouchers to their owners' managers as vouchers arrive, with an escalation outbox."""
+    lake = Lake(spark, root)
+    base = run_folder(spark, "stream_voucher_routing")
+    stream = table_stream(spark, lake.stream_path("invoicescan_voucher"), lake["invoicescan_voucher"].schema)
+    run_stream(stream, routing_outputs(base, lake), f"{base}/checkpoint").awaitTermination()
+    return read_output(spark, f"{base}/routed", ROUTING_SCHEMA)

@@ -36,3 +36,22 @@ def late_arriving_envelopes(envelopes: DataFrame, min_days: int = 1) -> DataFram
     return envelopes.where(F.col("offset_date_time").isNotNull()).withColumn("lag_days", lag).where(
         F.col("lag_days") >= min_days).select("id", "document_id", "legal_entity_id", "created_date_time",
                                               "offset_date_time", "lag_days")
+
+
+def vendor_payment_performance(envelopes: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per sender tax id: paid invoices, how many were paid by their due date, and mean days to pay.
+
+    Days to pay run from access-point receipt to the ERP payment time, in whole days.
+    """
+    from ledgerlake.functions.columns import participant_id
+    inv = invoices.where(F.col("erp_date_paid").isNotNull() & (F.col("paid_status") == "Paid")).select(
+        F.col("id").alias("attached_invoice_id"), "payment_due_date",
+        whole_days_between("access_point_received_date", "erp_date_paid").alias("_days"),
+        F.to_date(F.col("erp_date_paid")).alias("_paid_on"))
+    e = envelopes.where(F.col("attached_invoice_id").isNotNull()).select(
+        participant_id("sender_value").alias("tax_id"), "attached_invoice_id").distinct()
+    rows = e.join(inv, "attached_invoice_id", "inner")
+    return rows.groupBy("tax_id").agg(
+        F.count(F.lit(1)).alias("paid_invoices"),
+        F.count_if(F.col("_paid_on") <= F.col("payment_due_date")).alias("paid_on_time"),
+        F.round(F.avg("_days"), 2).alias("mean_days_to_pay"))

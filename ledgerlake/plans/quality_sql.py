@@ -26,3 +26,20 @@ QUALITY_SQL = {
     "resent_documents": RESENT_DOCUMENTS,
     "late_arriving_envelopes": LATE_ARRIVING_ENVELOPES,
 }
+
+VENDOR_PAYMENT_PERFORMANCE = """
+WITH e AS (
+  SELECT DISTINCT CASE WHEN position(':' IN sender_value) > 0 THEN split_part(sender_value, ':', 2)
+                       ELSE sender_value END AS tax_id, attached_invoice_id
+  FROM as4_incoming_sbd WHERE attached_invoice_id IS NOT NULL
+)
+SELECT e.tax_id, count(*) AS paid_invoices,
+       count(*) FILTER (WHERE CAST(timezone('UTC', i.erp_date_paid) AS DATE) <= i.payment_due_date) AS paid_on_time,
+       round(avg(floor((epoch_us(i.erp_date_paid) - epoch_us(i.access_point_received_date)) / 86400000000)), 2)
+         AS mean_days_to_pay
+FROM e JOIN invoice i ON i.id = e.attached_invoice_id
+WHERE i.erp_date_paid IS NOT NULL AND i.paid_status = 'Paid'
+GROUP BY e.tax_id
+"""
+
+QUALITY_SQL["vendor_payment_performance"] = VENDOR_PAYMENT_PERFORMANCE

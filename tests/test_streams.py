@@ -50,3 +50,14 @@ def test_voucher_rules_stream_in_waves(spark, sf001, tmp_path):
     got = read_output(spark, f"{base}/vouchers", workflow.VOUCHER_RULE_SCHEMA).collect()
     assert len({r.id for r in got}) == len(got)
     assert Counter(tuple(r) for r in got) == Counter(tuple(r) for r in workflow.backfill_order_number(spark, sf001).collect())
+
+
+def test_voucher_routing_stream_equals_batch(spark, sf001, tmp_path):
+    from ledgerlake.sources.tables import Lake
+    rows = pq.read_table(os.path.join(sf001, "invoicescan_voucher.parquet"))
+    schema = spark.read.parquet(os.path.join(sf001, "invoicescan_voucher.parquet")).schema
+    base = str(tmp_path / "out")
+    _run_in_waves(spark, rows, tmp_path, lambda s: table_stream(spark, s, schema, max_files=2),
+                  workflow.routing_outputs(base, Lake(spark, sf001)), 100)
+    got = Counter(tuple(r) for r in read_output(spark, f"{base}/routed", workflow.ROUTING_SCHEMA).collect())
+    assert got == Counter(tuple(r) for r in workflow.route_to_manager(spark, sf001).collect()) and got
