@@ -1,4 +1,7 @@
-"""Operator cases computed by hand, plus properties, on small inputs built here."""
+"""Operator cases computed by hand, plus properties, on small inputs built here.
+
+Every input in this file (amounts, ids, paths, names) is made up for the tests.
+"""
 
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal

@@ -36,6 +36,7 @@ def test_zip_members_parse_like_landed_files(spark, sf001, tmp_path):
     with zipfile.ZipFile(archive, "w") as zf:
         for r in rows:
             zf.writestr(r["path"], r["body"])
+    # A deliberately broken archive, made up for the test.
     (tmp_path / "broken.zip").write_bytes(b"not an archive")
     members = read_zip_members(spark, str(tmp_path))
     assert members.where("not readable").count() == 1

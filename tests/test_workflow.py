@@ -34,6 +34,7 @@ def test_backfill_is_idempotent(spark):
 
 def test_manager_fallback_is_not_a_three_way_coalesce(spark):
     from ledgerlake.plans.workflow import NO_MANAGER_EMAIL, SENT_TO_MANAGER, route_to_manager
+    # Made-up vouchers, users, staff and contacts for the test.
     stale = spark.createDataFrame([(10, 1), (11, 2)], "voucher_id long, invoice_owner long")
     users = spark.createDataFrame([(1, 100), (2, 100), (3, 101)], "id long, partner_id long")
     # Manager 21 has a user (3) whose contact has no e-mail, and an own contact with one: skipped.
