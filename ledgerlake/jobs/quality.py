@@ -27,3 +27,10 @@ def vendor_payment_performance(spark: SparkSession, root: str) -> DataFrame:
     """Paid invoices per sender tax id, how many on time, and mean days to pay."""
     lake = Lake(spark, root)
     return Q.vendor_payment_performance(lake["as4_incoming_sbd"], lake["invoice"])
+
+
+def delivery_outcomes_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries per legal entity and month by state and by latest-response category."""
+    lake = Lake(spark, root)
+    return Q.delivery_outcomes_by_month(lake["as4_incoming_sbd"], lake["as4_message_delivery"],
+                                        lake["document_delivery_logs"])

@@ -55,3 +55,37 @@ def vendor_payment_performance(envelopes: DataFrame, invoices: DataFrame) -> Dat
         F.count(F.lit(1)).alias("paid_invoices"),
         F.count_if(F.col("_paid_on") <= F.col("payment_due_date")).alias("paid_on_time"),
         F.round(F.avg("_days"), 2).alias("mean_days_to_pay"))
+
+
+# Categories of a delivery's latest logged response, tested in this order.
+RESPONSE_CATEGORIES = (("ok", r"HTTP 2\d\d"), ("timeout", r"(?i)timed out"), ("http_error", r"HTTP [45]\d\d"))
+
+
+def response_category(response) -> F.Column:
+    """ok, timeout, http_error, other, or none when no response was logged."""
+    c = F.col(response) if isinstance(response, str) else response
+    out = F.when(c.isNull(), F.lit("none"))
+    for name, pattern in RESPONSE_CATEGORIES:
+        out = out.when(c.rlike(pattern), F.lit(name))
+    return out.otherwise(F.lit("other"))
+
+
+def delivery_outcomes_by_month(envelopes: DataFrame, deliveries: DataFrame, delivery_logs: DataFrame) -> DataFrame:
+    """Per legal entity and month of the last update: deliveries by state and by latest-response category."""
+    from ledgerlake.operators.relational import latest_per_key
+    latest = latest_per_key(delivery_logs, "id_message_del", "id", ["response"]).select(
+        F.col("id_message_del").alias("delivery_id"), response_category("response").alias("category"),
+        F.col("_n").alias("attempts"))
+    d = deliveries.select(F.col("id").alias("delivery_id"), F.col("document_id").alias("envelope_id"), "delivered",
+                          F.trunc(F.to_date("updated_date_time"), "month").alias("month"))
+    e = envelopes.select(F.col("id").alias("envelope_id"), "legal_entity_id")
+    rows = d.join(e, "envelope_id", "left").join(latest, "delivery_id", "left")
+    cat = lambda name: F.count_if(F.col("category") == name).alias(f"latest_{name}")
+    return rows.groupBy("legal_entity_id", "month").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(F.col("delivered") == F.lit(True)).alias("delivered"),
+        F.count_if(F.col("delivered") == F.lit(False)).alias("failed"),
+        F.count_if(F.col("delivered").isNull()).alias("unknown"),
+        F.coalesce(F.sum("attempts"), F.lit(0)).cast("bigint").alias("logged_attempts"),
+        cat("ok"), cat("timeout"), cat("http_error"), cat("other"),
+        F.count_if(F.col("category").isNull() | (F.col("category") == "none")).alias("latest_none"))

@@ -43,3 +43,37 @@ GROUP BY e.tax_id
 """
 
 QUALITY_SQL["vendor_payment_performance"] = VENDOR_PAYMENT_PERFORMANCE
+
+DELIVERY_OUTCOMES_BY_MONTH = """
+WITH latest AS (
+  SELECT id_message_del, response, attempts FROM (
+    SELECT id_message_del, response, count(*) OVER (PARTITION BY id_message_del) AS attempts,
+           row_number() OVER (PARTITION BY id_message_del ORDER BY id DESC) AS rn
+    FROM document_delivery_logs) t WHERE rn = 1
+),
+rows AS (
+  SELECT e.legal_entity_id, CAST(date_trunc('month', timezone('UTC', d.updated_date_time)) AS DATE) AS month,
+         d.delivered, l.attempts,
+         CASE WHEN l.id_message_del IS NULL OR l.response IS NULL THEN 'none'
+              WHEN regexp_matches(l.response, 'HTTP 2[0-9][0-9]') THEN 'ok'
+              WHEN regexp_matches(l.response, '(?i)timed out') THEN 'timeout'
+              WHEN regexp_matches(l.response, 'HTTP [45][0-9][0-9]') THEN 'http_error'
+              ELSE 'other' END AS category
+  FROM as4_message_delivery d
+  LEFT JOIN as4_incoming_sbd e ON e.id = d.document_id
+  LEFT JOIN latest l ON l.id_message_del = d.id
+)
+SELECT legal_entity_id, month, count(*) AS deliveries,
+       count(*) FILTER (WHERE delivered = true) AS delivered,
+       count(*) FILTER (WHERE delivered = false) AS failed,
+       count(*) FILTER (WHERE delivered IS NULL) AS unknown,
+       coalesce(sum(attempts), 0) AS logged_attempts,
+       count(*) FILTER (WHERE category = 'ok') AS latest_ok,
+       count(*) FILTER (WHERE category = 'timeout') AS latest_timeout,
+       count(*) FILTER (WHERE category = 'http_error') AS latest_http_error,
+       count(*) FILTER (WHERE category = 'other') AS latest_other,
+       count(*) FILTER (WHERE category = 'none') AS latest_none
+FROM rows GROUP BY legal_entity_id, month
+"""
+
+QUALITY_SQL["delivery_outcomes_by_month"] = DELIVERY_OUTCOMES_BY_MONTH
