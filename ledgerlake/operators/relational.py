@@ -186,3 +186,8 @@ def sum_rounded(df: DataFrame, keys, expr: Column, name: str = "total", scale: i
     """Count and exact sum per key, rounded once at the end (half away from zero)."""
     keys = [keys] if isinstance(keys, str) else list(keys)
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"), F.round(F.sum(expr), scale).alias(name))
+
+
+def top_k(df: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` rows with the highest ``key`` (a top-k report: Spark keeps only k rows per task)."""
+    return df.orderBy(F.col(key).desc_nulls_last()).limit(k)

@@ -212,3 +212,12 @@ def test_small_building_blocks(spark):
     assert {r.k: r.v for r in collect_by(kids, "k", "v", ", ").collect()} == {1: "x, y", 2: "w"}
     assert {r.k: r.any_match for r in any_by(kids, "k", F.col("v") == "x").collect()} == {1: True, 2: False}
     assert sum_rounded(df.withColumn("g", F.lit(1)), "g", F.col("amount")).collect()[0].total == Decimal("0.01")
+
+
+def test_top_k_keeps_the_highest_ids(spark):
+    from ledgerlake.operators.relational import filter_contains, top_k
+    views = spark.createDataFrame([(i, f"arch {'sale' if i % 2 else 'stock'}") for i in range(1, 301)], "id long, arch string")
+    got = [r.id for r in top_k(filter_contains(views, ["arch"], "sale"), "id", 100).collect()]
+    assert got == list(range(299, 99, -2))
+    plan = top_k(views, "id", 100)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
