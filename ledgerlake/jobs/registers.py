@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.jobs.common import write_table
 from ledgerlake.plans import directory as D
@@ -39,7 +40,9 @@ def register_flatten_extract(spark: SparkSession, root: str) -> DataFrame:
     """
     base = run_folder(spark, "register_flatten_extract")
     landed = _landed(spark, root)
-    write_table(G.flatten_all(G.full_records(landed)), f"{base}/stage")
+    # Only quarantined records keep their raw text in the stage table.
+    stage_rows = G.flatten_all(G.full_records(landed)).withColumn("raw", F.when(~F.col("good"), F.col("raw")))
+    write_table(stage_rows, f"{base}/stage")
     stage = spark.read.parquet(f"{base}/stage")
     write_table(stage.where("good").select("path", *G.FLAT_COLUMNS), f"{base}/records")
     write_table(G.register_quarantine(stage), f"{base}/quarantine")
