@@ -9,7 +9,7 @@ from ledgerlake.jobs.common import write_table
 from ledgerlake.plans import directory as D
 from ledgerlake.plans import registers as G
 from ledgerlake.session import run_folder
-from ledgerlake.sources.sinks import source_name, write_csv, write_csv_by_source
+from ledgerlake.sources.sinks import write_csv, write_csv_by_source
 from ledgerlake.sources.tables import Lake
 from ledgerlake.streaming.jobs import landed_stream, read_output, run_stream
 
@@ -48,7 +48,7 @@ def register_flatten_extract(spark: SparkSession, root: str) -> DataFrame:
     write_table(G.register_quarantine(stage), f"{base}/quarantine")
     write_table(G.register_file_counts(landed, stage), f"{base}/file_counts")
     flat = spark.read.parquet(f"{base}/records")
-    write_csv_by_source(flat.withColumn("source", source_name()), f"{base}/csv")
+    write_csv_by_source(flat, f"{base}/csv")
     return flat
 
 

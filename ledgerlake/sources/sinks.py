@@ -16,14 +16,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+def source_folder(path_col: str = "path"):
+    """The folder holding a landed file (its parent path segment)."""
+    parts = F.split(F.col(path_col), "/")
+    return F.when(F.size(parts) > 1, F.element_at(parts, -2)).otherwise(F.lit(""))
+
+
 def source_name(path_col: str = "path"):
-    """The file name of a landed path, used to name its output folder."""
+    """The file name of a landed path."""
     return F.element_at(F.split(F.col(path_col), "/"), -1)
 
 
-def write_csv_by_source(df: DataFrame, path: str, source_col: str = "source") -> None:
-    """One CSV output folder per input file (``<source_col>=<file name>``)."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(source_col).csv(path)
+def write_csv_by_source(df: DataFrame, path: str, path_col: str = "path") -> None:
+    """One CSV output per input file, tagged by its folder: ``folder=<parent>/file=<name>/``."""
+    tagged = df.withColumn("folder", source_folder(path_col)).withColumn("file", source_name(path_col))
+    tagged.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("folder", "file").csv(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
