@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import whole_days_between
+from ledgerlake.functions.columns import utc_date, whole_days_between
 
 
 def invoice_total_mismatches(invoices: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def vendor_payment_performance(envelopes: DataFrame, invoices: DataFrame) -> Dat
     inv = invoices.where(F.col("erp_date_paid").isNotNull() & (F.col("paid_status") == "Paid")).select(
         F.col("id").alias("attached_invoice_id"), "payment_due_date",
         whole_days_between("access_point_received_date", "erp_date_paid").alias("_days"),
-        F.to_date(F.col("erp_date_paid")).alias("_paid_on"))
+        utc_date("erp_date_paid").alias("_paid_on"))
     e = envelopes.where(F.col("attached_invoice_id").isNotNull()).select(
         participant_id("sender_value").alias("tax_id"), "attached_invoice_id").distinct()
     rows = e.join(inv, "attached_invoice_id", "inner")
@@ -77,7 +77,7 @@ def delivery_outcomes_by_month(envelopes: DataFrame, deliveries: DataFrame, deli
         F.col("id_message_del").alias("delivery_id"), response_category("response").alias("category"),
         F.col("_n").alias("attempts"))
     d = deliveries.select(F.col("id").alias("delivery_id"), F.col("document_id").alias("envelope_id"), "delivered",
-                          F.trunc(F.to_date("updated_date_time"), "month").alias("month"))
+                          F.trunc(utc_date("updated_date_time"), "month").alias("month"))
     e = envelopes.select(F.col("id").alias("envelope_id"), "legal_entity_id")
     rows = d.join(e, "envelope_id", "left").join(latest, "delivery_id", "left")
     cat = lambda name: F.count_if(F.col("category") == name).alias(f"latest_{name}")
