@@ -1,7 +1,7 @@
 """Run a job from the command line.
 
     python -m ledgerlake list
-    python -m ledgerlake run <job> <tables folder> [--out <folder>] [--show N]
+    python -m ledgerlake run <job> <tables folder> [--out <folder>] [--show N] [--state <folder>]
 
 A job's result is written as Parquet to ``--out`` when given, otherwise shown.
 """
@@ -20,8 +20,11 @@ def available_jobs() -> dict:
     for name in JOB_MODULES:
         module = importlib.import_module(f"ledgerlake.jobs.{name}")
         for fname, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params == ["spark", "root"] and not fname.startswith("_"):
+            sig = inspect.signature(fn).parameters
+            params = list(sig)
+            extra_have_defaults = all(sig[p].default is not inspect.Parameter.empty for p in params[2:])
+            if (fn.__module__ == module.__name__ and params[:2] == ["spark", "root"] and extra_have_defaults
+                    and not fname.startswith("_")):
                 jobs[fname] = fn
     return jobs
 
@@ -35,6 +38,7 @@ def main(argv=None) -> None:
     run.add_argument("root")
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--state", help="stable folder for a stream's checkpoint and outputs, or the escalation state")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
@@ -44,7 +48,9 @@ def main(argv=None) -> None:
         return
     from ledgerlake.session import build_session
     spark = build_session(f"ledgerlake-{args.job}")
-    result = jobs[args.job](spark, args.root)
+    job = jobs[args.job]
+    extra = list(inspect.signature(job).parameters)[2:]
+    result = job(spark, args.root, args.state) if args.state and extra else job(spark, args.root)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

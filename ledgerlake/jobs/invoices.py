@@ -57,9 +57,13 @@ def invoice_tax_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return stored.select(*[c.split(" ")[0] for c in ENRICHMENT_SCHEMA.split(", ")])
 
 
-def stream_tax_enrichment(spark: SparkSession, root: str) -> DataFrame:
-    """Enrich landed files as they arrive; stop and restart resume from the checkpoint."""
-    base = run_folder(spark, "stream_tax_enrichment")
+def stream_tax_enrichment(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Enrich landed files as they arrive; stop and restart resume from the checkpoint.
+
+    ``base`` is the stable folder for the checkpoint and outputs; a run given
+    the same folder continues where the previous one stopped.
+    """
+    base = base or run_folder(spark, "stream_tax_enrichment")
     outputs = enrichment_outputs(base)
     lake = Lake(spark, root)
     query = run_stream(landed_stream(spark, lake.stream_path("landed_file")), outputs,

@@ -91,9 +91,9 @@ def directory_page_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return D.directory_quarantine(pages, D.page_matches(pages))
 
 
-def directory_page_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Pages ingested as they land; the checkpoint replaces a hand-edited restart page."""
-    base = run_folder(spark, "directory_page_stream")
+def directory_page_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Pages ingested as they land; the checkpoint in ``base`` replaces a hand-edited restart page."""
+    base = base or run_folder(spark, "directory_page_stream")
     lake = Lake(spark, root)
     run_stream(landed_stream(spark, lake.stream_path("landed_file")), directory_outputs(base),
                f"{base}/checkpoint").awaitTermination()

@@ -90,9 +90,12 @@ def escalate_sweep(spark: SparkSession, tables: Lake, state_dir: str, as_of: dat
     return outcomes
 
 
-def escalate_once(spark: SparkSession, root: str) -> DataFrame:
-    """Two sweeps over the same state: the second finds nothing new to escalate."""
-    state_dir = run_folder(spark, "escalate_once")
+def escalate_once(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Two sweeps over the same state: the second finds nothing new to escalate.
+
+    With a stable ``state_dir`` later runs keep the outcome table, so no voucher is escalated twice.
+    """
+    state_dir = state_dir or run_folder(spark, "escalate_once")
     tables = Lake(spark, root)
     escalate_sweep(spark, tables, state_dir)
     return escalate_sweep(spark, tables, state_dir)
@@ -118,10 +121,10 @@ def voucher_rule_outputs(base: str) -> dict:
     return {"vouchers": (f"{base}/vouchers", backfilled)}
 
 
-def stream_record_rules(spark: SparkSession, root: str) -> DataFrame:
+def stream_record_rules(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Apply the voucher record rules to vouchers as they are inserted, exactly once per voucher."""
     lake = Lake(spark, root)
-    base = run_folder(spark, "stream_record_rules")
+    base = base or run_folder(spark, "stream_record_rules")
     stream = table_stream(spark, lake.stream_path("invoicescan_voucher"), lake["invoicescan_voucher"].schema)
     run_stream(stream, voucher_rule_outputs(base), f"{base}/checkpoint").awaitTermination()
     return read_output(spark, f"{base}/vouchers", VOUCHER_RULE_SCHEMA)
@@ -142,10 +145,10 @@ def routing_outputs(base: str, tables: Lake, as_of: datetime = AS_OF) -> dict:
     return {"routed": (f"{base}/routed", routed), "outbox": (f"{base}/outbox", outbox)}
 
 
-def stream_voucher_routing(spark: SparkSession, root: str) -> DataFrame:
+def stream_voucher_routing(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Route stale vouchers to their owners' managers as vouchers arrive, with an escalation outbox."""
     lake = Lake(spark, root)
-    base = run_folder(spark, "stream_voucher_routing")
+    base = base or run_folder(spark, "stream_voucher_routing")
     stream = table_stream(spark, lake.stream_path("invoicescan_voucher"), lake["invoicescan_voucher"].schema)
     run_stream(stream, routing_outputs(base, lake), f"{base}/checkpoint").awaitTermination()
     return read_output(spark, f"{base}/routed", ROUTING_SCHEMA)
