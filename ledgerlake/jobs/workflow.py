@@ -83,9 +83,11 @@ def escalate_sweep(spark: SparkSession, tables: Lake, state_dir: str, as_of: dat
     run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     routed.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{state_dir}/outcomes")
     new = spark.read.parquet(f"{state_dir}/outcomes").where(F.col("run_id") == run_id).drop("run_id")
+    outcomes = escalation_outcomes(spark, state_dir)
+    if new.isEmpty():
+        return outcomes
     W.notification_outbox(new, vouchers, "escalation", W.SENT_TO_MANAGER).withColumn(
         "run_id", F.lit(run_id)).write.mode("append").parquet(f"{state_dir}/outbox")
-    outcomes = escalation_outcomes(spark, state_dir)
     write_table(W.mark_vouchers(vouchers, outcomes), f"{state_dir}/vouchers/run_id={run_id}")
     return outcomes
 
