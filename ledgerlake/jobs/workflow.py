@@ -19,6 +19,7 @@ VOUCHER_RULE_SCHEMA = "id bigint, order_number string, type_of_match string"
 
 AS_OF = datetime(2026, 1, 1)
 OUTCOME_SCHEMA = "voucher_id bigint, manager_id bigint, email_to string, outcome string, run_id string"
+OUTBOX_SCHEMA = "voucher_id bigint, kind string, email_to string, subject string, body_html string, run_id string"
 
 
 def stale_approvals(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +75,8 @@ def escalate_sweep(spark: SparkSession, tables: Lake, state_dir: str, as_of: dat
     Skips and failures are recorded too and never retried. A run stopped
     before its append commits leaves no visible rows and is simply redone;
     reading the table keeps one row per voucher, so a repeated append cannot
-    double a voucher either.
+    double a voucher either. Every sent outcome without an outbox message gets
+    one, so a run stopped between the two writes is completed by the next.
     """
     vouchers = tables["invoicescan_voucher"]
     done = escalation_outcomes(spark, state_dir).select("voucher_id")
@@ -82,12 +84,12 @@ def escalate_sweep(spark: SparkSession, tables: Lake, state_dir: str, as_of: dat
     routed = W.route_to_manager(todo, tables["res_users"], tables["hr_employee"], tables["res_partner"])
     run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     routed.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{state_dir}/outcomes")
-    new = spark.read.parquet(f"{state_dir}/outcomes").where(F.col("run_id") == run_id).drop("run_id")
     outcomes = escalation_outcomes(spark, state_dir)
-    if new.isEmpty():
-        return outcomes
-    W.notification_outbox(new, vouchers, "escalation", W.SENT_TO_MANAGER).withColumn(
-        "run_id", F.lit(run_id)).write.mode("append").parquet(f"{state_dir}/outbox")
+    posted = _read_or_empty(spark, f"{state_dir}/outbox", OUTBOX_SCHEMA).select("voucher_id")
+    unsent = outcomes.where(F.col("outcome") == W.SENT_TO_MANAGER).join(posted, "voucher_id", "left_anti")
+    if not unsent.isEmpty():
+        W.notification_outbox(unsent, vouchers, "escalation", W.SENT_TO_MANAGER).withColumn(
+            "run_id", F.lit(run_id)).write.mode("append").parquet(f"{state_dir}/outbox")
     write_table(W.mark_vouchers(vouchers, outcomes), f"{state_dir}/vouchers/run_id={run_id}")
     return outcomes
 

@@ -72,3 +72,21 @@ def test_notification_bodies_escape_values(spark):
     body = rows[0].body_html
     assert "&lt;b&gt;V&amp;1&lt;/b&gt;" in body and "<b>V&1" not in body
     assert "1,234.50" in body and "Contract: N/A" in body and "Document: N/A" in body
+
+
+def test_stopped_sweep_is_completed_by_the_next(spark, sf001, tmp_path):
+    """Outcomes appended without their outbox messages get them on the next sweep, once."""
+    from ledgerlake.jobs.workflow import escalate_sweep
+    from ledgerlake.plans import workflow as W
+    from ledgerlake.sources.tables import Lake
+    from pyspark.sql import functions as F
+    lake = Lake(spark, sf001)
+    state = str(tmp_path / "state")
+    stale = W.stale_approval_rows(lake["invoicescan_voucher"], jobs.AS_OF)
+    routed = W.route_to_manager(stale, lake["res_users"], lake["hr_employee"], lake["res_partner"])
+    routed.withColumn("run_id", F.lit("0-stopped")).write.parquet(f"{state}/outcomes")
+    escalate_sweep(spark, lake, state)
+    escalate_sweep(spark, lake, state)
+    outbox = spark.read.parquet(f"{state}/outbox")
+    sent = routed.where(F.col("outcome") == W.SENT_TO_MANAGER).count()
+    assert sent > 0 and outbox.count() == sent == outbox.select("voucher_id").distinct().count()
