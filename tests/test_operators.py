@@ -221,3 +221,14 @@ def test_top_k_keeps_the_highest_ids(spark):
     assert got == list(range(299, 99, -2))
     plan = top_k(views, "id", 100)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab:0151 \t  \x1fé")), max_size=12), min_size=1,
+                max_size=25))
+def test_sender_id_and_strip_match_python(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = df.select(participant_id("s").alias("p"), strip_ws("s").alias("w")).collect()
+    want_p = [v.split(":")[1] if ":" in v else v for v in values]
+    assert [r.p for r in got] == want_p
+    assert [r.w for r in got] == [v.strip() for v in values]
