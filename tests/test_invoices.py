@@ -8,6 +8,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerlake.jobs import invoices as jobs
 
@@ -230,3 +232,15 @@ def test_outbox_requests_are_well_formed_xml(spark, sf001):
         assert doc.tag == "Submit_Supplier_Invoice_Request" and r.add_only is True
         assert doc.findtext("header/supplier_invoice_number") == heads[r.path].supplier_invoice_number
         assert r.reference == heads[r.path].supplier_invoice_number
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.floats(-1000, 1000, allow_nan=False), st.integers(-500, 500).map(lambda i: i + 0.5),
+                          st.integers(-10 ** 6, 10 ** 6), st.sampled_from(["10.0", " 9.5 ", "abc", "N/A", "1e2", ""])),
+                min_size=1, max_size=30))
+def test_percent_normalisation_matches_python(spark, values):
+    from ledgerlake.plans import invoices as N
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(json.dumps(v),) for v in values], "j string")
+    got = [r[0] for r in df.select(N.normalize_percent(N.as_number(F.try_parse_json("j")))).collect()]
+    assert got == [percent(v) for v in values]
