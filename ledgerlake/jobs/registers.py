@@ -74,14 +74,17 @@ def directory_outputs(base: str) -> dict:
     return {"rows": (f"{base}/rows", rows), "quarantine": (f"{base}/quarantine", quarantine)}
 
 
-def directory_page_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Flatten pages, append rows to the CSV export (header per part file), quarantine the rest."""
+def directory_page_ingest(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
+    """Flatten pages, append rows to the CSV export (header per part file), quarantine the rest.
+
+    ``export_dir`` names a lasting CSV export to append to; by default the run folder holds it.
+    """
     base = run_folder(spark, "directory_page_ingest")
     landed = _landed(spark, root)
     for _, (path, build) in directory_outputs(base).items():
         write_table(build(landed), path)
     rows = spark.read.parquet(f"{base}/rows")
-    write_csv(rows, f"{base}/csv", mode="append")
+    write_csv(rows, export_dir or f"{base}/csv", mode="append")
     return rows
 
 

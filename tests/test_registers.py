@@ -141,3 +141,11 @@ def test_directory_pages_match_plain_python(spark, folder):
     assert Counter(tuple(r) for r in jobs.directory_page_stream(spark, root).collect()) == rows
     got_bad = {(r.path, r.match_index, r.reason) for r in jobs.directory_page_quarantine(spark, root).collect()}
     assert got_bad == bad
+
+
+def test_directory_export_appends(spark, sf001, tmp_path):
+    from ledgerlake.sources.sinks import CSV_OPTIONS
+    export = str(tmp_path / "export")
+    first = jobs.directory_page_ingest(spark, sf001, export).count()
+    jobs.directory_page_ingest(spark, sf001, export)
+    assert spark.read.options(**CSV_OPTIONS).csv(export).count() == 2 * first > 0
