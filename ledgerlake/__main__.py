@@ -38,7 +38,7 @@ def main(argv=None) -> None:
     run.add_argument("root")
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
-    run.add_argument("--state", help="stable folder for a stream's checkpoint and outputs, or the escalation state")
+    run.add_argument("--state", help="a lasting folder: a stream's checkpoint and outputs, the escalation state, or an export to append to")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
