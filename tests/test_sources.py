@@ -44,3 +44,13 @@ def test_zip_members_parse_like_landed_files(spark, sf001, tmp_path):
     got = Counter(tuple(r) for r in G.register_summary(G.summary_files(landed)).collect())
     want = Counter(tuple(r) for r in G.register_summary(G.summary_files(Lake(spark, sf001)["landed_file"])).collect())
     assert got == want and sum(want.values()) > 0
+
+
+def test_raw_files_read_into_the_landed_shape(spark, sf001, tmp_path):
+    from ledgerlake.sources.landed import read_landed_files
+    rows = [r for r in pq.read_table(os.path.join(sf001, "landed_file.parquet")).to_pylist()
+            if r["path"].startswith("directory_pages/")]
+    _write_bodies(tmp_path, rows)
+    got = {os.path.relpath(r.path.replace("file:", ""), str(tmp_path)): r.body
+           for r in read_landed_files(spark, str(tmp_path)).collect()}
+    assert got == {r["path"]: r["body"] for r in rows} and got
