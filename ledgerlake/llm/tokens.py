@@ -13,6 +13,7 @@ import json
 import os
 from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -23,12 +24,12 @@ SPACE_FREE_PATTERNS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to the variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-# A control character that stands alone between pieces and encodes to one id of its own.
+# Stands for the part of a text that is encoded apart; no text with this character is cut.
 BETWEEN = "\x00"
 # Marks that often follow a word directly.
 CLOSING = ".,;:!?*$%&#|)"
-# Control characters that Python counts as white space and the tokenizers do not.
-INFORMATION_SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Control characters that Python counts as white space and the tokenizers do not, and the one above.
+CONTROLS = "\x1c\x1d\x1e\x1f" + BETWEEN
 
 
 class TextEncoder:
@@ -51,6 +52,7 @@ class TextEncoder:
             return
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_padding()
@@ -66,10 +68,15 @@ class TextEncoder:
         if cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut.get("add_prefix_space") and not layout.get("normalizer"):
             self.mode = " "
             # A piece's first byte is its only space or line feed; the vocabulary writes them so.
-            self.begins = np.zeros(tokenizer.get_vocab_size(), bool)
-            self.begins[[i for token, i in tokenizer.get_vocab().items() if token[0] in "\u0120\u010a"]] = True
+            self.edges = np.zeros(tokenizer.get_vocab_size(), bool)
+            self.edges[[i for token, i in tokenizer.get_vocab().items() if token[0] in "\u0120\u010a"]] = True
         elif first.get("type") == "Split" and first.get("invert") and first["pattern"].get("Regex") in SPACE_FREE_PATTERNS:
             self.mode = ""
+            # Words in lower case need neither normalising nor cutting, and their last id ends them.
+            self.plain = Tokenizer(tokenizer.model)
+            self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.edges = np.zeros(tokenizer.get_vocab_size(), bool)
+            self.edges[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece, encoded as one text and cut where a piece begins."""
@@ -77,12 +84,17 @@ class TextEncoder:
             return []
         if self.mode:
             ids = np.frombuffer(self.encode_whole(["".join(map(self.led, pieces))])[0], np.uint32)
-            lows = np.flatnonzero(self.begins[ids])
+            lows = np.flatnonzero(self.edges[ids])
             highs = np.append(lows[1:], len(ids))
         else:
-            ids = np.frombuffer(self.encode_whole([BETWEEN + f" {BETWEEN} ".join(pieces) + f" {BETWEEN}"])[0], np.uint32)
-            cuts = np.flatnonzero(ids == ids[0])
-            lows, highs = cuts[:-1] + 1, cuts[1:]
+            plain = [p for p in pieces if p.isalpha() and p.islower() and is_normalized("NFC", p)]
+            if len(plain) < len(pieces):
+                other = [p for p in pieces if not (p.isalpha() and p.islower() and is_normalized("NFC", p))]
+                coded = dict(zip(plain, self.encode_pieces(plain))) | dict(zip(other, self.encode_whole(other)))
+                return [coded[p] for p in pieces]
+            ids = np.array(self.plain.encode_batch_fast([" ".join(pieces)])[0].ids, np.uint32)
+            highs = np.flatnonzero(self.edges[ids]) + 1
+            lows = np.append(0, highs[:-1])
         if len(lows) != len(pieces):
             return self.encode_whole(list(map(self.led, pieces)))
         ids = ids.tobytes()
@@ -93,18 +105,22 @@ class TextEncoder:
         return piece if piece[0] == "\n" else self.mode + piece
 
     def split(self, text: str) -> list[str] | None:
-        """The text's pieces after its first, or None if it has to be encoded whole."""
-        if BETWEEN in text or any(s in text for s in self.special):
+        """The text's first piece and those after it, or None if it has to be encoded whole."""
+        if any(s in text for s in self.special):
             return None
-        if self.mode:
-            return None if " \n" in text else text.replace("\n", " \n").split(" ")
-        return None if any(s in text for s in INFORMATION_SEPARATORS) else ["", *text.split()]
+        if not self.mode:
+            return None if any(s in text for s in CONTROLS) else [BETWEEN, *text.split()]
+        # Apart from single spaces and line feeds between words, white space changes the pieces.
+        if "  " in text or " \n" in text or "\n\n" in text or "\n " in text or text[-1:].isspace() \
+                or not text.replace("\n", "").isprintable():
+            return None
+        return text.replace("\n", " \n").split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the library gives them for the whole text."""
         if self.mode is None:
             return self.encode_whole(texts)
-        known, tails = self.known, self.tails
+        known, tails, folds = self.known, self.tails, not self.mode
         out: list = [None] * len(texts)
         whole, fresh, waiting = [], {}, []
         for i, text in enumerate(texts):
@@ -112,32 +128,33 @@ class TextEncoder:
             if parts is None:
                 whole.append(i)
                 continue
-            head = parts[0]
+            head = "" if folds else parts[0]
             parts[0] = BETWEEN
-            ids = list(map(known.get, parts))
-            late = []
+            ids, late = list(map(known.get, parts)), []
             for k in [k for k, x in enumerate(ids) if x is None]:
                 part = parts[k]
-                if part[:2].isspace() or part[:1].isspace() and (part[0] != "\n" or part[1].isspace()) or not part:
-                    whole.append(i)
-                    break
                 # Closing marks after a letter or digit are a piece of their own.
-                body = part.rstrip(CLOSING)
-                if body == part or not body or not body[-1].isalnum():
-                    body, tail = part, b""
-                else:
-                    tail = tails.get(part[len(body):])
-                    if tail is None:
-                        tail = tails[part[len(body):]] = self.encode_whole([part[len(body):]])[0]
+                body, tail = part.rstrip(CLOSING), b""
+                if len(body) < len(part):
+                    if body and body[-1].isalnum():
+                        marks = part[len(body):]
+                        tail = tails.get(marks)
+                        if tail is None:
+                            tail = tails[marks] = self.encode_whole([marks])[0]
+                    else:
+                        body = part
+                # The vocabulary of words is lower-case.
+                if folds and body.isascii():
+                    body = body.lower()
                 got = known.get(body)
                 if got is None:
                     late.append((k, fresh.setdefault(body, len(fresh)), tail))
+                    ids[k] = b""
                 else:
-                    ids[k] = got + tail
-                    if tail and len(known) < self.remembered:
-                        known[part] = ids[k]
-            else:
-                waiting.append((i, head, ids, late))
+                    ids[k] = got = got + tail
+                    if len(known) < self.remembered:
+                        known[part] = got
+            waiting.append((i, head, ids, late))
         coded = self.encode_pieces(list(fresh))
         for (i, _, ids, late), head in zip(waiting, self.encode_whole([w[1] for w in waiting])):
             for k, n, tail in late:
