@@ -31,13 +31,13 @@ def compress(ids: np.ndarray, base: int, rounds: int = 3, rules_per_round: int =
     A round replaces the most frequent pairs at once, left to right, as long as they occur
     at least ``least`` times. New ids count up from ``base``.
     """
-    seq = ids.astype(np.uint64)
-    pairs, lengths = np.zeros((0, 2), np.uint64), np.ones(0, np.int64)
+    seq = ids.astype(np.uint32)
+    pairs, lengths = np.zeros((0, 2), np.uint32), np.ones(0, np.int64)
     for _ in range(rounds):
         if len(seq) < 2:
             break
-        pair = seq[:-1] << np.uint64(32) | seq[1:]
-        bucket = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _BUCKETS)).astype(np.int32)
+        left, right = seq[:-1], seq[1:]
+        bucket = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(32 - _BUCKETS)
         filled = np.bincount(bucket, minlength=1 << _BUCKETS)
         top = np.flatnonzero(filled >= least)
         if len(top) > rules_per_round:
@@ -49,9 +49,10 @@ def compress(ids: np.ndarray, base: int, rounds: int = 3, rules_per_round: int =
         rule[top] = np.arange(len(top))
         mine = rule[bucket]
         at = np.flatnonzero(mine >= 0)
-        mine, wanted = mine[at], np.zeros(len(top), np.uint64)
-        wanted[mine] = pair[at]
-        hit = pair[at] == wanted[mine]
+        mine, one, two = mine[at], left[at], right[at]
+        both = np.zeros((len(top), 2), np.uint32)
+        both[mine, 0], both[mine, 1] = one, two
+        hit = (one == both[mine, 0]) & (two == both[mine, 1])
         at, mine = at[hit], mine[hit]
         # Of matches that overlap, every second one of a run is taken.
         fresh = np.ones(len(at), bool)
@@ -59,17 +60,16 @@ def compress(ids: np.ndarray, base: int, rounds: int = 3, rules_per_round: int =
         begin = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
         taken = (np.arange(len(at)) - begin) % 2 == 0
         at, mine = at[taken], mine[taken]
-        new = np.uint64(base + len(pairs)) + mine.astype(np.uint64)
-        both = np.stack([wanted >> np.uint64(32), wanted & np.uint64(0xFFFFFFFF)], 1)
-        sizes = np.where(both < base, 1, 0).astype(np.int64)
+        new = (base + len(pairs) + mine).astype(np.uint32)
+        sizes = np.ones(both.shape, np.int64)
         old = both >= base
-        sizes[old] = lengths[(both[old] - np.uint64(base)).astype(np.int64)]
+        sizes[old] = lengths[both[old] - np.uint32(base)]
         pairs, lengths = np.concatenate([pairs, both]), np.concatenate([lengths, sizes.sum(1)])
         seq[at] = new
         stay = np.ones(len(seq), bool)
         stay[at + 1] = False
         seq = seq[stay]
-    return pairs.astype(np.uint32), lengths.astype(np.uint32), seq.astype(np.uint16 if base + len(pairs) <= 1 << 16 else np.uint32)
+    return pairs, lengths.astype(np.uint32), seq.astype(np.uint16 if base + len(pairs) <= 1 << 16 else np.uint32)
 
 
 def expand(pairs: np.ndarray, lengths: np.ndarray, seq: np.ndarray, base: int,
@@ -84,13 +84,26 @@ def expand(pairs: np.ndarray, lengths: np.ndarray, seq: np.ndarray, base: int,
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skip = start - (int(ends[low - 1]) if low else 0)
     seq = seq[low:high]
-    while len(seq) and (new := seq >= base).any():
-        begin = np.cumsum(1 + new) - (1 + new)
-        out = np.repeat(seq, 1 + new)
-        both = pairs[seq[new] - base].astype(np.int64)
-        out[begin[new]], out[begin[new] + 1] = both[:, 0], both[:, 1]
-        seq = out
-    return seq[skip:skip + stop - start].astype(np.uint32)
+    # Each id that occurs has a span in one table of expansions; old ids are their own.
+    size = size[low:high]
+    table, begin = expansions(pairs, lengths, base)
+    ends = np.cumsum(size)
+    ids = table[np.arange(size.sum()) + np.repeat(begin[seq] - ends + size, size)]
+    return ids[skip:skip + stop - start]
+
+
+def expansions(pairs: np.ndarray, lengths: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids with what they expand to, one after another, and where each begins."""
+    begin = np.concatenate([np.arange(base), base + np.cumsum(lengths, dtype=np.int64) - lengths])
+    table = np.concatenate([np.arange(base, dtype=np.uint32), np.zeros(int(lengths.sum()), np.uint32)])
+    size = np.concatenate([np.ones(base, np.int64), lengths.astype(np.int64)])
+    # A pair only uses ids from before its own round, so shorter expansions are complete first.
+    for rule in np.argsort(lengths, kind="stable").tolist():
+        at = begin[base + rule]
+        for x in pairs[rule].tolist():
+            table[at:at + size[x]] = table[begin[x]:begin[x] + size[x]]
+            at += size[x]
+    return table, begin
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, base: int, end_id: int = 0,
@@ -160,9 +173,9 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                     pa.array([ids[a:b] for a, b in zip((4 * (ends - n)).tolist(), (4 * ends).tolist())], pa.binary()),
                 ], ["part", "doc_id", "start", "n_tokens", "ids"])
 
-    # One row per partition of the writer, so this running sum stays small at any size.
+    # One row per partition of the writer: small enough to sum up and to send to every task.
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("held"))
     before = F.coalesce(F.sum("held").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     decoded = shards.mapInArrow(decode, "part int, doc_id long, start long, n_tokens long, ids binary")
-    return (decoded.join(parts.select("part", before.alias("before")), "part")
+    return (decoded.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
             .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))
