@@ -15,7 +15,12 @@ from ledgerlake.llm.license_rules import Rule, rules
 # Phrases that are always reported, wherever their words stand one after another.
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def count_words(text: Column) -> Column:
+    """Runs of anything but separators; what stands before a leading or after a closing separator is none."""
+    return F.aggregate(F.array(F.split(text, f"{SEPARATORS}+", -1)), F.lit(0).cast("long"), lambda n, x: (
+        F.size(x) - (x[0] == "").cast("int") - ((F.size(x) > 1) & (F.element_at(x, -1) == "")).cast("int")).cast("long"))
 
 
 def spaces(text: Column) -> Column:
@@ -45,16 +50,17 @@ def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None, text: s
     of letters and digits, counted from 0. A null or empty text has no words and no detections.
     """
     signatures = rules() if signatures is None else signatures
-    gates = sorted({r.keyword for r in signatures} | {p.split()[0] for p in BASE_PHRASES})
+    # Most patterns hold "licen"; the keywords of the others have to stand as whole words.
+    gates = sorted({r.keyword for r in signatures if "licen" not in r.pattern} | {p.split()[0] for p in BASE_PHRASES if "licen" not in p})
     table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(f" {r.keyword}").alias("keyword"), F.lit(r.priority).alias("priority"),
                                F.lit(n).alias("rule"), F.lit(r.pattern).alias("pattern")) for n, r in enumerate(signatures)])
     phrases = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(f"(?<= ){phrase}(?= )").alias("pattern"))
                         for phrase, label in BASE_PHRASES.items()])
     body = F.coalesce(F.col(text), F.lit(""))
-    gate = rf"(?i)(?:^|{SEPARATORS})(?:{'|'.join(gates)})"
-    docs = docs.drop("n_words", "base", "detections").withColumn("n_words", F.regexp_count(body, F.lit(WORD)).cast("long"))
+    gate = rf"licen|(?:^|{SEPARATORS})(?:{'|'.join(gates)})(?:{SEPARATORS}|$)"
+    docs = docs.drop("n_words", "base", "detections").withColumn("n_words", count_words(body))
     docs = docs.withColumn("normal_text", F.when(
-        body.rlike(gate), F.concat(F.lit(" "), F.regexp_replace(F.lower(body), f"^{SEPARATORS}+|{SEPARATORS}+$", ""), F.lit(" "))))
+        F.lower(body).rlike(gate), F.concat(F.lit(" "), F.regexp_replace(F.lower(body), f"^{SEPARATORS}+|{SEPARATORS}+$", ""), F.lit(" "))))
     docs = docs.withColumn("normal_text", F.regexp_replace("normal_text", f"{SEPARATORS}+", " "))
     normal = F.col("normal_text")
     base = F.flatten(F.transform(phrases, lambda p: F.transform(
