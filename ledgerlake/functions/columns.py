@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -116,11 +116,6 @@ def replace_words(s, pairs) -> Column:
     return out
 
 
-def extract_list(s, regex: str, group: int = 1) -> Column:
-    """Case-insensitive capture, split on commas, each part trimmed."""
-    got = F.nullif(F.regexp_extract(col(s), "(?i)" + regex, group), F.lit(""))
-    return F.transform(F.split(got, ","), lambda x: F.trim(x))
-
 
 def money_text(x) -> Column:
     """Money with thousands separators and two decimals, e.g. 1,234.50."""
@@ -145,3 +140,22 @@ def lookup_code(outer, inner, table: dict, default: str) -> Column:
     flat = {f"{o}\u0000{i}": v for o, sub in table.items() for i, v in sub.items()}
     key = F.concat(col(outer), F.lit("\u0000"), col(inner))
     return F.coalesce(F.try_element_at(lit_map(flat), key), F.lit(default))
+
+
+def parse_json(text: Column) -> Column:
+    """Text as a variant, NULL unless all of it is one JSON value.
+
+    The parser ignores what follows the first value, so the text has to read as a list's only item
+    and as an object's only field. Of repeated keys the last counts, which needs the session setting
+    ``spark.sql.variant.allowDuplicateKeys``; strings may be as long as a column can hold.
+    """
+    options = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false"}
+    item = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant", options)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "variant", options)
+    return F.when(item.isNotNull(), F.try_variant_get(field, "$.v", "variant"))
+
+
+def allow_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to read JSON objects that repeat a key."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df

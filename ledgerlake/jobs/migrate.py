@@ -153,3 +153,27 @@ def rewrite_corpus(spark: SparkSession, root: str) -> DataFrame:
     out = M.rewrite_corpus(files, M.product_name_pairs("peppol", "einvoicing"), [".json", ".jsonl", ".xml"])
     path = write_table(nested_as_json(out), run_folder(spark, "rewrite_corpus"))
     return spark.read.parquet(path)
+
+
+def coded_accounts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Accounts with the first company that uses them, and every account with each of its companies."""
+    accounts = Lake(spark, root)["account_account"]
+    bridge = accounts.select(F.col("id").alias("account_id"), F.explode("company_ids").alias("company_id")).where("company_id is not null")
+    return accounts.select("id", "name", "code", F.get("company_ids", F.lit(0)).alias("company_id")), bridge
+
+
+def wrap_as_json(spark: SparkSession, root: str) -> DataFrame:
+    """Account codes as JSON objects with the company as their key."""
+    return M.wrap_as_json(coded_accounts(spark, root)[0], "code", "company_id")
+
+
+def rekey_json(spark: SparkSession, root: str) -> DataFrame:
+    """Codes kept under company 1, moved to the lowest company that uses the account."""
+    accounts, bridge = coded_accounts(spark, root)
+    return M.rekey_json(M.wrap_as_json(accounts.withColumn("company_id", F.lit(1)), "code", "company_id"), bridge, old_key="1")
+
+
+def find_dependent_views(spark: SparkSession, root: str, term: str = "active") -> DataFrame:
+    """Screens whose markup holds a term, and two levels of screens that inherit from them."""
+    views = Lake(spark, root)["system_record"].where("kind = 'view'")
+    return M.find_dependents(views.select("id", "name", "model", "inherit_id", "arch_db", "arch_prev"), ["arch_db", "arch_prev"], term)

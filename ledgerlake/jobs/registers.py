@@ -75,7 +75,7 @@ def directory_outputs(base: str) -> dict:
 
 
 def directory_page_ingest(spark: SparkSession, root: str, export_dir: str | None = None) -> DataFrame:
-    """Flatten pages, append rows to the CSV export (header per part file), quarantine the rest.
+    """Flatten pages, append rows to the CSV export, quarantine the rest.
 
     ``export_dir`` names a lasting CSV export to append to; by default the run folder holds it.
     """

@@ -156,3 +156,11 @@ def stream_voucher_routing(spark: SparkSession, root: str, base: str | None = No
     stream = table_stream(spark, lake.stream_path("invoicescan_voucher"), lake["invoicescan_voucher"].schema)
     run_stream(stream, routing_outputs(base, lake), f"{base}/checkpoint").awaitTermination()
     return read_output(spark, f"{base}/routed", ROUTING_SCHEMA)
+
+
+def component_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with a line whose first component is not the parent of its second."""
+    tables = Lake(spark, root)
+    lines = tables["purchase_order_line"].where(F.col("order_id").isNotNull())
+    accounts = tables["account_account"].select("id", "parent_id").dropDuplicates(["id"])
+    return W.component_violations(lines.select(F.col("order_id").alias("id")).distinct(), lines, accounts)

@@ -1,8 +1,6 @@
 """Relational building blocks composed by the jobs.
 
-Each is a plain DataFrame transformation; none collects rows to the driver
-except ``overlap_rate_join``'s row count of the (small) rate table, which only
-decides between two plans with the same result.
+Each is a plain DataFrame transformation; none collects rows to the driver.
 """
 
 from __future__ import annotations
@@ -12,10 +10,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A rate table at most this many rows is broadcast to every task; a larger
-# one is joined on calendar-month buckets instead.
-RATE_BROADCAST_ROWS = 50_000
-
 
 def latest_per_key(df: DataFrame, key: str, order: str, value_cols) -> DataFrame:
     """Row with the highest ``order`` for each ``key`` (ties cannot occur on a unique id).
@@ -28,35 +22,18 @@ def latest_per_key(df: DataFrame, key: str, order: str, value_cols) -> DataFrame
         key, F.col("_m._o").alias(order), *[F.col(f"_m.{c}").alias(c) for c in value_cols], "_n")
 
 
-def expand_days(first, last) -> Column:
-    """One element per day from ``first`` to ``last``; empty when reversed."""
-    first, last = F.col(first) if isinstance(first, str) else first, F.col(last) if isinstance(last, str) else last
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
-
-
 def overlap_rate_join(spans: DataFrame, rates: DataFrame, first: str, last: str,
-                      start: str = "start_date", end: str = "end_date", rate: str = "daily_rate",
-                      broadcast_rows: int = RATE_BROADCAST_ROWS) -> DataFrame:
-    """Join each span [first, last] to every rate period [start, end] it overlaps.
+                      start: str = "start_date", end: str = "end_date", rate: str = "daily_rate") -> DataFrame:
+    """Join each span [first, last] to every rate period [start, end] it overlaps, month by month.
 
-    Adds ``_days`` (days of the span inside the period) and ``_rate``. Summing
+    Adds ``_days`` (days of the span inside the period and month) and ``_rate``. Summing
     ``_days`` over a span equals counting (day, period) pairs day by day: gaps
     add nothing and overlapping periods count twice. Periods whose start lies
     after their end cover no day and are dropped.
-
-    The rate table is broadcast after its size is checked; beyond the bound
-    both sides are cut into calendar months and equi-joined on the month, so
-    no side is ever copied whole to every task.
     """
     r = rates.where(F.col(start) <= F.col(end)).select(
         F.col(start).alias("_rs"), F.col(end).alias("_re"), F.col(rate).alias("_rate"))
     s = spans.where(F.col(first) <= F.col(last))
-    n_rates = r.count()
-    if n_rates <= broadcast_rows:
-        joined = s.join(F.broadcast(r), (F.col(first) <= F.col("_re")) & (F.col(last) >= F.col("_rs")), "inner")
-        lo = F.greatest(F.col(first), F.col("_rs"))
-        hi = F.least(F.col(last), F.col("_re"))
-        return joined.withColumn("_days", F.datediff(hi, lo) + 1).drop("_rs", "_re")
     month_seq = lambda a, b: F.sequence(F.trunc(a, "month"), F.trunc(b, "month"), F.expr("interval 1 month"))
     rm = r.withColumn("_month", F.explode(month_seq(F.col("_rs"), F.col("_re"))))
     sm = s.withColumn("_month", F.explode(month_seq(F.col(first), F.col(last))))
@@ -92,15 +69,16 @@ def upsert_by_id(target: DataFrame, incoming: DataFrame, key: str = "id") -> Dat
     """Incoming rows replace whole target rows sharing ``key``; other target rows stay.
 
     Target columns missing from ``incoming`` become NULL for replaced rows,
-    as a delete followed by an insert leaves them.
+    as a delete followed by an insert leaves them, and stay as they are for the others.
     """
     kept = target.join(incoming.select(key).distinct(), key, "left_anti")
-    return incoming.unionByName(kept.select(*incoming.columns), allowMissingColumns=False)
+    merged = incoming.unionByName(kept, allowMissingColumns=True)
+    return merged.select(*incoming.columns, *[c for c in target.columns if c not in incoming.columns])
 
 
 def remap_ids(df: DataFrame, column: str, id_map: DataFrame, old: str = "old_id", new: str = "new_id") -> DataFrame:
-    """Replace ``column`` by the mapped new id, keeping the old id when unmapped."""
-    m = id_map.select(F.col(old).alias("_old"), F.col(new).alias("_new")).dropDuplicates(["_old"])
+    """Replace ``column`` by the mapped new id, keeping the old id when unmapped. Old ids are unique in ``id_map``."""
+    m = id_map.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
     joined = df.join(m, df[column] == F.col("_old"), "left")
     return joined.withColumn(column, F.coalesce(F.col("_new"), F.col(column))).drop("_old", "_new")
 
@@ -129,18 +107,6 @@ def filter_contains(df: DataFrame, cols, needle: str) -> DataFrame:
     return df.where(cond)
 
 
-def set_equal(a, b) -> Column:
-    """Two arrays hold the same values, ignoring order and repeats."""
-    norm = lambda c: F.array_sort(F.array_distinct(F.coalesce(c, F.array())))
-    return norm(a) == norm(b)
-
-
-def union_tagged(parts: dict[str, DataFrame], tag: str = "kind") -> DataFrame:
-    """Row sets of different shapes stacked under a type tag."""
-    tagged = [df.withColumn(tag, F.lit(name)) for name, df in parts.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-
-
 def sort_rows(df: DataFrame, *keys) -> DataFrame:
     """Order as PostgreSQL does: NULL sorts as the largest value.
 
@@ -177,11 +143,6 @@ def any_by(df: DataFrame, keys, predicate: Column, name: str = "any_match") -> D
     return df.groupBy(*keys).agg(F.coalesce(F.bool_or(F.coalesce(predicate, F.lit(False))), F.lit(False)).alias(name))
 
 
-def count_by(df: DataFrame, bucket: Column, name: str = "bucket") -> DataFrame:
-    """Row count per computed bucket; buckets without rows are absent."""
-    return df.groupBy(bucket.alias(name)).agg(F.count(F.lit(1)).alias("count"))
-
-
 def sum_rounded(df: DataFrame, keys, expr: Column, name: str = "total", scale: int = 2) -> DataFrame:
     """Count and exact sum per key, rounded once at the end (half away from zero)."""
     keys = [keys] if isinstance(keys, str) else list(keys)

@@ -16,18 +16,19 @@ Snapshot shapes (all text unless noted):
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import extract_list
 from ledgerlake.operators.relational import join_diff
 
 # A legacy column present on every old table, ignored when comparing.
 DEFAULT_IGNORED_COLUMNS = ("message_main_attachment_id",)
-FK_TARGET = r"REFERENCES\s+([^\s(]+)\s*\(([^)]+)\)"
-FK_LOCAL = r"FOREIGN KEY\s*\(([^)]+)\)"
+# A key definition: FOREIGN KEY (column, ...) REFERENCES [schema.]table [(column, ...)] options. Names
+# are plain or stand in double quotes.
+_NAME = r'(?:"(?:[^"]|"")+"|\w[\w$]*)'
+_LIST = rf"\(\s*({_NAME}(?:\s*,\s*{_NAME})*)\s*\)"
+FOREIGN_KEY = rf"(?i)^\s*FOREIGN\s+KEY\s*{_LIST}\s*REFERENCES\s+(?:{_NAME}\.)?({_NAME})\s*(?:{_LIST})?"
 NA = "N/A"
 
 
@@ -93,7 +94,10 @@ def diff_columns(old: DataFrame, new: DataFrame, ignore=DEFAULT_IGNORED_COLUMNS)
 
 
 def _object_diff(old, new, table_col, name_col, value_col, report_all_removals: bool) -> DataFrame:
-    """Keyed diff of named objects; a removal is kept only if its table still has such objects."""
+    """Keyed diff of named objects.
+
+    Without ``report_all_removals``, a removal is left out if its table has no such object any more.
+    """
     o = old.select("db", F.col(table_col).alias("table_name"), F.col(name_col).alias("name"), F.col(value_col).alias("v"))
     n = new.select("db", F.col(table_col).alias("table_name"), F.col(name_col).alias("name"), F.col(value_col).alias("v"))
     d = join_diff(o, n, ["db", "table_name", "name"], "v").where(F.col("status") != "Unchanged")
@@ -105,11 +109,11 @@ def _object_diff(old, new, table_col, name_col, value_col, report_all_removals:
                     F.col("new_value").alias("new_definition"), "status")
 
 
-def diff_indexes(old: DataFrame, new: DataFrame, report_all_removals: bool = False) -> DataFrame:
+def diff_indexes(old: DataFrame, new: DataFrame, report_all_removals: bool = True) -> DataFrame:
     return _object_diff(old, new, "tablename", "indexname", "indexdef", report_all_removals)
 
 
-def diff_triggers(old: DataFrame, new: DataFrame, report_all_removals: bool = False) -> DataFrame:
+def diff_triggers(old: DataFrame, new: DataFrame, report_all_removals: bool = True) -> DataFrame:
     return _object_diff(old, new, "event_object_table", "trigger_name", "action_statement", report_all_removals)
 
 
@@ -128,15 +132,18 @@ def diff_sequences(old: DataFrame, new: DataFrame) -> DataFrame:
 def classify_foreign_keys(fks: DataFrame) -> DataFrame:
     """Local columns, target table and column of each key; a table with exactly two keys is a bridge."""
     per_table = Window.partitionBy("db", "table_name")
+
+    def part(n: int) -> Column:
+        return F.nullif(F.trim(F.replace(F.regexp_extract("definition", FOREIGN_KEY, n), F.lit('"'), F.lit(""))), F.lit(""))
+
     return fks.select(
         "db", "table_name", "constraint_name", "definition",
-        extract_list("definition", FK_LOCAL).alias("local_columns"),
-        F.nullif(F.regexp_extract("definition", "(?i)" + FK_TARGET, 1), F.lit("")).alias("target_table"),
-        F.nullif(F.trim(F.regexp_extract("definition", "(?i)" + FK_TARGET, 2)), F.lit("")).alias("target_column"),
+        F.coalesce(F.split(part(1), r"\s*,\s*"), F.array().cast("array<string>")).alias("local_columns"),
+        part(2).alias("target_table"), part(3).alias("target_column"),
         (F.count(F.lit(1)).over(per_table) == 2).alias("is_bridge"))
 
 
-def diff_foreign_keys(old: DataFrame, new: DataFrame, report_all_removals: bool = False) -> DataFrame:
+def diff_foreign_keys(old: DataFrame, new: DataFrame, report_all_removals: bool = True) -> DataFrame:
     """Key changes labelled with cardinality (many-to-many if either side is a bridge) and target."""
     d = _object_diff(old, new, "table_name", "constraint_name", "definition", report_all_removals)
     co, cn = classify_foreign_keys(old), classify_foreign_keys(new)
@@ -210,8 +217,10 @@ def migration_mapping(old: DataFrame, new: DataFrame, fks_new: DataFrame, module
     shared = _shared_tables(old, new)
     d = join_diff(_cols(old, ignore), _cols(new, ignore), ["db", "table_name", "column_name"], "data_type")
     d = d.join(shared, ["db", "table_name"], "left_semi")
-    fk = classify_foreign_keys(fks_new).select(
-        "db", "table_name", F.explode("local_columns").alias("column_name"), "target_table", "is_bridge")
+    keys = classify_foreign_keys(fks_new)
+    # A column with several keys points to the first of their tables by name.
+    fk = keys.select("db", "table_name", F.explode("local_columns").alias("column_name"), "target_table", "is_bridge").groupBy(
+        "db", "table_name", "column_name").agg(F.min("target_table").alias("target_table"), F.max("is_bridge").alias("is_bridge"))
     d = d.join(fk, ["db", "table_name", "column_name"], "left")
     req = new.where((F.col("is_nullable") == "NO") & F.col("column_default").isNull()).select(
         "db", "table_name", "column_name", F.col("data_type").alias("_new_type"))
@@ -234,6 +243,12 @@ def migration_mapping(old: DataFrame, new: DataFrame, fks_new: DataFrame, module
     out = out.withColumn("many2one_mapping", F.when(F.col("is_bridge"), F.create_map().cast("map<string,string>"))
                          .otherwise(F.col("many2one_mapping")))
     out = out.withColumn("many2many_mapping", F.when(F.col("is_bridge"), F.col("table_name")))
+    # Tables that point here, with the column that does.
+    many = keys.where(~F.col("is_bridge") & F.col("target_table").isNotNull()).groupBy("db", F.col("target_table").alias("table_name"), F.col("table_name").alias("many")).agg(
+        F.min(F.get("local_columns", F.lit(0))).alias("column")).groupBy("db", "table_name").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("many", "column")))).alias("one2many_mapping"))
+    out = out.join(many, ["db", "table_name"], "left").withColumn(
+        "one2many_mapping", F.coalesce("one2many_mapping", F.create_map().cast("map<string,string>")))
     if modules is not None:
         out = out.join(modules, "table_name", "left")
     else:
@@ -271,9 +286,8 @@ def manifest(paths: DataFrame, exclude_dirs=EXCLUDED_DIRS) -> DataFrame:
 def diff_manifests(a: DataFrame, b: DataFrame) -> DataFrame:
     """Files, folders and modules missing on each side.
 
-    A missing file under a missing folder (whole path segments) is hidden, as
-    are files whose path contains 'i18n' or 'tests'. Files under 'addons' are
-    grouped by module, the second path segment.
+    A missing file under a missing folder (whole path segments) is hidden.
+    Files under 'addons' are grouped by module, the second path segment.
     Returns (missing_in, kind, path, module).
     """
     def one_side(have: DataFrame, other: DataFrame, label: str) -> DataFrame:
@@ -285,8 +299,7 @@ def diff_manifests(a: DataFrame, b: DataFrame) -> DataFrame:
                            parts.alias("p")).where(F.size("p") > 1).select(
             "path", F.array_join(F.slice("p", 1, F.col("n")), "/").alias("folder"))
         hidden = anc.join(folders, "folder", "left_semi").select("path").distinct()
-        files = files.join(hidden, "path", "left_anti").where(
-            ~F.col("path").contains("i18n") & ~F.col("path").contains("tests"))
+        files = files.join(hidden, "path", "left_anti")
         module = F.when(F.col("path").contains("addons"), F.split_part(F.col("path"), F.lit("/"), F.lit(2)))
         out_files = files.select(F.lit(label).alias("missing_in"), F.lit("file").alias("kind"), "path",
                                  module.alias("module"))
@@ -300,6 +313,3 @@ def diff_manifests(a: DataFrame, b: DataFrame) -> DataFrame:
 
     return one_side(a, b, "a").unionByName(one_side(b, a, "b"))
 
-
-def union_all(parts) -> DataFrame:
-    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.columns import allow_repeated_keys, parse_json
 from ledgerlake.sources.landed import DIRECTORY_PAGES, landed_under
 
 TAX_ID_SCHEME = "0151:"
@@ -28,7 +29,8 @@ def _items(v: Column, path: str) -> Column:
 
 
 def parse_pages(landed: DataFrame) -> DataFrame:
-    return landed_under(landed, DIRECTORY_PAGES).select("path", "body", F.try_parse_json("body").alias("page"))
+    pages = landed_under(allow_repeated_keys(landed), DIRECTORY_PAGES)
+    return pages.select("path", "body", parse_json(F.col("body")).alias("page"))
 
 
 def page_matches(pages: DataFrame, scheme: str = TAX_ID_SCHEME) -> DataFrame:

@@ -35,6 +35,8 @@ def load_directory(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "j", F.from_json("line", EXPORT_LINE_SCHEMA))
     per_file = lines.groupBy("path", "config_id").agg(
         F.max_by(F.col("j.export_complete"), F.col("line_no")).alias("_last_marker"))
+    # A file without any line has no marker either, so its configuration is incomplete.
+    per_file = files.select("path", "config_id").distinct().join(per_file, ["path", "config_id"], "left")
     configs = per_file.groupBy("config_id").agg(
         F.bool_and(F.coalesce(F.col("_last_marker"), F.lit(False))).alias("complete"))
     entries = lines.where(F.col("j.dn").isNotNull()).select(

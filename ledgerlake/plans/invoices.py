@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.columns import lookup_code
+from ledgerlake.functions.columns import allow_repeated_keys, lookup_code, parse_json
 from ledgerlake.sources.landed import INVOICE_MESSAGES, landed_under
 
 # Tax code by buyer country and whole tax percent; anything else is UNKNOWN.
@@ -52,11 +52,11 @@ def variant_kind(v: Column) -> Column:
 
 
 def as_number(v: Column) -> Column:
-    """A JSON number, boolean or numeric text as double; NULL otherwise."""
+    """A JSON number or numeric text as double; NULL otherwise."""
     kind = variant_kind(v)
     text = F.try_variant_get(v, "$", "string")
     return (F.when(kind == "STRING", F.when(text.rlike(NUMERIC_TEXT), F.trim(text).try_cast("double")))
-            .when(kind.isin("OBJECT", "VOID") | kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(None))
+            .when(kind.isin("OBJECT", "VOID", "BOOLEAN") | kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(None))
             .otherwise(F.try_variant_get(v, "$", "double")))
 
 
@@ -71,8 +71,8 @@ def tax_code(country: Column, percent: Column) -> Column:
 
 def parse_messages(landed: DataFrame) -> DataFrame:
     """Invoice-message files with the parsed body ``msg`` (NULL when not valid JSON)."""
-    return landed_under(landed, INVOICE_MESSAGES).select("path", "landed_at", "body",
-                                                         F.try_parse_json("body").alias("msg"))
+    messages = landed_under(allow_repeated_keys(landed), INVOICE_MESSAGES)
+    return messages.select("path", "landed_at", "body", parse_json(F.col("body")).alias("msg"))
 
 
 def _structure_error(msg: Column) -> Column:
@@ -205,8 +205,9 @@ def json_text(v: Column) -> Column:
     text = F.try_variant_get(v, "$", "string")
     kind = variant_kind(v)
     numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    trimmed = F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return F.when(numeric & text.contains(".") & ~F.lower(text).contains("e"), trimmed).otherwise(text)
+    plain = F.when(F.lower(text).contains("e"), F.coalesce(text.try_cast("decimal(38,18)").cast("string"), text)).otherwise(text)
+    trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.when(numeric & plain.contains(".") & ~F.lower(plain).contains("e"), trimmed).otherwise(text)
 
 
 def supplier_invoice_header(enriched: DataFrame, c: RequestConstants = RequestConstants()) -> DataFrame:

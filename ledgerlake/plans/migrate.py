@@ -170,12 +170,6 @@ def rewrite_corpus(docs: DataFrame, pairs, extensions, path_col: str = "path", t
     return out.withColumn("changed", F.col("_new") != F.col(text_col)).withColumn(text_col, F.col("_new")).drop("_new")
 
 
-def count_word_hits(docs: DataFrame, pairs, text_col: str = "body") -> Column:
-    """Number of whole-word occurrences of the old names in ``text_col``."""
-    pattern = r"(?U)\b(" + "|".join(re.escape(o) for o, _ in pairs) + r")\b"
-    return F.size(F.regexp_extract_all(F.col(text_col), F.lit(pattern), 1))
-
-
 def event_date_column(ts: Column) -> Column:
     """UTC calendar date used to partition envelopes for pruning."""
     return utc_date(ts)

@@ -23,20 +23,24 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "i
 FULL_RECORD_SCHEMA = (
     "_recordLastUpdatedDate string, "
     "ABN array<struct<_VALUE string, _status string, _ABNStatusFromDate string>>, "
-    "EntityType array<struct<EntityTypeInd string, EntityTypeText string>>, "
-    "MainEntity array<struct<NonIndividualName array<struct<_VALUE string, _type string, NonIndividualNameText string>>, "
-    "BusinessAddress array<struct<AddressDetails struct<State string, Postcode string>>>>>, "
-    "LegalEntity array<struct<IndividualName array<struct<NameTitle string, GivenName array<string>, FamilyName string>>>>, "
+    "EntityType array<struct<EntityTypeInd array<string>, EntityTypeText array<string>>>, "
+    "MainEntity array<struct<NonIndividualName array<struct<_VALUE string, _type string, NonIndividualNameText array<string>>>, "
+    "BusinessAddress array<struct<AddressDetails array<struct<State array<string>, Postcode array<string>>>>>>>, "
+    "LegalEntity array<struct<IndividualName array<struct<NameTitle array<string>, GivenName array<string>, FamilyName array<string>>>>>, "
     "ASICNumber array<struct<_VALUE string, _ASICNumberType string>>, "
     "GST array<struct<_VALUE string, _status string, _GSTStatusFromDate string>>, "
     "DGR array<struct<_VALUE string, _DGRStatusFromDate string>>, "
-    "OtherEntity array<struct<NonIndividualName array<struct<NonIndividualNameText string>>>>, "
-    "BusinessName array<struct<OrganisationName string>>, "
-    "_corrupt string")
+    "OtherEntity array<struct<NonIndividualName array<struct<NonIndividualNameText array<string>>>>>, "
+    "BusinessName array<struct<OrganisationName array<string>>>")
 
-SUMMARY_FILE_SCHEMA = (
-    "ABR array<struct<ABN string, EntityType struct<EntityTypeText string>, MainEntity struct<LegalName string>, "
-    "GST struct<GSTStatus string, GSTRegistrationDate string>>>, _corrupt string")
+SUMMARY_RECORD_SCHEMA = (
+    "ABN array<string>, EntityType array<struct<EntityTypeText array<string>>>, MainEntity array<struct<LegalName array<string>>>, "
+    "GST array<struct<GSTStatus array<string>, GSTRegistrationDate array<string>>>")
+
+
+def wrapped(text: Column, schema: str) -> Column:
+    """Text parsed inside an element of its own, so that nothing before or after it is overlooked."""
+    return F.from_xml(F.concat(F.lit("<w>"), text, F.lit("</w>")), f"ABR array<struct<{schema}>>, _corrupt string", XML_OPTIONS)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -48,9 +52,9 @@ def split_records(files: DataFrame) -> DataFrame:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Adds the parsed record ``r`` and ``good`` (well-formed on its own)."""
-    parsed = records.withColumn("r", F.from_xml("raw", FULL_RECORD_SCHEMA, XML_OPTIONS))
-    good = F.col("r").isNotNull() & F.col("r._corrupt").isNull() & F.col("raw").endswith("</ABR>")
-    return parsed.withColumn("good", good)
+    parsed = records.withColumn("w", wrapped(F.col("raw"), FULL_RECORD_SCHEMA))
+    good = F.col("w").isNotNull() & F.col("w._corrupt").isNull() & F.col("raw").endswith("</ABR>") & (F.size("w.ABR") == 1)
+    return parsed.withColumn("good", F.coalesce(good, F.lit(False))).withColumn("r", F.get("w.ABR", F.lit(0))).drop("w")
 
 
 def full_records(landed: DataFrame) -> DataFrame:
@@ -66,6 +70,11 @@ def _text(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
+def _present(arrays: Column) -> Column:
+    """The lists that are there; one missing list would make a flattened whole missing."""
+    return F.filter(arrays, lambda a: a.isNotNull())
+
+
 def _joined(texts: Column) -> Column:
     kept = F.filter(texts, lambda t: t.isNotNull() & (t != ""))
     return F.when(F.size(kept) > 0, F.array_join(kept, "; "))
@@ -88,26 +97,26 @@ def flatten_all(records: DataFrame) -> DataFrame:
     abn = _first(r["ABN"])
     main = _first(r["MainEntity"])
     name = _first(main["NonIndividualName"])
-    addr = _first(main["BusinessAddress"])["AddressDetails"]
+    addr = _first(_first(main["BusinessAddress"])["AddressDetails"])
     person = _first(_first(r["LegalEntity"])["IndividualName"])
     asic = _first(r["ASICNumber"])
     gst = _first(r["GST"])
     etype = _first(r["EntityType"])
-    trading = F.transform(r["OtherEntity"], lambda o: _first(o["NonIndividualName"])["NonIndividualNameText"])
+    trading = F.transform(r["OtherEntity"], lambda o: F.flatten(_present(o["NonIndividualName"]["NonIndividualNameText"])))
     business = F.transform(r["BusinessName"], lambda b: b["OrganisationName"])
     return records.select(
         "path", "record_index", "raw", "good",
         _text(abn["_VALUE"]).alias("abn"), _text(abn["_status"]).alias("abn_status"),
         _text(abn["_ABNStatusFromDate"]).alias("abn_from"), _text(r["_recordLastUpdatedDate"]).alias("abr_last_updated"),
-        _text(etype["EntityTypeInd"]).alias("entity_type_code"), _text(etype["EntityTypeText"]).alias("entity_type_label"),
-        _text(name["NonIndividualNameText"]).alias("legal_name"), _text(name["_type"]).alias("legal_name_type"),
-        _text(addr["State"]).alias("state"), _text(addr["Postcode"]).alias("postcode"),
-        _text(_first(person["GivenName"])).alias("given_name"), _text(person["FamilyName"]).alias("family_name"),
-        _text(person["NameTitle"]).alias("name_title"),
+        _text(_first(etype["EntityTypeInd"])).alias("entity_type_code"), _text(_first(etype["EntityTypeText"])).alias("entity_type_label"),
+        _text(_first(name["NonIndividualNameText"])).alias("legal_name"), _text(name["_type"]).alias("legal_name_type"),
+        _text(_first(addr["State"])).alias("state"), _text(_first(addr["Postcode"])).alias("postcode"),
+        _text(_first(person["GivenName"])).alias("given_name"), _text(_first(person["FamilyName"])).alias("family_name"),
+        _text(_first(person["NameTitle"])).alias("name_title"),
         _text(asic["_VALUE"]).alias("asic_number"), _text(asic["_ASICNumberType"]).alias("asic_number_type"),
         _text(gst["_status"]).alias("gst_status"), _text(gst["_GSTStatusFromDate"]).alias("gst_from"),
         _text(_first(r["DGR"])["_DGRStatusFromDate"]).alias("dgr_from"),
-        _joined(trading).alias("trading_names"), _joined(business).alias("business_names"))
+        _joined(F.flatten(_present(trading))).alias("trading_names"), _joined(F.flatten(_present(business))).alias("business_names"))
 
 
 def register_quarantine(records: DataFrame) -> DataFrame:
@@ -125,22 +134,26 @@ def register_file_counts(landed: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def summary_files(landed: DataFrame) -> DataFrame:
-    """Summary-layout files parsed whole; ``well_formed`` is false for a file to skip."""
+    """Summary-layout files; ``well_formed`` is false for a file to skip: it has to hold one root element and no more."""
     files = landed_under(landed, REGISTER_SUMMARY)
-    parsed = files.select("path", F.from_xml("body", SUMMARY_FILE_SCHEMA, XML_OPTIONS).alias("doc"))
-    ok = F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
-    return parsed.withColumn("well_formed", ok)
+    body = F.regexp_replace("body", r"^\uFEFF?\s*<\?xml[^>]*\?>", "")
+    parsed = files.select("path", "body", F.concat(F.lit("<w>"), body, F.lit("</w>")).alias("w"), wrapped(body, SUMMARY_RECORD_SCHEMA).alias("doc"))
+    whole = F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
+    alone = (F.xpath_int("w", F.lit("count(/w/*)")) == 1) & (F.trim(F.xpath_string("w", F.lit("normalize-space(/w/text())"))) == "")
+    return parsed.select("path", "body", F.when(whole, alone).otherwise(F.lit(False)).alias("well_formed"))
 
 
 def register_summary(files: DataFrame) -> DataFrame:
-    """Five summary fields per record of every well-formed file; missing is ''."""
-    recs = files.where("well_formed").select("path", F.explode("doc.ABR").alias("a"))
-    blank = lambda c: F.coalesce(c, F.lit(""))
+    """Five summary fields per record of every well-formed file, at any depth; missing is ''."""
+    raw = F.explode(F.regexp_extract_all("body", F.lit(RECORD_PATTERN), F.lit(0)))
+    recs = files.where("well_formed").select("path", raw.alias("raw")).select(
+        F.get(wrapped(F.col("raw"), SUMMARY_RECORD_SCHEMA)["ABR"], 0).alias("a"))
+    blank = lambda c: F.coalesce(_first(c), F.lit(""))
+    entity, main, gst = [_first(F.col(f"a.{c}")) for c in ("EntityType", "MainEntity", "GST")]
     return recs.select(
-        blank(F.col("a.ABN")).alias("abn"), blank(F.col("a.EntityType.EntityTypeText")).alias("entity_type"),
-        blank(F.col("a.MainEntity.LegalName")).alias("legal_name"),
-        blank(F.col("a.GST.GSTStatus")).alias("gst_status"),
-        blank(F.col("a.GST.GSTRegistrationDate")).alias("gst_registration_date"))
+        blank(F.col("a.ABN")).alias("abn"), blank(entity["EntityTypeText"]).alias("entity_type"),
+        blank(main["LegalName"]).alias("legal_name"), blank(gst["GSTStatus"]).alias("gst_status"),
+        blank(gst["GSTRegistrationDate"]).alias("gst_registration_date"))
 
 
 def skipped_files(files: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def event_date_range(start, end) -> Column:
 
 def known_vendor_ids(partners: DataFrame) -> DataFrame:
     return (partners.where(F.col("sanitized_vat").isNotNull())
-            .select(F.col("sanitized_vat").alias("_sender_id")).distinct())
+            .select(F.col("sanitized_vat").alias("_sender_id")))
 
 
 def envelope_scope(envelopes: DataFrame, partners: DataFrame, p: ReportParams, states=None,
@@ -129,9 +129,12 @@ def _type_ok(c: Column, p: ReportParams) -> Column:
 
 
 def _invoice_factor(invoices: DataFrame, p: ReportParams) -> DataFrame:
-    """Invoice rows per id passing the document-type rule (an envelope without one keeps factor 1)."""
-    return invoices.groupBy(F.col("id").alias("attached_invoice_id")).agg(
-        F.count_if(_type_ok(F.col("document_type"), p)).alias("_n_inv_ok"))
+    """1 for invoices that pass the document-type rule, else 0 (an envelope without one keeps factor 1).
+
+    Not grouped by id, so Spark can split the join where very many envelopes share an id or have none.
+    """
+    return invoices.select(F.col("id").alias("attached_invoice_id"),
+                           _type_ok(F.col("document_type"), p).cast("int").alias("_n_inv_ok"))
 
 
 def _inv_rows() -> Column:
@@ -193,26 +196,18 @@ def delivery_failed_count(envelopes, deliveries, invoices, partners, p: ReportPa
 def status_counts_by_entity(envelopes, logs, deliveries, invoices, partners, p: ReportParams) -> DataFrame:
     """The three tiles for every legal entity in one pass over the envelopes.
 
-    Window, vendor and type tests become conditions on each envelope's row
-    counts, so one grouped sum (partial aggregation first) yields every entity,
-    including those whose counts are all zero.
+    The window reaches the scan; entities without any envelope in it are added with zeros.
     """
-    e = envelopes.where(F.col("legal_entity_id").isNotNull())
-    e = e.withColumn("_sender_id", participant_id("sender_value"))
-    if p.vendor_tax_ids is None:
-        vendors = known_vendor_ids(partners).withColumn("_known", F.lit(True))
-        e = e.join(vendors, "_sender_id", "left")
-        known = F.col("_known").isNotNull()
-    else:
-        known = F.coalesce(F.col("_sender_id").isin(list(p.vendor_tax_ids)), F.lit(False))
+    e = envelope_scope(envelopes, partners, p, entity=False).where(F.col("legal_entity_id").isNotNull())
     e = _row_counts(e, logs, deliveries, invoices, p)
-    common = known & F.coalesce(utc_window(p.start, p.end), F.lit(False))
     state = F.col("message_state")
-    pick = lambda cond, c: F.when(common & F.coalesce(cond, F.lit(False)), F.col(c)).otherwise(F.lit(0))
-    return e.groupBy("legal_entity_id").agg(
+    pick = lambda cond, c: F.when(cond, F.col(c)).otherwise(F.lit(0))
+    counts = e.groupBy("legal_entity_id").agg(
         _sum_or_zero(pick(state == "ACCEPTED", "_acc_rows"), "accepted_count"),
         _sum_or_zero(pick(state == "REJECTED", "_rej_rows"), "rejected_count"),
-        _sum_or_zero(pick(F.lit(True), "_fail_rows"), "failed_count"))
+        _sum_or_zero(F.col("_fail_rows"), "failed_count"))
+    entities = envelopes.where(F.col("legal_entity_id").isNotNull()).select("legal_entity_id").distinct()
+    return entities.join(counts, "legal_entity_id", "left").na.fill(0, ["accepted_count", "rejected_count", "failed_count"])
 
 
 def _logs_cols(logs: DataFrame) -> DataFrame:
@@ -406,9 +401,8 @@ def overdue_moves(moves, vouchers, partners, p: ReportParams, scoped: bool = Tru
     rows = m.join(v, "voucher_id", "inner")
     if scoped and p.po_numbers is not None:
         rows = rows.where(F.col("po_number").isNull() | F.col("po_number").isin(list(p.po_numbers)))
-    rows = rows.join(_partner_cols(partners), "partner_id", "left")
     if scoped:
-        rows = rows.where(_vendor_ok(p))
+        rows = rows.join(_partner_cols(partners), "partner_id", "left").where(_vendor_ok(p))
     grace = F.when(F.col("invoice_type_e_invoice") == "e-invoice", F.lit(DUE_DAYS["e-invoice"])) \
              .otherwise(F.lit(DUE_DAYS["ocr"]))
     due = F.date_add(F.to_date(F.col("received_date")), grace)
@@ -428,7 +422,7 @@ def daily_interest(spans: DataFrame, rates: DataFrame) -> DataFrame:
     rate_days = F.sum(F.col("_rate") * F.col("_days")).cast("decimal(18,10)")
     agg = pairs.groupBy("id").agg(
         F.sum("_days").cast("bigint").alias("delay_days"), rate_days.alias("_rate_days"),
-        *[F.any_value(c).alias(c) for c in _PENALTY_CARRY])
+        *[F.any_value(c).alias(c) for c in _PENALTY_CARRY if c in spans.columns])
     return agg.withColumn("estimated_penalty",
                           F.round(F.col("amount_total") * F.col("_rate_days"), 2).cast("decimal(18,2)"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # UTF-8 CSV that keeps values exactly: quotes escaped by doubling, empty strings
@@ -12,29 +12,29 @@ CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"', "emptyValue
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """UTF-8 CSV with a header line in each part file; ``mode`` is overwrite or append."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    """UTF-8 CSV export; ``mode`` is overwrite or append.
 
+    The header line is a file of its own, ``header.csv``, written once when the export is created. It
+    sorts before the part files, which have none, so all files in order make one CSV document.
+    """
+    df.write.mode(mode).options(**CSV_OPTIONS).option("header", "false").csv(path)
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path, "header.csv")
+    store = file.getFileSystem(conf)
+    if not store.exists(file):
+        out = store.create(file, False)
+        out.write(bytearray((",".join(df.columns) + "\n").encode()))
+        out.close()
 
-def source_folder(path_col: str = "path"):
-    """The folder holding a landed file (its parent path segment)."""
-    parts = F.split(F.col(path_col), "/")
-    return F.when(F.size(parts) > 1, F.element_at(parts, -2)).otherwise(F.lit(""))
 
-
-def source_name(path_col: str = "path"):
-    """The file name of a landed path."""
-    return F.element_at(F.split(F.col(path_col), "/"), -1)
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of an export."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("header", "false").option("pathGlobFilter", "part-*").csv(path)
 
 
 def write_csv_by_source(df: DataFrame, path: str, path_col: str = "path") -> None:
-    """One CSV output per input file, tagged by its folder: ``folder=<parent>/file=<name>/``."""
-    tagged = df.withColumn("folder", source_folder(path_col)).withColumn("file", source_name(path_col))
-    tagged.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("folder", "file").csv(path)
-
-
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).json(path)
+    """One CSV output per input file, in a folder named by its whole path: ``source=<path>/``."""
+    df.withColumn("source", F.col(path_col)).write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("source").csv(path)
 
 
 def write_text_column(df: DataFrame, column: str, path: str) -> None:

@@ -25,18 +25,3 @@ class Lake:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 
-
-def scan_table(df: DataFrame, columns=None, predicate=None) -> DataFrame:
-    """Chosen columns of a table, optionally filtered (the filter reaches the scan)."""
-    if predicate is not None:
-        df = df.where(predicate)
-    if columns:
-        df = df.select(*columns)
-    return df
-
-
-def scan_changed(df: DataFrame, updated_col: str, start, end) -> DataFrame:
-    """Rows whose ``updated_col`` lies in the half-open window [start, end)."""
-    from pyspark.sql import functions as F
-    c = F.col(updated_col)
-    return df.where((c >= F.lit(start)) & (c < F.lit(end)))

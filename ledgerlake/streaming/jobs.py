@@ -54,9 +54,11 @@ def table_stream(spark: SparkSession, source: str, schema, max_files: int = 200)
     """Rows of a Parquet table as they arrive in new files under ``source`` (a folder or a glob).
 
     ``max_files`` bounds each micro-batch, so a backlog is worked off in
-    batches of similar size rather than all at once.
+    batches of similar size rather than all at once. Files count however old
+    they are; by default a stream skips those a week older than the newest.
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+            .option("maxFileAge", "36500d").parquet(source))
 
 
 def landed_stream(spark: SparkSession, source: str, max_files: int = 200) -> DataFrame:

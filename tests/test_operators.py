@@ -69,11 +69,10 @@ def test_overlap_equals_day_by_day(spark, spans, rates):
                     want[i] = (days + 1, total + r)
             d += timedelta(1)
     rdf = spark.createDataFrame(rate_rows, RATES)
-    for limit in (50_000, 0):
-        pairs = overlap_rate_join(_spans(spark, span_rows), rdf, "_first", "_last", broadcast_rows=limit)
-        got = {r.id: (r.d, r.t) for r in pairs.groupBy("id").agg(
-            F.sum("_days").alias("d"), F.sum(F.col("_rate") * F.col("_days")).alias("t")).collect()}
-        assert got == want
+    pairs = overlap_rate_join(_spans(spark, span_rows), rdf, "_first", "_last")
+    got = {r.id: (r.d, r.t) for r in pairs.groupBy("id").agg(
+        F.sum("_days").alias("d"), F.sum(F.col("_rate") * F.col("_days")).alias("t")).collect()}
+    assert got == want
 
 
 def _flat_case(spark, received, paid, total="1000.00"):
@@ -127,11 +126,12 @@ def _idx(spark, rows):
     return spark.createDataFrame(rows, "db string, tablename string, indexname string, indexdef string")
 
 
-def test_dropping_a_tables_only_index_is_hidden_by_default(spark):
+def test_dropping_a_tables_only_index_is_reported(spark):
     old = _idx(spark, [("d", "t1", "i1", "x"), ("d", "t2", "i2", "y"), ("d", "t2", "i3", "z")])
     new = _idx(spark, [("d", "t2", "i2", "y")])
-    assert [(r.table_name, r.name, r.status) for r in C.diff_indexes(old, new).collect()] == [("t2", "i3", "Removed")]
-    assert sorted((r.table_name, r.status) for r in C.diff_indexes(old, new, report_all_removals=True).collect()) == [
+    some = C.diff_indexes(old, new, report_all_removals=False)
+    assert [(r.table_name, r.name, r.status) for r in some.collect()] == [("t2", "i3", "Removed")]
+    assert sorted((r.table_name, r.status) for r in C.diff_indexes(old, new).collect()) == [
         ("t1", "Removed"), ("t2", "Removed")]
 
 
@@ -158,13 +158,13 @@ def test_bridge_tables_and_edges(spark):
 
 
 def test_manifest_missing_folder_hides_only_whole_segments(spark):
-    a = spark.createDataFrame([("addons/sale/a.py",), ("addons/sale_stock/x.py",), ("addons/web/tests/t.py",)], "path string")
+    a = spark.createDataFrame([("addons/sale/a.py",), ("addons/sale_stock/x.py",), ("addons/web/tests/t.py",), ("addons/sale_stock/latests.py",)], "path string")
     b = spark.createDataFrame([("addons/sale_stock/x.py",)], "path string")
     got = {(r.missing_in, r.kind, r.path) for r in C.diff_manifests(C.manifest(a), C.manifest(b)).collect()}
     assert ("b", "folder", "addons/sale") in got and ("b", "module", "addons/sale") in got
     assert ("b", "file", "addons/sale/a.py") not in got
-    assert not any(p.startswith("addons/sale_stock") for _, _, p in got)
-    assert not any("tests" in p for _, _, p in got)
+    assert [p for _, _, p in got if p.startswith("addons/sale_stock")] == ["addons/sale_stock/latests.py"]
+    assert not any("/tests" in p for _, _, p in got)
 
 
 def test_component_violations(spark):

@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerlake.sources.sinks import read_csv
 from ledgerlake.jobs import registers as jobs
 
 
@@ -144,8 +145,10 @@ def test_directory_pages_match_plain_python(spark, folder):
 
 
 def test_directory_export_appends(spark, sf001, tmp_path):
-    from ledgerlake.sources.sinks import CSV_OPTIONS
     export = str(tmp_path / "export")
     first = jobs.directory_page_ingest(spark, sf001, export).count()
     jobs.directory_page_ingest(spark, sf001, export)
-    assert spark.read.options(**CSV_OPTIONS).csv(export).count() == 2 * first > 0
+    assert read_csv(spark, export, jobs.DIRECTORY_ROW_SCHEMA).count() == 2 * first > 0
+    files = sorted(p for p in (tmp_path / "export").iterdir() if p.suffix == ".csv")
+    lines = "".join(p.read_text() for p in files).splitlines()
+    assert [k for k, x in enumerate(lines) if x.startswith("abn,entity_name")] == [0]
