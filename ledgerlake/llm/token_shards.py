@@ -22,7 +22,7 @@ from ledgerlake.llm.tokens import encoder
 SHARD_SCHEMA = ("part int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
                 "base long, rules binary, expansions binary, sequence binary")
 SHARD_TOKENS = 1 << 20
-_BUCKETS = 20
+_BUCKETS = 18
 
 
 def compress(ids: np.ndarray, base: int, rounds: int = 3, rules_per_round: int = 5000, least: int = 16):
@@ -38,6 +38,7 @@ def compress(ids: np.ndarray, base: int, rounds: int = 3, rules_per_round: int =
             break
         left, right = seq[:-1], seq[1:]
         bucket = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(32 - _BUCKETS)
+        bucket = bucket.astype(np.intp)
         filled = np.bincount(bucket, minlength=1 << _BUCKETS)
         top = np.flatnonzero(filled >= least)
         if len(top) > rules_per_round:
@@ -97,8 +98,12 @@ def expansions(pairs: np.ndarray, lengths: np.ndarray, base: int) -> tuple[np.nd
     begin = np.concatenate([np.arange(base), base + np.cumsum(lengths, dtype=np.int64) - lengths])
     table = np.concatenate([np.arange(base, dtype=np.uint32), np.zeros(int(lengths.sum()), np.uint32)])
     size = np.concatenate([np.ones(base, np.int64), lengths.astype(np.int64)])
+    of_two = lengths == 2
+    at = begin[base:][of_two]
+    table[at], table[at + 1] = pairs[of_two, 0], pairs[of_two, 1]
     # A pair only uses ids from before its own round, so shorter expansions are complete first.
-    for rule in np.argsort(lengths, kind="stable").tolist():
+    longer = np.flatnonzero(~of_two)
+    for rule in longer[np.argsort(lengths[longer], kind="stable")].tolist():
         at = begin[base + rule]
         for x in pairs[rule].tolist():
             table[at:at + size[x]] = table[begin[x]:begin[x] + size[x]]
