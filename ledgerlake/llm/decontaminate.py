@@ -14,7 +14,7 @@ from ledgerlake.llm.phrase_index import SYMBOL_BITS, PhraseIndex
 from ledgerlake.llm.texts import LOWER, NOT_ALPHANUMERIC, span_hashes, text_chunks, word_spans
 
 WINDOW = 10
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 SPAN = "first_word int, end_word int, first_byte int, end_byte int"
 FOUND = {"n_words": "long", "spans": f"array<struct<{SPAN.replace(' int', ':int')}>>", "items": "array<string>"}
 SPAN_ARROW = pa.list_(pa.struct([(x.split()[0], pa.int32()) for x in SPAN.split(", ")]))

@@ -92,7 +92,7 @@ def scramble(codes: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, the same in every process."""
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = 1 << max(20, (len(data) - 1).bit_length())
     power, inverse = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=total[1:])
