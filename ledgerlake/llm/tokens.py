@@ -39,7 +39,7 @@ class TextEncoder:
     ones; others are encoded each time they occur.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         self.known: dict[str, bytes] = {BETWEEN: b""}
         self.tails: dict[str, bytes] = {}
         self.remembered = remembered
