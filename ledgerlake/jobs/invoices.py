@@ -89,9 +89,6 @@ def supplier_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supplier_invoice_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """Submission requests rendered as XML, written to an outbox table."""
-    e = _enriched(spark, root)
-    outbox = N.submission_outbox(N.supplier_invoice_header(e), N.supplier_invoice_attachments(e),
-                                 N.supplier_invoice_lines(e))
-    path = write_table(outbox, run_folder(spark, "supplier_invoice_outbox"))
+    """Submission requests for invoices and adjustments, rendered as XML and written to an outbox table."""
+    path = write_table(N.submission_outbox(_enriched(spark, root)), run_folder(spark, "supplier_invoice_outbox"))
     return spark.read.parquet(path)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.columns import ntz_lit
 from ledgerlake.jobs.common import write_table
 from ledgerlake.operators.relational import delete_where as delete_rows
 from ledgerlake.operators.relational import next_ids as high_water_marks
@@ -15,6 +18,7 @@ from ledgerlake.sources.tables import Lake
 
 LOADED_TABLES = ("as4_incoming_sbd", "as4_documents_logs", "as4_message_delivery", "document_delivery_logs", "invoice",
                  "account_move", "invoicescan_voucher", "res_partner", "res_users", "hr_employee")
+CUT_OVER = datetime(2025, 7, 1)
 ENVELOPE_COLUMNS = ["id", "legal_entity_id", "message_state", "sender_value", "created_date_time",
                     "offset_date_time", "event_date"]
 
@@ -83,18 +87,26 @@ def apply_mapping(spark: SparkSession, root: str) -> DataFrame:
 
 
 def migrate_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Vendors, then ledger moves (vendor ids remapped, vendor key moved to a bridge), then sequence reset."""
+    """Vendors, then ledger moves (vendor ids remapped, vendor key moved to a bridge), then sequence reset.
+
+    A first load takes all vendors and the moves created before the cut-over. A second one upserts
+    what was written or created since a week before it, so changed rows replace their first copies.
+    """
     lake = Lake(spark, root)
     base = run_folder(spark, "migrate_tables")
-    partners = lake["res_partner"]
+    partners, moves = lake["res_partner"], lake["account_move"]
     move_mapping = M.TableMapping(**{**MOVE_MAPPING.__dict__,
                                      "bridges": {"partner_id": ("account_move_res_partner_rel", "move_id", "partner_id")}})
-    out = M.migrate_tables({"res_partner": partners, "account_move": lake["account_move"]}, {},
-                           [PARTNER_MAPPING, move_mapping], id_maps={"res_partner": vendor_id_map(partners)})
-    for name, df in out.items():
-        if not name.startswith("_"):
-            write_table(df, f"{base}/{name}")
-    loaded = {name: spark.read.parquet(f"{base}/{name}") for name in out if not name.startswith("_")}
+    id_maps = {"res_partner": vendor_id_map(partners)}
+
+    def load(step: str, partners: DataFrame, moves: DataFrame, target: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        out = M.migrate_tables({"res_partner": partners, "account_move": moves}, target, [PARTNER_MAPPING, move_mapping], id_maps)
+        return {name: spark.read.parquet(write_table(df, f"{base}/{step}/{name}")) for name, df in out.items() if not name.startswith("_")}
+
+    early = F.coalesce(F.col("create_date") < ntz_lit(CUT_OVER), F.lit(True))
+    since = ntz_lit(CUT_OVER - timedelta(days=7))
+    first = load("first", partners, moves.where(early), {})
+    loaded = load("second", partners.where(F.col("write_date").cast("timestamp_ntz") >= since), moves.where(F.col("create_date") >= since), first)
     return high_water_marks({k: v for k, v in loaded.items() if "id" in v.columns})
 
 

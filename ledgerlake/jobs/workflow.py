@@ -76,7 +76,8 @@ def escalate_sweep(spark: SparkSession, tables: Lake, state_dir: str, as_of: dat
     before its append commits leaves no visible rows and is simply redone;
     reading the table keeps one row per voucher, so a repeated append cannot
     double a voucher either. Every sent outcome without an outbox message gets
-    one, so a run stopped between the two writes is completed by the next.
+    one, and every voucher with a new outcome is written once with its marker, so
+    a run stopped between the writes is completed by the next.
     """
     vouchers = tables["invoicescan_voucher"]
     done = escalation_outcomes(spark, state_dir).select("voucher_id")
@@ -90,19 +91,20 @@ def escalate_sweep(spark: SparkSession, tables: Lake, state_dir: str, as_of: dat
     if not unsent.isEmpty():
         W.notification_outbox(unsent, vouchers, "escalation", W.SENT_TO_MANAGER).withColumn(
             "run_id", F.lit(run_id)).write.mode("append").parquet(f"{state_dir}/outbox")
-    write_table(W.mark_vouchers(vouchers, outcomes), f"{state_dir}/vouchers/run_id={run_id}")
+    marked = _read_or_empty(spark, f"{state_dir}/marked_vouchers", "id bigint").select(F.col("id").alias("voucher_id"))
+    unmarked = outcomes.join(marked, "voucher_id", "left_anti")
+    if not unmarked.isEmpty():
+        changed = vouchers.join(unmarked, vouchers.id == unmarked.voucher_id, "left_semi")
+        W.mark_vouchers(changed, unmarked).write.mode("append").parquet(f"{state_dir}/marked_vouchers")
     return outcomes
 
 
 def escalate_once(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    """Two sweeps over the same state: the second finds nothing new to escalate.
+    """One sweep over all vouchers; the outcomes of every voucher escalated so far.
 
     With a stable ``state_dir`` later runs keep the outcome table, so no voucher is escalated twice.
     """
-    state_dir = state_dir or run_folder(spark, "escalate_once")
-    tables = Lake(spark, root)
-    escalate_sweep(spark, tables, state_dir)
-    return escalate_sweep(spark, tables, state_dir)
+    return escalate_sweep(spark, Lake(spark, root), state_dir or run_folder(spark, "escalate_once"))
 
 
 def backfill_order_number(spark: SparkSession, root: str) -> DataFrame:
@@ -135,22 +137,30 @@ def stream_record_rules(spark: SparkSession, root: str, base: str | None = None)
 
 
 ROUTING_SCHEMA = "voucher_id bigint, manager_id bigint, email_to string, outcome string"
+CLAIM_SCHEMA = "voucher_id bigint, email_to string, outcome string"
 
 
 def routing_outputs(base: str, tables: Lake, as_of: datetime = AS_OF) -> dict:
-    """Per arriving batch: stale vouchers routed to managers through stream-static joins, plus their outbox."""
+    """Per arriving batch: stale vouchers routed to managers and owners through stream-static joins, plus their outbox."""
     def routed(batch: DataFrame) -> DataFrame:
         stale = W.stale_approval_rows(batch, as_of)
         return W.route_to_manager(stale, tables["res_users"], tables["hr_employee"], tables["res_partner"])
 
+    def claims(batch: DataFrame) -> DataFrame:
+        return W.route_to_owner(W.stale_approval_rows(batch, as_of), tables["res_users"], tables["res_partner"])
+
     def outbox(batch: DataFrame) -> DataFrame:
-        return W.notification_outbox(routed(batch), batch, "escalation", W.SENT_TO_MANAGER)
+        return W.notification_outbox(routed(batch), batch, "escalation", W.SENT_TO_MANAGER).unionByName(
+            W.notification_outbox(claims(batch), batch, "claim_request", "sent"))
 
-    return {"routed": (f"{base}/routed", routed), "outbox": (f"{base}/outbox", outbox)}
+    return {"routed": (f"{base}/routed", routed), "claims": (f"{base}/claims", claims), "outbox": (f"{base}/outbox", outbox)}
 
 
 def stream_voucher_routing(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Route stale vouchers to their owners' managers as vouchers arrive, with an escalation outbox."""
+    """Route stale vouchers to their owners' managers as vouchers arrive.
+
+    Claim requests to the owners and an outbox of all messages are written beside the result.
+    """
     lake = Lake(spark, root)
     base = base or run_folder(spark, "stream_voucher_routing")
     stream = table_stream(spark, lake.stream_path("invoicescan_voucher"), lake["invoicescan_voucher"].schema)

@@ -210,77 +210,143 @@ def json_text(v: Column) -> Column:
     return F.when(numeric & plain.contains(".") & ~F.lower(plain).contains("e"), trimmed).otherwise(text)
 
 
-def supplier_invoice_header(enriched: DataFrame, c: RequestConstants = RequestConstants()) -> DataFrame:
+def header_fields(c: RequestConstants) -> dict[str, Column]:
     msg = F.col("msg")
     f = lambda k: json_text(vget(msg, f"$.{k}"))
     amount_tax = vget(msg, "$.amount_tax")
     has_tax = amount_tax.isNotNull() & ~F.is_variant_null(amount_tax)
-    return enriched.select(
-        "path", f("ref").alias("supplier_invoice_number"), f("source_component_short_name").alias("company_id"),
-        f("partner_id_external_source_id").alias("supplier_id"), f("invoice_date").alias("invoice_date"),
-        f("date").alias("invoice_received_date"), f("invoice_payment_term_id_name").alias("payment_terms"),
-        F.lit(c.auto_complete).alias("auto_complete"), F.lit(c.submit).alias("submit"),
-        F.lit(c.locked).alias("locked"), F.lit(c.comment).alias("comment"),
-        F.when(has_tax, as_number(amount_tax)).alias("tax_amount"),
-        F.when(has_tax, F.lit(c.tax_applicability)).alias("tax_applicability"),
-        F.when(has_tax, F.col("header_tax_code")).alias("tax_code"))
+    return {
+        "supplier_invoice_number": f("ref"), "company_id": f("source_component_short_name"),
+        "supplier_id": f("partner_id_external_source_id"), "invoice_date": f("invoice_date"),
+        "invoice_received_date": f("date"), "payment_terms": f("invoice_payment_term_id_name"),
+        "auto_complete": F.lit(c.auto_complete), "submit": F.lit(c.submit), "locked": F.lit(c.locked), "comment": F.lit(c.comment),
+        "tax_amount": F.when(has_tax, as_number(amount_tax)), "tax_applicability": F.when(has_tax, F.lit(c.tax_applicability)),
+        "tax_code": F.when(has_tax, F.col("header_tax_code"))}
+
+
+def has_content(attachment: Column) -> Column:
+    data = vget(attachment, "$.filedata")
+    return (variant_kind(data) == "STRING") & (F.try_variant_get(data, "$", "string") != "")
+
+
+def attachment_fields(attachment: Column, c: RequestConstants) -> dict[str, Column]:
+    text = lambda k: F.try_variant_get(attachment, f"$.{k}", "string")
+    return {"filename": text("filename"), "content_type": text("mimeCode"), "encoding": F.lit(c.encoding),
+            "compressed": F.lit(c.compressed), "file_content": text("filedata")}
+
+
+def line_fields(line: Column, index: Column, c: RequestConstants) -> dict[str, Column]:
+    percent = vget(line, "$.tax_percent")
+    has_tax = percent.isNotNull() & ~F.is_variant_null(percent)
+    return {
+        "line_order": (index + 1).cast("string") if c.sequential_line_order else F.lit("1"),
+        "item_description": json_text(vget(line, "$.name")), "quantity": as_number(vget(line, "$.quantity")),
+        "unit_cost": as_number(vget(line, "$.voucher_line_id_unit_price")), "extended_amount": as_number(vget(line, "$.price_subtotal")),
+        "spend_category": F.lit(c.spend_category), "unit_of_measure": F.lit(c.unit_of_measure), "memo": F.lit(c.memo),
+        "worktags": F.array(*[F.lit(w) for w in c.worktags]), "tax_code": F.when(has_tax, F.element_at("line_tax_codes", index + 1)),
+        "tax_option": F.when(has_tax, F.lit(c.tax_option)), "tax_applicability": F.when(has_tax, F.lit(c.tax_applicability))}
+
+
+def named(fields: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in fields.items()]
+
+
+def supplier_invoice_header(enriched: DataFrame, c: RequestConstants = RequestConstants()) -> DataFrame:
+    return enriched.select("path", *named(header_fields(c)))
 
 
 def supplier_invoice_attachments(enriched: DataFrame, c: RequestConstants = RequestConstants()) -> DataFrame:
     atts = F.try_variant_get(F.col("msg"), "$.attachments", "array<variant>")
-    rows = enriched.select("path", F.posexplode(atts).alias("attachment_index", "a"))
-    data = F.try_variant_get(F.col("a"), "$.filedata", "string")
-    is_text = variant_kind(vget(F.col("a"), "$.filedata")) == "STRING"
-    return rows.where(is_text & (data != "")).select(
-        "path", F.col("attachment_index").cast("int"),
-        F.try_variant_get(F.col("a"), "$.filename", "string").alias("filename"),
-        F.try_variant_get(F.col("a"), "$.mimeCode", "string").alias("content_type"),
-        F.lit(c.encoding).alias("encoding"), F.lit(c.compressed).alias("compressed"), data.alias("file_content"))
+    rows = enriched.select("path", F.posexplode(atts).alias("attachment_index", "a")).where(has_content(F.col("a")))
+    return rows.select("path", F.col("attachment_index").cast("int"), *named(attachment_fields(F.col("a"), c)))
 
 
 def supplier_invoice_lines(enriched: DataFrame, c: RequestConstants = RequestConstants()) -> DataFrame:
     items = F.try_variant_get(F.col("msg"), "$.line_items", "array<variant>")
     rows = enriched.select("path", "line_tax_codes", F.posexplode(items).alias("line_index", "l"))
-    l = F.col("l")
-    pct = vget(l, "$.tax_percent")
-    has_tax = pct.isNotNull() & ~F.is_variant_null(pct)
-    order = (F.col("line_index") + 1).cast("string") if c.sequential_line_order else F.lit("1")
-    return rows.select(
-        "path", F.col("line_index").cast("int"), order.alias("line_order"),
-        json_text(vget(l, "$.name")).alias("item_description"),
-        as_number(vget(l, "$.quantity")).alias("quantity"),
-        as_number(vget(l, "$.voucher_line_id_unit_price")).alias("unit_cost"),
-        as_number(vget(l, "$.price_subtotal")).alias("extended_amount"),
-        F.lit(c.spend_category).alias("spend_category"), F.lit(c.unit_of_measure).alias("unit_of_measure"),
-        F.lit(c.memo).alias("memo"), F.array(*[F.lit(w) for w in c.worktags]).alias("worktags"),
-        F.when(has_tax, F.element_at("line_tax_codes", F.col("line_index") + 1)).alias("tax_code"),
-        F.when(has_tax, F.lit(c.tax_option)).alias("tax_option"),
-        F.when(has_tax, F.lit(c.tax_applicability)).alias("tax_applicability"))
-
-
-def submission_outbox(headers: DataFrame, attachments: DataFrame, lines: DataFrame, kind: str = "invoice",
-                      version: str = "v45.0", add_only: bool | None = None) -> DataFrame:
+    return rows.select("path", F.col("line_index").cast("int"), *named(line_fields(F.col("l"), F.col("line_index"), c)))
+
+
+# ---------------------------------------------------------------- submission requests
+
+# The namespace of the purchasing service's requests; its elements and attributes carry this prefix.
+NAMESPACE, PREFIX = "urn:com.workday/bsvc", "wd:"
+RECOVERABILITY = "Fully_Recoverable"
+
+
+def _element(**fields: Column) -> Column:
+    """An element with these children in order; a child that is NULL is left out."""
+    return F.struct(*[x.alias(f"{PREFIX}{name}") for name, x in fields.items()])
+
+
+def _reference(kind: str, value: Column) -> Column:
+    """A reference by one id of the given type, or NULL without a value."""
+    typed = F.struct(F.lit(kind).alias(f"_{PREFIX}type"), value.alias("_VALUE"))
+    return F.when(value.isNotNull(), _element(ID=typed))
+
+
+def _decimal_text(x: Column) -> Column:
+    return F.regexp_replace(x.try_cast("decimal(38,10)").cast("string"), r"\.?0+$", "")
+
+
+def _request_line(x: dict[str, Column]) -> Column:
+    taxed = x["tax_code"].isNotNull()
+    # The first worktag is a cost centre, the others are organisations.
+    worktags = F.transform(x["worktags"], lambda w, i: _element(ID=F.struct(
+        F.when(i == 0, "Cost_Center_Reference_ID").otherwise("Organization_Reference_ID").alias(f"_{PREFIX}type"), w.alias("_VALUE"))))
+    return _element(
+        Line_Order=x["line_order"], Item_Description=x["item_description"],
+        Spend_Category_Reference=_reference("Spend_Category_ID", x["spend_category"]), Quantity=_decimal_text(x["quantity"]),
+        Unit_of_Measure_Reference=_reference("UN_CEFACT_Common_Code_ID", x["unit_of_measure"]),
+        Unit_Cost=_decimal_text(x["unit_cost"]), Extended_Amount=_decimal_text(x["extended_amount"]), Memo=x["memo"],
+        Worktags_Reference=worktags, Tax_Applicability_Reference=_reference("Tax_Applicability_ID", x["tax_applicability"]),
+        Tax_Code_Reference=_reference("Tax_Code_ID", x["tax_code"]),
+        Tax_Rate_Options_Data=F.when(taxed, _element(
+            Tax_Recoverability_1_Reference=_reference("Tax_Recoverability_Object_ID", F.lit(RECOVERABILITY)),
+            Tax_Option_1_Reference=_reference("Tax_Option_ID", x["tax_option"]))))
+
+
+def _request(kind: str, c: RequestConstants, version: str, add_only: bool) -> Column:
+    """The request document of a message. Adjustments differ from invoices in the names of the outer elements."""
+    h, msg = header_fields(c), F.col("msg")
+    number = h["supplier_invoice_number"]
+    attachments = F.transform(F.filter(F.try_variant_get(msg, "$.attachments", "array<variant>"), has_content), lambda a: F.struct(*[
+        x.alias({"filename": f"_{PREFIX}Filename", "encoding": f"_{PREFIX}Encoding", "content_type": f"_{PREFIX}Content_Type",
+                 "compressed": f"_{PREFIX}Compressed", "file_content": f"{PREFIX}File_Content"}[name])
+        for name, x in attachment_fields(a, c).items()]))
+    lines = F.transform(F.try_variant_get(msg, "$.line_items", "array<variant>"), lambda line, i: _request_line(line_fields(line, i, c)))
+    tax = F.when(h["tax_code"].isNotNull(), _element(
+        Tax_Applicability_Reference=_reference("Tax_Applicability_ID", h["tax_applicability"]),
+        Tax_Code_Reference=_reference("Tax_Code_ID", h["tax_code"]),
+        Tax_Rate_Data=_element(
+            Tax_Rate_Reference=_reference("Tax_Rate_ID", h["tax_code"]), Tax_Amount=_decimal_text(h["tax_amount"]),
+            Tax_Recoverability_Reference=_reference("Tax_Recoverability_Object_ID", F.lit(RECOVERABILITY)))))
+    data = _element(
+        Submit=h["submit"], Suppliers_Invoice_Number=number, Supplier_Invoice_ID=number, Locked_in_Workday=h["locked"], Invoice_Number=number,
+        Company_Reference=_reference("Company_Reference_ID", h["company_id"]), Supplier_Reference=_reference("Supplier_ID", h["supplier_id"]),
+        Invoice_Date=h["invoice_date"], Invoice_Received_Date=h["invoice_received_date"],
+        Payment_Terms_Reference=_reference("Payment_Terms_ID", h["payment_terms"]), Attachment_Data=attachments, Tax_Code_Data=tax,
+        Invoice_Line_Replacement_Data=lines)
+    name = "Supplier_Invoice_Adjustment" if kind == "adjustment" else "Supplier_Invoice"
+    replaced = {} if add_only else {f"{name}_Reference": _reference(f"{name}_Reference_ID", number)}
+    parts = {**replaced, "Business_Process_Parameters": _element(
+        Auto_Complete=h["auto_complete"], Comment_Data=_element(Comment=h["comment"])), f"{name}_Data": data}
+    attributes = {f"_xmlns:{PREFIX[:-1]}": NAMESPACE, f"_{PREFIX}Add_Only": str(add_only).lower(), f"_{PREFIX}version": version}
+    request = F.struct(*[F.lit(v).alias(k) for k, v in attributes.items()], *[x.alias(f"{PREFIX}{k}") for k, x in parts.items()])
+    return F.to_xml(request, {"rowTag": f"{PREFIX}Submit_{name}_Request", "validateName": "false"})
+
+
+def submission_outbox(enriched: DataFrame, c: RequestConstants = RequestConstants(), version: str = "v44.0", add_only: bool = True) -> DataFrame:
     """One submission request per message, rendered as XML, ready for an outbox table.
 
-    ``kind`` is ``invoice`` or ``adjustment``; ``add_only`` defaults to true.
-    Attachments and lines are gathered per message (one message's own rows),
-    never across messages.
+    Messages with a negative subtotal (credits) become adjustments, all others invoices. With
+    ``add_only`` off, a request names the earlier document that it replaces. Attachments and lines
+    are built inside the message's row.
     """
-    att = attachments.groupBy("path").agg(F.sort_array(F.collect_list(F.struct(
-        "attachment_index", "filename", "content_type", "encoding", "compressed", "file_content"))).alias("attachments"))
-    ln = lines.groupBy("path").agg(F.sort_array(F.collect_list(F.struct(
-        "line_index", "line_order", "item_description", "quantity", "unit_cost", "extended_amount",
-        "spend_category", "unit_of_measure", "memo", "worktags", "tax_code", "tax_option",
-        "tax_applicability"))).alias("lines"))
-    rows = headers.join(att, "path", "left").join(ln, "path", "left")
-    data = F.struct(
-        F.struct("supplier_invoice_number", "company_id", "supplier_id", "invoice_date", "invoice_received_date",
-                 "payment_terms", "auto_complete", "submit", "locked", "comment").alias("header"),
-        F.struct("tax_amount", "tax_applicability", "tax_code").alias("tax"),
-        F.col("attachments"), F.col("lines"))
-    root = "Submit_Supplier_Invoice_Adjustment_Request" if kind == "adjustment" else "Submit_Supplier_Invoice_Request"
+    credit = F.coalesce(as_number(vget(F.col("msg"), "$.voucher_id_new_subtotal")) < 0, F.lit(False))
+    rows = enriched.withColumn("kind", F.when(credit, "adjustment").otherwise("invoice"))
     return rows.select(
-        "path", F.lit(kind).alias("kind"), F.lit(version).alias("version"),
-        F.lit(True if add_only is None else add_only).alias("add_only"),
-        F.col("supplier_invoice_number").alias("reference"),
-        F.to_xml(data, {"rowTag": root, "validateName": "false"}).alias("request_xml"))
+        "path", "kind", F.lit(version).alias("version"), F.lit(add_only).alias("add_only"),
+        header_fields(c)["supplier_invoice_number"].alias("reference"),
+        F.when(F.col("kind") == "adjustment", _request("adjustment", c, version, add_only))
+        .otherwise(_request("invoice", c, version, add_only)).alias("request_xml"))

@@ -39,14 +39,14 @@ class TableMapping:
 
 
 def apply_mapping(df: DataFrame, m: TableMapping, company_id=None) -> DataFrame:
-    """Optional company filter, renames, ``id`` kept, static values overriding mapped ones."""
+    """Optional company filter, renames, ``id`` kept if there is one, static values overriding mapped ones."""
     if m.filter_by_company and company_id is not None:
         df = df.where(F.col("company_id") == F.lit(company_id))
-    out = {"id": F.col("id")}
+    out = {"id": F.col("id")} if "id" in df.columns else {}
     for old, new in m.normal_mapping.items():
         if old != "id":
             out[new] = F.col(old)
-    for col, target in m.many2one_mapping.items():
+    for col in [*m.many2one_mapping, *m.bridges]:
         out.setdefault(col, F.col(col))
     for col, value in m.static_values.items():
         out[col] = F.lit(value)
@@ -65,8 +65,10 @@ def migrate_tables(source: dict[str, DataFrame], target: dict[str, DataFrame], m
                    id_maps: dict[str, DataFrame] | None = None, company_id=None) -> dict[str, DataFrame]:
     """Apply mappings, id remaps, bridges and upserts to an ordered list of tables.
 
-    Returns every loaded table (and bridge) by name plus ``_next_ids``, the
-    sequence reset for the loaded tables. Each result is written once by the
+    Rows of ``target`` stay with all their columns unless a loaded row has their id; loaded values
+    take the target's column types. A reloaded row's earlier links leave the bridge. Tables without
+    an id gain the rows that they lack. Returns every loaded table (and bridge) by name plus
+    ``_next_ids``, the sequence reset for the loaded tables. Each result is written once by the
     caller; nothing is collected.
     """
     id_maps = id_maps or {}
@@ -78,14 +80,40 @@ def migrate_tables(source: dict[str, DataFrame], target: dict[str, DataFrame], m
                 df = remap_ids(df, col, id_maps[ref])
         for col, (bridge, local_key, target_key) in m.bridges.items():
             pairs, df = fk_to_bridge(df, col, local_key, target_key)
-            out[bridge] = pairs if bridge not in out else out[bridge].unionByName(pairs)
+            if bridge in out:
+                pairs = out[bridge].unionByName(pairs)
+            elif bridge in target:
+                loaded = df.select(F.col("id").alias(local_key))
+                pairs = target[bridge].join(loaded, local_key, "left_anti").unionByName(pairs)
+            out[bridge] = pairs
         name = m.target or m.table
         existing = target.get(name)
-        out[name] = upsert_by_id(existing.select(*df.columns), df) if existing is not None else df
-    out["_next_ids"] = next_ids({m.target or m.table: out[m.target or m.table] for m in mappings})
+        if existing is not None:
+            types = {f.name: f.dataType for f in existing.schema}
+            df = df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+            df = upsert_by_id(existing, df) if "id" in df.columns else existing.unionByName(df, allowMissingColumns=True).distinct()
+        out[name] = df
+    numbered = {m.target or m.table: out[m.target or m.table] for m in mappings}
+    numbered = {name: df for name, df in numbered.items() if "id" in df.columns}
+    if numbered:
+        out["_next_ids"] = next_ids(numbered)
     return out
 
 
+def table_mappings(mapping: DataFrame) -> list[TableMapping]:
+    """The stored migration mapping (one row per table of the schema) in the form that ``migrate_tables`` takes.
+
+    Fields on both sides keep their names, integer keys are remapped, and new required fields get
+    their default; one without a default is left out, for the caller to add to ``static_values``.
+    """
+    rows = mapping.select("table_name", "unchanged_fields", "changed_fields", "many2one_mapping", "default_field_mapping")
+    return [TableMapping(
+        table=r.table_name,
+        normal_mapping={c: c for c in [*r.unchanged_fields, *r.changed_fields] if c not in r.many2one_mapping},
+        static_values={c: value for c, value in r.default_field_mapping.items() if value is not None},
+        many2one_mapping=dict(r.many2one_mapping)) for r in rows.orderBy("table_name").collect()]
+
+
 def wrap_as_json(df: DataFrame, column: str, key_col: str = "company_id", new_column: str = "code_store") -> DataFrame:
     """Replace ``column`` by a one-key JSON object keyed by ``key_col``."""
     obj = F.to_json(F.create_map(F.col(key_col).cast("string"), F.col(column)))
@@ -180,6 +208,6 @@ def with_event_date(envelopes: DataFrame) -> DataFrame:
         F.coalesce(F.col("offset_date_time"), F.col("created_date_time"))))
 
 
-__all__ = ["TableMapping", "Rule", "apply_mapping", "fk_to_bridge", "migrate_tables", "wrap_as_json", "rekey_json",
+__all__ = ["TableMapping", "Rule", "apply_mapping", "fk_to_bridge", "migrate_tables", "table_mappings", "wrap_as_json", "rekey_json",
            "evolve_columns", "rewrite_values", "find_dependents", "rewrite_corpus", "product_name_pairs",
            "with_event_date", "delete_where", "next_ids", "remap_ids", "upsert_by_id"]

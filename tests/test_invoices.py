@@ -222,6 +222,9 @@ def test_supplier_request_mapping_matches_plain_python(spark, folder):
     assert got_l == want_l
 
 
+WD = "{urn:com.workday/bsvc}"
+
+
 def test_outbox_requests_are_well_formed_xml(spark, sf001):
     import xml.etree.ElementTree as ET
     rows = jobs.supplier_invoice_outbox(spark, sf001).collect()
@@ -229,11 +232,50 @@ def test_outbox_requests_are_well_formed_xml(spark, sf001):
     assert rows and {r.path for r in rows} == set(heads)
     for r in rows:
         doc = ET.fromstring(r.request_xml)
-        assert doc.tag == "Submit_Supplier_Invoice_Request" and r.add_only is True
-        assert doc.findtext("header/supplier_invoice_number") == heads[r.path].supplier_invoice_number
+        assert doc.tag == f"{WD}Submit_Supplier_Invoice_Request" and r.add_only is True
+        assert doc.findtext(f"{WD}Supplier_Invoice_Data/{WD}Invoice_Number") == heads[r.path].supplier_invoice_number
         assert r.reference == heads[r.path].supplier_invoice_number
 
 
+def test_requests_follow_the_service_layout(spark):
+    """Element names and order of an invoice and of an adjustment, with values made up for the test."""
+    import json
+    import xml.etree.ElementTree as ET
+    from ledgerlake.plans import invoices as N
+    message = {
+        "ref": "A&1", "source_component_short_name": "CO", "partner_id_external_source_id": "S1", "invoice_date": "2025-01-02",
+        "date": "2025-01-03", "invoice_payment_term_id_name": "Net 30", "amount_tax": 6.5, "voucher_id_new_subtotal": "65",
+        "attachments": [{"filename": "a.pdf", "mimeCode": "application/pdf", "filedata": "QUJD"}, {"filename": "b.pdf", "filedata": ""}],
+        "line_items": [{"name": "x < y", "quantity": 2, "voucher_line_id_unit_price": 10.5, "price_subtotal": 21, "tax_percent": 10}, {"name": "z"}]}
+    files = [("invoice_messages/1/msg_1.json", json.dumps(message)),
+             ("invoice_messages/1/msg_2.json", json.dumps(message | {"voucher_id_new_subtotal": "-65"}))]
+    landed = spark.createDataFrame(files, "path string, body string").selectExpr("path", "timestamp'2025-01-04' as landed_at", "body")
+    enriched = N.enrich(N.parse_messages(landed))
+    invoice, adjustment = N.submission_outbox(enriched).orderBy("path").collect()
+    names = lambda x: [c.tag.removeprefix(WD) for c in x]
+    doc = ET.fromstring(invoice.request_xml)
+    assert doc.attrib == {f"{WD}Add_Only": "true", f"{WD}version": "v44.0"}
+    assert names(doc) == ["Business_Process_Parameters", "Supplier_Invoice_Data"]
+    data = doc[1]
+    assert names(data) == [
+        "Submit", "Suppliers_Invoice_Number", "Supplier_Invoice_ID", "Locked_in_Workday", "Invoice_Number", "Company_Reference",
+        "Supplier_Reference", "Invoice_Date", "Invoice_Received_Date", "Payment_Terms_Reference", "Attachment_Data", "Tax_Code_Data",
+        "Invoice_Line_Replacement_Data", "Invoice_Line_Replacement_Data"]
+    assert data[1].text == "A&1" and data[5][0].attrib == {f"{WD}type": "Company_Reference_ID"} and data[5][0].text == "CO"
+    assert data[10].attrib[f"{WD}Filename"] == "a.pdf" and data[10][0].text == "QUJD"
+    assert names(data[12]) == [
+        "Line_Order", "Item_Description", "Spend_Category_Reference", "Quantity", "Unit_of_Measure_Reference", "Unit_Cost", "Extended_Amount",
+        "Memo", "Worktags_Reference", "Worktags_Reference", "Worktags_Reference", "Tax_Applicability_Reference", "Tax_Code_Reference",
+        "Tax_Rate_Options_Data"]
+    assert [data[12][k].text for k in (1, 3, 5, 6)] == ["x < y", "2", "10.5", "21"]
+    assert "Tax_Code_Reference" not in names(data[13]) and "Quantity" not in names(data[13])
+    doc = ET.fromstring(adjustment.request_xml)
+    assert doc.tag == f"{WD}Submit_Supplier_Invoice_Adjustment_Request" and adjustment.kind == "adjustment"
+    assert names(doc) == ["Business_Process_Parameters", "Supplier_Invoice_Adjustment_Data"] and names(doc[1]) == names(data)
+    replacing = ET.fromstring(N.submission_outbox(enriched, add_only=False).orderBy("path").first().request_xml)
+    assert names(replacing)[0] == "Supplier_Invoice_Reference"
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.one_of(st.floats(-1000, 1000, allow_nan=False), st.integers(-500, 500).map(lambda i: i + 0.5),
                           st.integers(-10 ** 6, 10 ** 6), st.sampled_from(["10.0", " 9.5 ", "abc", "N/A", "1e2", ""])),

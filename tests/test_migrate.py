@@ -47,3 +47,37 @@ def test_reports_prune_event_date_partitions(spark, sf001):
     assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, plain.collect()))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_from_two_snapshots_to_merged_tables(spark):
+    """A mapping built from catalogs drives the load: target rows are kept, replaced or new."""
+    from ledgerlake.plans import catalog as C
+    from ledgerlake.plans import migrate as M
+    # Made-up catalogs and tables for the test.
+    shape = "db string, table_name string, column_name string, data_type string, is_nullable string, column_default string"
+    old = [("d", "bill", c, t, "YES", None) for c, t in (("id", "bigint"), ("name", "text"), ("vendor", "bigint"), ("gone", "text"))]
+    new = [("d", "bill", c, t, "YES", None) for c, t in (("id", "bigint"), ("name", "text"), ("vendor", "bigint"), ("note", "text"))]
+    new.append(("d", "bill", "state", "text", "NO", None))
+    fks = spark.createDataFrame([("d", "bill", "k", "FOREIGN KEY (vendor) REFERENCES partner(id)")],
+                                "db string, table_name string, constraint_name string, definition string")
+    mappings = M.table_mappings(C.migration_mapping(spark.createDataFrame(old, shape), spark.createDataFrame(new, shape), fks))
+    assert [m.table for m in mappings] == ["bill"] and mappings[0].many2one_mapping == {"vendor": "partner"}
+    source = spark.createDataFrame([(2, "b2", 7, "x"), (3, "c", 8, "y")], "id long, name string, vendor long, gone string")
+    target = spark.createDataFrame([(1, "a", 5, "kept", "s"), (2, "b", 5, "lost", "s")], "id long, name string, vendor long, note string, state string")
+    ids = spark.createDataFrame([(7, 70)], "old_id long, new_id long")
+    out = M.migrate_tables({"bill": source}, {"bill": target}, mappings, {"partner": ids})
+    got = {r.id: (r.name, r.vendor, r.note, r.state) for r in out["bill"].collect()}
+    assert got == {1: ("a", 5, "kept", "s"), 2: ("b2", 70, None, ""), 3: ("c", 8, None, "")}
+    assert out["_next_ids"].first().max_id == 3
+
+
+def test_bridge_only_columns_replace_earlier_links(spark):
+    from ledgerlake.plans import migrate as M
+    # Made-up tables for the test; the vendor column appears in no other mapping.
+    mapping = M.TableMapping("bill", {"name": "name"}, bridges={"vendor": ("bill_vendor", "bill_id", "vendor_id")})
+    source = spark.createDataFrame([(1, "a", 7), (2, "b", None)], "id long, name string, vendor long")
+    target = {"bill": spark.createDataFrame([(1, "old"), (9, "kept")], "id long, name string"),
+              "bill_vendor": spark.createDataFrame([(1, 3), (9, 4)], "bill_id long, vendor_id long")}
+    out = M.migrate_tables({"bill": source}, target, [mapping])
+    assert {tuple(r) for r in out["bill"].collect()} == {(1, "a"), (2, "b"), (9, "kept")}
+    assert {tuple(r) for r in out["bill_vendor"].collect()} == {(1, 7), (9, 4)}

@@ -61,3 +61,5 @@ def test_voucher_routing_stream_equals_batch(spark, sf001, tmp_path):
                   workflow.routing_outputs(base, Lake(spark, sf001)), 100)
     got = Counter(tuple(r) for r in read_output(spark, f"{base}/routed", workflow.ROUTING_SCHEMA).collect())
     assert got == Counter(tuple(r) for r in workflow.route_to_manager(spark, sf001).collect()) and got
+    claims = Counter(tuple(r) for r in read_output(spark, f"{base}/claims", workflow.CLAIM_SCHEMA).collect())
+    assert claims == Counter(tuple(r) for r in workflow.route_to_owner(spark, sf001).collect())

@@ -56,6 +56,8 @@ def test_escalation_sweep_never_repeats(spark, sf001, tmp_path):
     assert first == again
     raw = spark.read.parquet(f"{state}/outcomes")
     assert raw.count() == len(first) == escalation_outcomes(spark, state).count()
+    marked = spark.read.parquet(f"{state}/marked_vouchers")
+    assert {r.id: r.custom_10 for r in marked.collect()} == {x[0]: x[3] for x in first} and marked.count() == len(first)
 
 
 def test_notification_bodies_escape_values(spark):
