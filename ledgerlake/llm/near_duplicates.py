@@ -259,11 +259,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, similarity: fl
 
     Rows that repeat both id and text count once, also among documents without words.
     """
-    kept = near_duplicates(spark, docs, similarity).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    names = docs.columns
+    found = near_duplicates(spark, docs, similarity).groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
+    path = run_folder(spark, "near_duplicates/extra_rows")
+    found.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1").write.parquet(path)
+    # A written table has a known size: while it is small, Spark sends it to the texts instead of moving them.
+    extra, names = spark.read.parquet(path), docs.columns
     docs = docs.withColumn("text_hash_", F.xxhash64("text"))
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(kept.kept_id) & (docs.text_hash_ == kept.kept_hash), "left_semi")
-            .dropDuplicates(["doc_id", "text_hash_"]).select(*names))
+    same = docs["doc_id"].eqNullSafe(extra["found_id"]) & (docs["text_hash_"] == extra["found_hash"])
+    repeated = docs.join(extra.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text_hash_"])
+    return docs.join(extra, same, "left_anti").union(repeated).select(*names)
 
 
 SKETCH = ["row", "doc_id", "text_hash", "digest", "bands", "shingles"]
