@@ -8,6 +8,7 @@ the text before the pattern is tried, a priority from 1 to 100, and the pattern.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 RULES = """
@@ -21,14 +22,16 @@ x11 | x11 | 70 | x11 licen[sc]e
 isc | granted | 95 | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
 isc | isc | 70 | isc licen[sc]e
 isc | spdx | 90 | spdx license identifier isc
-bsd-2-clause | bsd | 80 | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[sc]e)?
+bsd-2-clause | bsd | 80 | (?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[sc]e)?
+bsd-2-clause | freebsd | 80 | freebsd(?: licen[sc]e)?
 bsd-3-clause | bsd | 80 | (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[sc]e)?
 bsd-4-clause | bsd | 80 | (?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[sc]e)?
 bsd-3-clause | endorse | 95 | neither the name of .{1,120}? may be used to endorse or promote products derived from this software
 bsd-4-clause | acknowledgement | 96 | all advertising materials mentioning features or use of this software must display the following acknowledgement
 bsd | redistribution | 75 | redistribution and use in source and binary forms with or without modification are permitted
 bsd | bsd | 60 | bsd (?:style )?licen[sc]e
-0bsd | bsd | 85 | (?:zero clause bsd|bsd zero clause|0bsd)(?: licen[sc]e)?
+0bsd | bsd | 85 | (?:zero clause bsd|bsd zero clause)(?: licen[sc]e)?
+0bsd | 0bsd | 85 | 0bsd(?: licen[sc]e)?
 apache-2.0 | apache | 90 | apache licen[sc]e~2(?: 0)?
 apache-2.0 | apache | 90 | apache 2(?: 0)? licen[sc]e
 apache-2.0 | spdx | 92 | spdx license identifier apache 2 0
@@ -219,6 +222,15 @@ class Rule(NamedTuple):
     pattern: str
 
 
+def names_licence(pattern: str) -> bool:
+    """Whether every text that the pattern matches holds "licen"."""
+    group = re.compile(r"\((?:\?(?::|<?=))?([^()]*)\)(\??)")
+    while found := group.search(pattern):
+        always = not found[2] and all("licen" in x for x in found[1].split("|"))
+        pattern = pattern[:found.start()] + "licen" * always + pattern[found.end():]
+    return "licen" in pattern
+
+
 def rules() -> list[Rule]:
     """The table above, each pattern bounded by whole words."""
     out = []

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.license_rules import Rule, rules
+from ledgerlake.llm.license_rules import Rule, names_licence, rules
 
 # Phrases that are always reported, wherever their words stand one after another.
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -50,8 +50,8 @@ def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None, text: s
     of letters and digits, counted from 0. A null or empty text has no words and no detections.
     """
     signatures = rules() if signatures is None else signatures
-    # Most patterns hold "licen"; the keywords of the others have to stand as whole words.
-    gates = sorted({r.keyword for r in signatures if "licen" not in r.pattern} | {p.split()[0] for p in BASE_PHRASES if "licen" not in p})
+    # Most patterns need "licen"; the keywords of the others have to stand as whole words.
+    gates = sorted({r.keyword for r in signatures if not names_licence(r.pattern)} | {p.split()[0] for p in BASE_PHRASES if "licen" not in p})
     table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(f" {r.keyword}").alias("keyword"), F.lit(r.priority).alias("priority"),
                                F.lit(n).alias("rule"), F.lit(r.pattern).alias("pattern")) for n, r in enumerate(signatures)])
     phrases = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(f"(?<= ){phrase}(?= )").alias("pattern"))
