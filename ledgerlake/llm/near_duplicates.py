@@ -30,6 +30,9 @@ SIMILARITY = 0.8
 # Two texts of similarity 0.8 miss each other in all bands once in about 5,000 times.
 BANDS, ROWS = 12, 3
 TABLE_BITS = 18
+# What copies share is common in a large group of them, and what was edited is rare. With so small a
+# difference in weight, a plain similarity of 0.81 reaches 0.8 in groups of any size.
+RARE_EXTRA = 0.05
 BLOCK_SHINGLES = 1 << 20
 
 
@@ -93,6 +96,12 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
+def rarity(held: np.ndarray, documents: int) -> np.ndarray:
+    """Damped inverse document frequencies, from 1 for common shingles to 1 + RARE_EXTRA for those of one document."""
+    n = max(1, documents)
+    return 1 + RARE_EXTRA * np.log1p(n / np.maximum(held, 1)) / np.log1p(n)
+
+
 def _draws(size: int = 1 << 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sampling variables of a shingle, for each value of 16 bits of its hash."""
     random = np.random.default_rng(20110401)
@@ -188,8 +197,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     held = document_frequencies(docs)
-    # Slots that no text fills never weigh anything; the weight of a shingle in all texts stays above zero.
-    idf = np.log1p(max(1, docs.count()) / np.maximum(held, 1))
+    idf = rarity(held, docs.count())
     table = run_folder(spark, "near_duplicates")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

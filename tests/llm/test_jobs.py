@@ -184,11 +184,11 @@ def test_near_duplicate_classes(spark, tables, docs):
     for d, s in sets.items():
         for x in s:
             holders[x].append(d)
-    shared = Counter((a, b) for v in holders.values() if len(v) < 400 for i, a in enumerate(v) for b in v[:i])
+    shared = Counter((a, b) for v in holders.values() for i, a in enumerate(v) for b in v[:i])
     missed, wrong = 0, 0
     for (a, b), n in shared.items():
         alike = n / (len(sets[a]) + len(sets[b]) - n)
-        missed += alike >= 0.87 and got[a] != got[b]
+        missed += alike >= 0.81 and got[a] != got[b]
     for d, c in got.items():
         if c != d and d in sets and c in sets:
             wrong += len(sets[c] & sets[d]) / len(sets[c] | sets[d]) < 0.3
