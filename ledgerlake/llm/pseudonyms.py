@@ -7,25 +7,31 @@ records stay linked, and whoever holds the key can map them back.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
 # 400 years of the Gregorian calendar always have this many days; the factors are its two halves.
 FIRST_DAY, DAY_HALVES = "1800-01-01", (627, 233)
+# Its days after the 12th of a month, which month-first dates are permuted among, and their two halves.
+LATE_DAY_HALVES = (9, 9833)
 _EDGE, _END = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
+_LOCAL = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+# What ends an international number though digits follow: a date, a local or social number, or an address.
+_OTHER = (r"\s(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{1,3}(?:\.[0-9]{1,3}){3}|"
+          + _LOCAL + ")" + _END)
+# Country codes of one and two digits; all others have three.
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 #: Kinds in order of preference, each with its pattern.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "date": _EDGE + r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})" + _END,
     "ip": _EDGE + r"(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?![0-9A-Za-z]|\.[0-9])",
-    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}" + _END,
+    "phone": r"(?<![0-9A-Za-z+])(?:(?:\+[0-9]{1,3}[ .-]?)?" + _LOCAL + _END + r"|\+[0-9](?:(?!" + _OTHER + r")[ ()./-]{0,3}[0-9]){7,14}" + _END + ")",
     "social": _EDGE + r"[0-9]{3}-[0-9]{2}-[0-9]{4}" + _END,
     "card": _EDGE + r"[0-9](?:[ -]?[0-9]){12,18}" + _END,
     "access_key": _EDGE + r"AKIA[0-9A-Z]{16}" + _END,
-    "secret": r"(?<=(?:token|password|passwd|pwd|secret|key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)[0-9A-Za-z+/_-]{12,}",
+    "secret": r"(?<=(?i:token|password|passwd|pwd|secret|key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?)[0-9A-Za-z+/_-]{12,}",
 }
 PATTERN = "|".join(KINDS.values())
 
@@ -91,10 +97,11 @@ def card(text: Column, key: str, inverse: bool) -> Column:
 
 
 def phone(text: Column, key: str, inverse: bool) -> Column:
-    """Keeps the country code; the last ten digits change."""
+    """Keeps the country code of an international number; all other digits change."""
     digits = digits_of(text)
-    kept = F.length(digits) - 10
-    return fill(text, F.concat(F.substring(digits, F.lit(1), kept), permute_digits(F.right(digits, F.lit(10)), key, F.lit("phone"), inverse)))
+    kept = F.when(text.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY_CODE, 0))).otherwise(0)
+    rest = permute_digits(F.substring(digits, kept + 1, F.length(digits)), key, F.lit("phone"), inverse)
+    return fill(text, F.concat(F.substring(digits, F.lit(1), kept), rest))
 
 
 def ip(text: Column, key: str, inverse: bool) -> Column:
@@ -103,16 +110,43 @@ def ip(text: Column, key: str, inverse: bool) -> Column:
     return F.transform(F.array(pair), lambda x: F.concat_ws(".", *[F.floor(v / 256) if high else v % 256 for v in (x.left, x.right) for high in (True, False)]))[0]
 
 
+def late_days_before(month: Column) -> Column:
+    """How many days after the 12th of their month lie before a month, counted from the first one."""
+    first = F.lit(FIRST_DAY).cast("date")
+    return F.datediff(F.add_months(first, month.cast("int")), first) - 12 * month
+
+
 def date(text: Column, key: str, inverse: bool) -> Column:
-    """Another day between 1800 and 2199; other years and impossible dates stay as they are."""
-    a, b = DAY_HALVES
-    form = F.when(text.contains("-"), "yyyy-MM-dd").when(text.contains("."), "dd.MM.yyyy").otherwise("dd/MM/yyyy")
-    year_first = F.when(text.contains("-"), text).otherwise(F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)))
-    day = F.datediff(year_first.try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-    pair = feistel(F.floor(day / b), day % b, (F.lit(a), F.lit(b)), key, F.lit("date"), inverse)
-    new = F.transform(F.array(pair), lambda x: F.date_add(F.lit(FIRST_DAY).cast("date"), (x.left * b + x.right).cast("int")))[0]
-    return F.when(day.between(0, a * b - 1), reduce(
-        lambda other, f: F.when(form == f, F.date_format(new, f)).otherwise(other), ["dd.MM.yyyy", "dd/MM/yyyy"], F.date_format(new, "yyyy-MM-dd"))).otherwise(text)
+    """Another day between 1800 and 2199; other years and impossible dates stay as they are.
+
+    Dates without a dash are read day first, or month first where that is impossible. The latter get
+    days after the 12th, so their pseudonyms are read month first too.
+    """
+    start = F.lit(FIRST_DAY).cast("date")
+    one, two, year, mark = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4), F.substring(text, 3, 1)
+
+    def moved(number: Column, halves: tuple[int, int], tweak: str) -> Column:
+        a, b = halves
+        pair = feistel(F.floor(number / b), number % b, (F.lit(a), F.lit(b)), key, F.lit(tweak), inverse)
+        return F.transform(F.array(pair), lambda x: (x.left * b + x.right).cast("int"))[0]
+
+    day = F.datediff(F.when(text.contains("-"), text).otherwise(F.concat_ws("-", year, two, one)).try_cast("date"), start)
+    new = F.transform(F.array(moved(day, DAY_HALVES, "date")), lambda n: F.date_add(start, n))
+    day_first = F.transform(new, lambda d: F.when(text.contains("-"), F.date_format(d, "yyyy-MM-dd")).otherwise(
+        F.concat(F.date_format(d, "dd"), mark, F.date_format(d, "MM"), mark, F.date_format(d, "yyyy"))))[0]
+
+    us_day = F.datediff(F.concat_ws("-", year, one, two).try_cast("date"), start)
+    month = 12 * (number_of(year) - 1800) + number_of(one) - 1
+    late = F.transform(F.array(moved(us_day - 12 * (month + 1), LATE_DAY_HALVES, "late date")), lambda n: F.struct(
+        n.alias("n"), F.floor(n * 4800 / (LATE_DAY_HALVES[0] * LATE_DAY_HALVES[1])).alias("about")))
+    # Months differ by few days, so the month is the estimated one or one beside it.
+    late = F.transform(late, lambda x: F.struct(x.n.alias("n"), (
+        x.about - 1 + (x.n >= late_days_before(x.about)).cast("int") + (x.n >= late_days_before(x.about + 1)).cast("int")).alias("month")))
+    month_first = F.transform(late, lambda x: F.concat(
+        F.lpad((x.month % 12 + 1).cast("string"), 2, "0"), mark, (x.n - late_days_before(x.month) + 13).cast("string"), mark,
+        (F.floor(x.month / 12) + 1800).cast("string")))[0]
+    return F.when(day.between(0, DAY_HALVES[0] * DAY_HALVES[1] - 1), day_first).when(
+        ~text.contains("-") & day.isNull() & us_day.isNotNull() & number_of(year).between(1800, 2199), month_first).otherwise(text)
 
 
 def pseudonym(text: Column, kind: Column, key: str, inverse: bool = False) -> Column:
@@ -142,7 +176,7 @@ def kind_of(text: Column) -> Column:
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", inverse: bool = False) -> DataFrame:
-    """``docs`` with pseudonyms in the text, and ``replaced``: how many values of each kind it held.
+    """``docs`` with pseudonyms in the text, and ``replaced``: how many values of each kind changed.
 
     Texts without such values stay as they are, and so do nulls. With ``inverse``, numbers and
     dates are mapped back by the same key.
@@ -151,9 +185,10 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", inverse: bool =
     some = body.rlike("[0-9@]") | body.rlike("(?i)(?:token|pass|pwd|secret|key)")
     docs = docs.drop("replaced").withColumn("matches_", F.when(some, F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))))
     docs = docs.withColumn("matches_", F.when(F.size("matches_") > 0, F.transform("matches_", lambda m: F.struct(m.alias("value"), kind_of(m).alias("kind")))))
-    pieces = F.zip_with(F.split(body, PATTERN, -1), "matches_", lambda before, m: F.concat(
-        before, F.when(m.isNull(), "").otherwise(pseudonym(m["value"], m["kind"], key, inverse))))
-    kinds = F.transform("matches_", lambda m: m["kind"])
+    docs = docs.withColumn("matches_", F.transform("matches_", lambda m: F.struct(
+        m["value"].alias("value"), m["kind"].alias("kind"), pseudonym(m["value"], m["kind"], key, inverse).alias("new"))))
+    pieces = F.zip_with(F.split(body, PATTERN, -1), "matches_", lambda before, m: F.concat(before, F.coalesce(m["new"], F.lit(""))))
+    kinds = F.transform(F.filter("matches_", lambda m: m["new"] != m["value"]), lambda m: m["kind"])
     counts = F.map_from_entries(F.transform(F.array_sort(F.array_distinct(kinds)), lambda k: F.struct(k, F.size(F.filter(kinds, lambda x: x == k)))))
     return (docs.withColumn(text, F.when(F.col("matches_").isNotNull(), F.array_join(pieces, "")).otherwise(body))
             .withColumn("replaced", F.coalesce(counts, F.expr("cast(map() as map<string,int>)"))).drop("matches_"))
