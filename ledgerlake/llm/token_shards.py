@@ -22,95 +22,109 @@ from ledgerlake.llm.tokens import encoder
 SHARD_SCHEMA = ("part int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
                 "base long, rules binary, expansions binary, sequence binary")
 SHARD_TOKENS = 1 << 20
-_BUCKETS = 18
+RULE_BYTES = 12
 
 
-def compress(ids: np.ndarray, base: int, rounds: int = 3, rules_per_round: int = 5000, least: int = 16):
+def frequent_pairs(seq: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of pairs that occur ``least`` times or more without overlap, and the size of each place's group.
+
+    Places of one pair stand together, in ascending order.
+    """
+    # In a run of equal ids, every second pair overlaps the one before.
+    same = np.flatnonzero(seq[:-1] == seq[1:])
+    fresh = np.ones(len(same), bool)
+    fresh[1:] = np.diff(same) != 1
+    begin = np.maximum.accumulate(np.where(fresh, np.arange(len(same)), 0))
+    free = np.ones(len(seq) - 1, bool)
+    free[same[(np.arange(len(same)) - begin) % 2 == 1]] = False
+    at = np.flatnonzero(free)
+    width, place = int(seq.max()).bit_length(), len(seq).bit_length()
+    pair = seq[at].astype(np.uint64) << np.uint64(width) | seq[at + 1]
+    if 2 * width + place <= 64:
+        # One sort of pairs with their places is faster than sorting places by pair.
+        both = np.sort(pair << np.uint64(place) | at.astype(np.uint64))
+        pair, at = both >> np.uint64(place), (both & np.uint64((1 << place) - 1)).astype(np.int64)
+    else:
+        order = np.argsort(pair, kind="stable")
+        pair, at = pair[order], at[order]
+    sizes = np.diff(np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1], [True]])))
+    sizes = np.repeat(sizes, sizes)
+    return at[sizes >= least], sizes[sizes >= least]
+
+
+def compress(ids: np.ndarray, base: int, rounds: int | None = None, least: int | None = None):
     """(pairs, expansion lengths, sequence) of a run of ids, all below ``base``.
 
-    A round replaces the most frequent pairs at once, left to right, as long as they occur
-    at least ``least`` times. New ids count up from ``base``.
+    A round counts all pairs and replaces each where it is more frequent than the pairs that
+    overlap it. Rounds go on until no pair occurs ``least`` times, or up to ``rounds``; by default,
+    until none saves more bytes than its rule takes. New ids count up from ``base``. Once they fill two
+    bytes, more rules make every id of the sequence wider, so the smaller of both results is taken.
     """
-    seq = ids.astype(np.uint32)
-    pairs, lengths = np.zeros((0, 2), np.uint32), np.ones(0, np.int64)
-    for _ in range(rounds):
-        if len(seq) < 2:
+    def result():
+        return np.concatenate(pairs), lengths.astype(np.uint32), seq.astype(np.uint16 if base + len(lengths) <= 1 << 16 else np.uint32)
+
+    seq, narrow, pays = ids.astype(np.uint32), None, least or RULE_BYTES // 2 + 1
+    pairs, lengths = [np.zeros((0, 2), np.uint32)], np.ones(0, np.int64)
+    while len(seq) > 1 and len(pairs) - 1 != rounds:
+        room = (1 << 16) - base - len(lengths)
+        if room <= 0 and narrow is None:
+            narrow, pays = result(), least or RULE_BYTES // 4 + 1
+        at, sizes = frequent_pairs(seq, pays)
+        if not len(at):
             break
-        left, right = seq[:-1], seq[1:]
-        bucket = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(32 - _BUCKETS)
-        bucket = bucket.astype(np.intp)
-        filled = np.bincount(bucket, minlength=1 << _BUCKETS)
-        top = np.flatnonzero(filled >= least)
-        if len(top) > rules_per_round:
-            top = top[np.argpartition(-filled[top], rules_per_round)[:rules_per_round]]
-        if not len(top):
+        # Equally frequent pairs are ranked by a hash, so that a repeated passage folds up evenly.
+        one, two = seq[at], seq[at + 1]
+        mixed = (one * np.uint32(0x9E3779B1) ^ two * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)
+        order = np.zeros(len(seq) + 1, np.uint64)
+        order[at + 1] = sizes.astype(np.uint64) << np.uint64(32) | mixed
+        mine = order[at + 1]
+        won = (mine >= order[at]) & (mine > order[np.minimum(at + 2, len(seq))])
+        at, one, two = at[won], one[won], two[won]
+        new_pair = np.ones(len(at), bool)
+        new_pair[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+        begin = np.flatnonzero(new_pair)
+        taken = np.diff(np.append(begin, len(at)))
+        keep = taken >= pays
+        if not keep.any():
             break
-        # A bucket's rule is the last pair seen in it; other pairs of the bucket stay.
-        rule = np.full(1 << _BUCKETS, -1, np.int32)
-        rule[top] = np.arange(len(top))
-        mine = rule[bucket]
-        at = np.flatnonzero(mine >= 0)
-        mine, one, two = mine[at], left[at], right[at]
-        both = np.zeros((len(top), 2), np.uint32)
-        both[mine, 0], both[mine, 1] = one, two
-        hit = (one == both[mine, 0]) & (two == both[mine, 1])
-        at, mine = at[hit], mine[hit]
-        # Of matches that overlap, every second one of a run is taken.
-        fresh = np.ones(len(at), bool)
-        fresh[1:] = np.diff(at) != 1
-        begin = np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))
-        taken = (np.arange(len(at)) - begin) % 2 == 0
-        at, mine = at[taken], mine[taken]
-        new = (base + len(pairs) + mine).astype(np.uint32)
+        if narrow is None and keep.sum() > room:
+            keep[np.argsort(-taken, kind="stable")[room:]] = False
+        rule = np.repeat(np.cumsum(keep) - 1, taken)
+        at, rule = at[np.repeat(keep, taken)], rule[np.repeat(keep, taken)]
+        both = np.stack([one[begin[keep]], two[begin[keep]]], 1)
         sizes = np.ones(both.shape, np.int64)
         old = both >= base
         sizes[old] = lengths[both[old] - np.uint32(base)]
-        pairs, lengths = np.concatenate([pairs, both]), np.concatenate([lengths, sizes.sum(1)])
-        seq[at] = new
+        seq[at] = base + len(lengths) + rule
+        pairs.append(both)
+        lengths = np.concatenate([lengths, sizes.sum(1)])
         stay = np.ones(len(seq), bool)
         stay[at + 1] = False
         seq = seq[stay]
-    return pairs, lengths.astype(np.uint32), seq.astype(np.uint16 if base + len(pairs) <= 1 << 16 else np.uint32)
+    return min((x for x in (narrow, result()) if x), key=lambda x: sum(part.nbytes for part in x))
 
 
 def expand(pairs: np.ndarray, lengths: np.ndarray, seq: np.ndarray, base: int,
            start: int = 0, stop: int | None = None) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a compressed run; only what covers them is expanded."""
     seq = seq.astype(np.int64)
-    size = np.where(seq < base, 1, 0)
-    new = seq >= base
-    size[new] = lengths[seq[new] - base]
-    ends = np.cumsum(size)
+    size = np.concatenate([np.ones(base, np.int64), lengths.astype(np.int64)])
+    ends = np.cumsum(size[seq])
     stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
     low, high = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skip = start - (int(ends[low - 1]) if low else 0)
     seq = seq[low:high]
-    # Each id that occurs has a span in one table of expansions; old ids are their own.
-    size = size[low:high]
-    table, begin = expansions(pairs, lengths, base)
-    ends = np.cumsum(size)
-    ids = table[np.arange(size.sum()) + np.repeat(begin[seq] - ends + size, size)]
+    ends = np.cumsum(size[seq])
+    ids, at = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint32), ends - size[seq]
+    # Each step writes the ids that are done and splits the others into their pairs.
+    while len(seq):
+        new = seq >= base
+        ids[at[~new]] = seq[~new]
+        left, right = pairs[seq[new] - base].astype(np.int64).T
+        seq, at = np.concatenate([left, right]), np.concatenate([at[new], at[new] + size[left]])
     return ids[skip:skip + stop - start]
 
 
-def expansions(pairs: np.ndarray, lengths: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """All ids with what they expand to, one after another, and where each begins."""
-    begin = np.concatenate([np.arange(base), base + np.cumsum(lengths, dtype=np.int64) - lengths])
-    table = np.concatenate([np.arange(base, dtype=np.uint32), np.zeros(int(lengths.sum()), np.uint32)])
-    size = np.concatenate([np.ones(base, np.int64), lengths.astype(np.int64)])
-    of_two = lengths == 2
-    at = begin[base:][of_two]
-    table[at], table[at + 1] = pairs[of_two, 0], pairs[of_two, 1]
-    # A pair only uses ids from before its own round, so shorter expansions are complete first.
-    longer = np.flatnonzero(~of_two)
-    for rule in longer[np.argsort(lengths[longer], kind="stable")].tolist():
-        at = begin[base + rule]
-        for x in pairs[rule].tolist():
-            table[at:at + size[x]] = table[begin[x]:begin[x] + size[x]]
-            at += size[x]
-    return table, begin
-
-
 def write_shards(docs: DataFrame, path: str, tokenizer: str, base: int, end_id: int = 0,
                  shard_tokens: int = SHARD_TOKENS) -> None:
     """Encode every whole text, add ``end_id`` to each document and write the shards to ``path``.
