@@ -31,7 +31,8 @@ def pack_lengths(histogram: dict[int, int], size: int) -> np.ndarray:
     slots, sequences = [], 0
     for length in sorted(histogram, reverse=True):
         left, rank = histogram[length], 0
-        for free in sorted((r for r in room if r >= length), reverse=True):
+        # Packs that just took a piece are tried again until none has room for the length.
+        while left and (free := max(room, default=0)) >= length:
             groups = room.pop(free)
             while groups and left:
                 first, count = groups.pop()
@@ -42,9 +43,7 @@ def pack_lengths(histogram: dict[int, int], size: int) -> np.ndarray:
                     groups.append((first + used, count - used))
                 left, rank = left - used, rank + used
             if groups:
-                room[free].extend(groups)
-            if not left:
-                break
+                room[free] = groups
         while left:
             # Pieces of this length also fill up the packs that they open.
             each = max(1, size // length)
