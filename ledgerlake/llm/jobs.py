@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontaminate, language, license_scan, line_dedup, near_duplicates, packing, pseudonyms, quality, token_counts, token_shards
+from ledgerlake.llm import (
+    balanced_shards, decontaminate, infill, language, license_scan, line_dedup, merkle, near_duplicates, packing, pseudonyms, quality,
+    token_counts, token_shards)
 from ledgerlake.llm.tokens import tokenizer_file
 from ledgerlake.session import run_folder, work_root
 
@@ -111,3 +113,32 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with pseudonyms in place of personal numbers, dates and addresses."""
     return pseudonyms.pseudonymize(documents(spark, root).select("doc_id", "text"), pseudonym_key())
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof in the dataset's Merkle tree, checked on a copy that partly has its capitals lost.
+
+    The copy differs in texts whose ids have a checksum divisible by 5: their A-Z are lower-cased.
+    """
+    docs = documents(spark, root)
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0) & F.col("text").rlike("[A-Z]")
+    leaves = docs.select("doc_id", "source", merkle.leaf_digest(*others, F.col("text")).alias("leaf"),
+                         F.when(altered, merkle.leaf_digest(*others, F.translate("text", capitals, small))).alias("altered"))
+    found = merkle.manifest(spark, leaves.withColumn("claimed", F.coalesce("altered", "leaf")), run_folder(spark, "manifest"))
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with checksums of the new and the restored text."""
+    moved = infill.fill_in_middle(documents(spark, root).select("doc_id", "text"))
+    return moved.select("document.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The training shard and slot of every document; shards have nearly equal bytes and equal texts share one."""
+    placed = balanced_shards.assign_shards(spark, documents(spark, root), run_folder(spark, "document_shards"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

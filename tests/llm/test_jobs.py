@@ -193,3 +193,81 @@ def test_near_duplicate_classes(spark, tables, docs):
         if c != d and d in sets and c in sets:
             wrong += len(sets[c] & sets[d]) / len(sets[c] | sets[d]) < 0.3
     assert (missed, wrong) == (0, 0)
+
+
+def sha(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def test_dataset_manifest(spark, tables):
+    """Every digest and proof against a tree built level by level in plain Python."""
+    def leaf(r, text):
+        values = [None if v is None else str(v) for v in (r.doc_id, r.source, r.lang, r.n_chars, text)]
+        return sha(*["-" if v is None else f"{len(v.encode())}:{v}" for v in values])
+
+    def climb(nodes):
+        """The root of some nodes, and for each the (siblings before, siblings after) of every level."""
+        paths, owners = [[] for _ in nodes], [[k] for k in range(len(nodes))]
+        while len(nodes) > 1:
+            runs = range(0, len(nodes), 16)
+            for k, below in enumerate(owners):
+                a = k // 16 * 16
+                for i in below:
+                    paths[i].append((nodes[a:k], nodes[k + 1:a + 16]))
+            owners = [sum(owners[a:a + 16], []) for a in runs]
+            nodes = [sha(*nodes[a:a + 16]) for a in runs]
+        return nodes[0], paths
+
+    sources = defaultdict(list)
+    for r in spark.read.parquet(f"{tables}/documents.parquet").collect():
+        sources[r.source].append((r, leaf(r, r.text)))
+    order = sorted(sources, key=lambda s: (s is not None, (s or "").encode()))
+    for s in order:
+        sources[s].sort(key=lambda x: (x[0].doc_id is not None, x[0].doc_id, x[1]))
+    trees = [climb([x for _, x in sources[s]]) for s in order]
+    root, upper = climb([t for t, _ in trees])
+    want = []
+    for s, (subroot, paths), above in zip(order, trees, upper):
+        for (r, own), path in zip(sources[s], paths):
+            altered = r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 5 == 0 and r.text is not None
+            end = leaf(r, r.text.translate(A_TO_Z)) if altered else own
+            for before, after in path + above:
+                end = sha(*before, end, *after)
+            want.append({"doc_id": r.doc_id, "leaf": own, "subroot": subroot, "root": root, "folded_root": end, "verified": end == root,
+                         "proof_sha256": sha(*[x for before, after in path + above for x in before + after])})
+    assert {r["verified"] for r in want} == {True, False}
+    same(rows_of(jobs.dataset_manifest(spark, tables)), want)
+
+
+def test_infilled_documents(spark, tables, docs):
+    want = []
+    for d, text in docs:
+        draws = sha("1:", str("" if d is None else d))
+        h = [int(draws[k:k + 8], 16) for k in range(0, 32, 8)]
+        units = re.findall(r"[A-Za-z]+|[^A-Za-z]", text)
+        low, high = sorted(x % (len(units) + 1) for x in h[:2])
+        parts = ["".join(x) for x in (units[:low], units[low:high], units[high:])]
+        plain = not text or any(m in text for m in ("<P>", "<S>", "<M>")) or h[2] % 100 >= 90
+        form = "plain" if plain else "spm" if h[3] % 100 < 20 else "psm"
+        output = {"plain": text, "psm": "<P>{0}<S>{2}<M>{1}", "spm": "<S>{2}<P>{0}<M>{1}"}[form]
+        want.append({"doc_id": d, "n": len(units), "form": form, "prefix_chars": None if plain else len(parts[0]),
+                     "middle_chars": None if plain else len(parts[1]), "output_sha256": sha(text if plain else output.format(*parts)),
+                     "restored_sha256": sha(text)})
+    assert {r["form"] for r in want} == {"plain", "psm", "spm"}
+    same(rows_of(jobs.infilled_documents(spark, tables)), want)
+
+
+def test_document_shards(spark, tables, docs):
+    got = rows_of(jobs.document_shards(spark, tables))
+    same([{k: r[k] for k in ("doc_id", "size", "text_crc32")} for r in got],
+         [{"doc_id": d, "size": len(t.encode()) + 16, "text_crc32": zlib.crc32(t.encode())} for d, t in docs])
+    slots, loads, groups, together = defaultdict(list), Counter(), Counter(), defaultdict(set)
+    for r in got:
+        slots[r["shard"]].append(r["slot"])
+        loads[r["shard"]] += r["size"]
+        groups[r["size"], r["text_crc32"]] += r["size"]
+        together[r["size"], r["text_crc32"]].add(r["shard"])
+    assert all(sorted(x) == list(range(len(x))) for x in slots.values()) and set(slots) <= set(range(40))
+    assert all(len(x) == 1 for x in together.values())
+    # No schedule that keeps the largest group whole can leave less in its fullest shard.
+    assert max(loads.values()) <= max(max(groups.values()), 1.02 * sum(loads.values()) / 40)
