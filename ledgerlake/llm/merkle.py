@@ -123,6 +123,9 @@ def manifest(spark: SparkSession, leaves: DataFrame, folder: str, height: int =
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     rows = leaves.select(tree.alias("tree"), F.col("doc_id").cast("long").alias("doc_id"), F.col("leaf").alias("digest"), "claimed")
+    # Dealing rows by range reads them twice, so the texts' digests are written first.
+    rows.write.parquet(f"{folder}/digests")
+    rows = spark.read.parquet(f"{folder}/digests")
     nodes, floors, joined = number_rows(spark, rows, "tree", ["doc_id", "digest"], f"{folder}/leaves"), [], False
     # Each turn leaves one node of every superblock.
     while True:
