@@ -12,7 +12,7 @@ import argparse
 import importlib
 import inspect
 
-JOB_MODULES = ("reports", "identity", "workflow", "invoices", "registers", "migrate", "quality")
+JOB_MODULES = ("reports", "identity", "workflow", "invoices", "registers", "migrate", "catalog", "quality")
 
 
 def available_jobs() -> dict:

@@ -40,7 +40,7 @@ def snapshot(spark: SparkSession, root: str, system: str) -> C.Catalog:
     return C.Catalog(columns, objects("index"), objects("foreign_key"), views, sequences, objects("trigger"))
 
 
-def snapshots(spark: SparkSession, root: str) -> tuple[C.Catalog, C.Catalog]:
+def _snapshots(spark: SparkSession, root: str) -> tuple[C.Catalog, C.Catalog]:
     return snapshot(spark, root, "old"), snapshot(spark, root, "new")
 
 
@@ -50,49 +50,49 @@ def records(spark: SparkSession, root: str, system: str, kind: str) -> DataFrame
 
 def diff_tables(spark: SparkSession, root: str) -> DataFrame:
     """Every table with whether it was added, removed, modified or left unchanged."""
-    old, new = snapshots(spark, root)
+    old, new = _snapshots(spark, root)
     return C.diff_tables(old.columns, new.columns)
 
 
 def diff_columns(spark: SparkSession, root: str) -> DataFrame:
     """Columns added to, removed from or retyped in tables that both systems have."""
-    old, new = snapshots(spark, root)
+    old, new = _snapshots(spark, root)
     return C.diff_columns(old.columns, new.columns)
 
 
 def diff_indexes(spark: SparkSession, root: str) -> DataFrame:
     """Indexes that differ by name or definition."""
-    old, new = snapshots(spark, root)
+    old, new = _snapshots(spark, root)
     return C.diff_indexes(old.indexes, new.indexes)
 
 
 def diff_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Foreign keys that differ, with their cardinality and target."""
-    old, new = snapshots(spark, root)
+    old, new = _snapshots(spark, root)
     return C.diff_foreign_keys(old.fks, new.fks)
 
 
 def diff_views(spark: SparkSession, root: str) -> DataFrame:
     """Database views that differ by their exact text."""
-    old, new = snapshots(spark, root)
+    old, new = _snapshots(spark, root)
     return C.diff_views(old.views, new.views)
 
 
 def diff_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Sequences that only one system has."""
-    old, new = snapshots(spark, root)
+    old, new = _snapshots(spark, root)
     return C.diff_sequences(old.sequences, new.sequences)
 
 
 def diff_triggers(spark: SparkSession, root: str) -> DataFrame:
     """Triggers that differ by their action."""
-    old, new = snapshots(spark, root)
+    old, new = _snapshots(spark, root)
     return C.diff_triggers(old.triggers, new.triggers)
 
 
 def schema_diff_report(spark: SparkSession, root: str) -> DataFrame:
     """Write table counts by status and one combined list of column and key changes, as tables and CSV."""
-    old, new = snapshots(spark, root)
+    old, new = _snapshots(spark, root)
     base = run_folder(spark, "schema_diff_report")
     counts, changes = C.diff_report(C.diff_tables(old.columns, new.columns), C.diff_columns(old.columns, new.columns),
                                     C.diff_foreign_keys(old.fks, new.fks))
@@ -122,7 +122,7 @@ def table_modules(spark: SparkSession, root: str) -> DataFrame:
 
 def migration_mapping(spark: SparkSession, root: str) -> DataFrame:
     """How each shared table's fields and relations carry over to the new system."""
-    old, new = snapshots(spark, root)
+    old, new = _snapshots(spark, root)
     return C.migration_mapping(old.columns, new.columns, new.fks, table_modules(spark, root))
 
 

@@ -167,7 +167,7 @@ def rewrite_corpus(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def coded_accounts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _coded_accounts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Accounts with the first company that uses them, and every account with each of its companies."""
     accounts = Lake(spark, root)["account_account"]
     bridge = accounts.select(F.col("id").alias("account_id"), F.explode("company_ids").alias("company_id")).where("company_id is not null")
@@ -176,12 +176,12 @@ def coded_accounts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
 def wrap_as_json(spark: SparkSession, root: str) -> DataFrame:
     """Account codes as JSON objects with the company as their key."""
-    return M.wrap_as_json(coded_accounts(spark, root)[0], "code", "company_id")
+    return M.wrap_as_json(_coded_accounts(spark, root)[0], "code", "company_id")
 
 
 def rekey_json(spark: SparkSession, root: str) -> DataFrame:
     """Codes kept under company 1, moved to the lowest company that uses the account."""
-    accounts, bridge = coded_accounts(spark, root)
+    accounts, bridge = _coded_accounts(spark, root)
     return M.rekey_json(M.wrap_as_json(accounts.withColumn("company_id", F.lit(1)), "code", "company_id"), bridge, old_key="1")
 
 

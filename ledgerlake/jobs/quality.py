@@ -34,3 +34,14 @@ def delivery_outcomes_by_month(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return Q.delivery_outcomes_by_month(lake["as4_incoming_sbd"], lake["as4_message_delivery"],
                                         lake["document_delivery_logs"])
+
+
+def duplicate_vendor_bills(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor bills entered more than once under the same number, so that none is paid twice."""
+    return Q.duplicate_vendor_bills(Lake(spark, root)["account_move"])
+
+
+def documents_missing_in_erp(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted documents that never reached the ERP, with their attempts and the latest response."""
+    lake = Lake(spark, root)
+    return Q.documents_missing_in_erp(lake["as4_incoming_sbd"], lake["as4_message_delivery"], lake["document_delivery_logs"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs.common import write_table
 from ledgerlake.plans import directory as D
 from ledgerlake.plans import registers as G
+from ledgerlake.plans import vendors as V
 from ledgerlake.session import run_folder
 from ledgerlake.sources.sinks import write_csv, write_csv_by_source
 from ledgerlake.sources.tables import Lake
@@ -63,6 +64,27 @@ def register_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return G.register_quarantine(G.full_records(_landed(spark, root)))
 
 
+def _registered(landed: DataFrame) -> DataFrame:
+    return G.register_flatten(G.full_records(landed))
+
+
+def vendor_registry_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Check every vendor's tax id against register and directory, and write the vendors with refreshed tags."""
+    lake, landed = Lake(spark, root), _landed(spark, root)
+    base = run_folder(spark, "vendor_registry_refresh")
+    directory = D.directory_flatten(D.page_matches(D.parse_pages(landed)))
+    write_table(V.check_vendors(lake["res_partner"], _registered(landed), directory), f"{base}/checked")
+    checked = spark.read.parquet(f"{base}/checked")
+    write_table(checked.select(*lake["res_partner"].columns), f"{base}/res_partner")
+    return checked.select(F.col("id").alias("partner_id"), F.col("sanitized_vat").alias("tax_id"), "register_status", "on_network", "tags")
+
+
+def unregistered_gst_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices that charge GST although their sender was not registered for it on that day."""
+    lake = Lake(spark, root)
+    return V.unregistered_gst_charges(lake["invoice"], lake["as4_incoming_sbd"], _registered(_landed(spark, root)))
+
+
 def directory_outputs(base: str) -> dict:
     def rows(batch: DataFrame) -> DataFrame:
         return D.directory_flatten(D.page_matches(D.parse_pages(batch)))

@@ -136,6 +136,13 @@ def interest_exposure_by_company(spark: SparkSession, root: str) -> DataFrame:
                                           t["ato_gic_rate"], dashboard_params(spark))
 
 
+def daily_interest_accrual(spark: SparkSession, root: str) -> DataFrame:
+    """Late-payment interest per company and day, and accrued so far, for booking at any closing date."""
+    t = Lake(spark, root)
+    return R.daily_interest_accrual(t["account_move"], t["invoicescan_voucher"], t["res_partner"], t["ato_gic_rate"],
+                                    dashboard_params(spark))
+
+
 def tagged_vendor_count(spark: SparkSession, root: str) -> DataFrame:
     """Distinct vendors carrying the inactive-tax-id tag."""
     return R.tagged_vendor_count(Lake(spark, root)["res_partner"], INACTIVE_TAX_ID_TAG, dashboard_params(spark))

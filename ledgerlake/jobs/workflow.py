@@ -168,6 +168,30 @@ def stream_voucher_routing(spark: SparkSession, root: str, base: str | None = No
     return read_output(spark, f"{base}/routed", ROUTING_SCHEMA)
 
 
+def owner_routing_outputs(base: str, tables: Lake, as_of: datetime = AS_OF) -> dict:
+    """Per arriving batch: stale vouchers routed to their owners, and one claim request per voucher that has an address."""
+    def claims(batch: DataFrame) -> DataFrame:
+        return W.route_to_owner(W.stale_approval_rows(batch, as_of), tables["res_users"], tables["res_partner"])
+
+    def outbox(batch: DataFrame) -> DataFrame:
+        return W.notification_outbox(claims(batch), batch, "claim_request", "sent")
+
+    return {"claims": (f"{base}/claims", claims), "outbox": (f"{base}/outbox", outbox)}
+
+
+def stream_owner_routing(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Route stale vouchers to their owners for a claim request as vouchers arrive.
+
+    The messages are written to an outbox beside the result. A later run with the same ``base`` goes
+    on where the last one stopped.
+    """
+    lake = Lake(spark, root)
+    base = base or run_folder(spark, "stream_owner_routing")
+    stream = table_stream(spark, lake.stream_path("invoicescan_voucher"), lake["invoicescan_voucher"].schema)
+    run_stream(stream, owner_routing_outputs(base, lake), f"{base}/checkpoint").awaitTermination()
+    return read_output(spark, f"{base}/claims", CLAIM_SCHEMA)
+
+
 def component_violations(spark: SparkSession, root: str) -> DataFrame:
     """Orders with a line whose first component is not the parent of its second."""
     tables = Lake(spark, root)

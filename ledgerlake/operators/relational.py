@@ -45,6 +45,12 @@ def overlap_rate_join(spans: DataFrame, rates: DataFrame, first: str, last: str,
             .drop("_rs", "_re", "_month"))
 
 
+def expand_days(df: DataFrame, first: str, last: str, day: str = "day") -> DataFrame:
+    """One row per calendar day of each span [first, last]; a reversed or open span has none."""
+    first, last = F.col(first), F.col(last)
+    return df.withColumn(day, F.explode(F.when(first <= last, F.sequence(first, last))))
+
+
 def join_diff(old: DataFrame, new: DataFrame, keys, value: str | None = None, presence: bool = False) -> DataFrame:
     """Full outer comparison by key: ``status`` is Added, Removed, Modified or Unchanged.
 

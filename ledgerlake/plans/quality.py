@@ -57,6 +57,43 @@ def vendor_payment_performance(envelopes: DataFrame, invoices: DataFrame) -> Dat
         F.round(F.avg("_days"), 2).alias("mean_days_to_pay"))
 
 
+def duplicate_vendor_bills(moves: DataFrame) -> DataFrame:
+    """Vendor bills entered more than once under the same number, in any company or channel.
+
+    Numbers are compared by their letters and digits alone, in lower case; leading zeros count.
+    """
+    number = F.regexp_replace(F.lower("ref"), r"[^\p{L}\p{Nd}]", "")
+    bills = moves.where((F.col("move_type") == "in_invoice") & ~F.col("state").eqNullSafe("cancel") & F.col("partner_id").isNotNull())
+    return bills.withColumn("bill_number", number).where(F.col("bill_number") != "").groupBy("partner_id", "bill_number").agg(
+        F.count(F.lit(1)).alias("bill_count"), F.sort_array(F.collect_list("id")).alias("move_ids"),
+        F.sum("amount_total").cast("decimal(28,2)").alias("total_amount"),
+        F.count_if(~F.col("payment_state").eqNullSafe("paid")).alias("unpaid_count")).where(F.col("bill_count") > 1)
+
+
+def documents_missing_in_erp(envelopes: DataFrame, deliveries: DataFrame, delivery_logs: DataFrame) -> DataFrame:
+    """Documents with an accepted envelope that no delivery of any of their envelopes brought into the ERP.
+
+    ``last_response`` is that of the newest log entry among all deliveries of the document, even if NULL.
+    """
+    documents = envelopes.groupBy("document_id").agg(
+        F.count(F.lit(1)).alias("envelope_count"), F.min("created_date_time").alias("first_received"),
+        F.bool_or(F.col("message_state") == "ACCEPTED").alias("_accepted"))
+    d = deliveries.select(F.col("id").alias("_delivery_id"), F.col("document_id").alias("id"), "pushed_to_erp", "updated_date_time")
+    d = d.join(envelopes.select("id", "document_id"), "id")
+    attempts = d.groupBy("document_id").agg(
+        F.count(F.lit(1)).alias("delivery_count"), F.max("updated_date_time").alias("last_attempt"),
+        F.bool_or(F.coalesce("pushed_to_erp", F.lit(False))).alias("_pushed"))
+    missing = documents.where("_accepted").join(attempts, "document_id", "left").where(~F.coalesce("_pushed", F.lit(False)))
+    # A delivery that was pushed never belongs to a missing document, so its log is not read.
+    unpushed = d.where(~F.coalesce("pushed_to_erp", F.lit(False))).select("_delivery_id", "document_id")
+    logs = delivery_logs.select(F.col("id_message_del").alias("_delivery_id"), F.col("id").alias("_log_id"), "response")
+    latest = logs.join(unpushed, "_delivery_id").groupBy("document_id").agg(
+        F.max(F.struct("_log_id", "response")).alias("_latest"))
+    return missing.join(latest, "document_id", "left").select(
+        "document_id", "envelope_count", "first_received", F.coalesce("delivery_count", F.lit(0)).alias("delivery_count"),
+        "last_attempt", F.col("_latest.response").alias("last_response"))
+
+
 # Categories of a delivery's latest logged response, tested in this order.
 RESPONSE_CATEGORIES = (("ok", r"HTTP 2\d\d"), ("timeout", r"(?i)timed out"), ("http_error", r"HTTP [45]\d\d"))
 

@@ -77,3 +77,31 @@ FROM rows GROUP BY legal_entity_id, month
 """
 
 QUALITY_SQL["delivery_outcomes_by_month"] = DELIVERY_OUTCOMES_BY_MONTH
+
+DUPLICATE_VENDOR_BILLS = r"""
+WITH bills AS (
+  SELECT *, regexp_replace(lower(ref), '[^\p{L}\p{Nd}]', '', 'g') AS bill_number FROM account_move
+  WHERE move_type = 'in_invoice' AND state IS DISTINCT FROM 'cancel' AND partner_id IS NOT NULL AND ref IS NOT NULL
+)
+SELECT partner_id, bill_number, count(*) AS bill_count, list_sort(list(id)) AS move_ids,
+       CAST(sum(amount_total) AS DECIMAL(28,2)) AS total_amount,
+       count(*) FILTER (WHERE payment_state IS DISTINCT FROM 'paid') AS unpaid_count
+FROM bills WHERE bill_number <> '' GROUP BY partner_id, bill_number HAVING count(*) > 1
+"""
+
+DOCUMENTS_MISSING_IN_ERP = """
+WITH d AS (
+  SELECT e.document_id, m.id, m.pushed_to_erp, m.updated_date_time
+  FROM as4_incoming_sbd e JOIN as4_message_delivery m ON m.document_id = e.id
+)
+SELECT e.document_id, count(*) AS envelope_count, min(e.created_date_time) AS first_received,
+       (SELECT count(*) FROM d WHERE d.document_id = e.document_id) AS delivery_count,
+       (SELECT max(updated_date_time) FROM d WHERE d.document_id = e.document_id) AS last_attempt,
+       (SELECT arg_max_null(l.response, l.id) FROM d JOIN document_delivery_logs l ON l.id_message_del = d.id
+        WHERE d.document_id = e.document_id) AS last_response
+FROM as4_incoming_sbd e
+WHERE e.document_id NOT IN (SELECT document_id FROM d WHERE pushed_to_erp)
+GROUP BY e.document_id HAVING bool_or(e.message_state = 'ACCEPTED')
+"""
+
+QUALITY_SQL["documents_missing_in_erp"] = DOCUMENTS_MISSING_IN_ERP

@@ -5,9 +5,10 @@ joined rows, not of documents: a document with two receive logs or two
 deliveries counts twice, exactly as the drill-down lists it.
 
 The count tiles never materialise the fan-out. Child tables are first
-reduced to one count per join key (a partial aggregate on every map task),
-so the joined-row count of an envelope is a product of small numbers. This
-keeps a hot document or a hot vendor from multiplying rows in one task.
+reduced to the envelopes in scope and then to one count per join key, so the
+joined-row count of an envelope is a product of small numbers. This keeps a
+hot document or a hot vendor from multiplying rows in one task, and history
+outside the report's window from being grouped at all.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import (
@@ -28,7 +29,7 @@ from ledgerlake.functions.columns import (
     utc_instant,
     whole_days_between,
 )
-from ledgerlake.operators.relational import latest_per_key, overlap_rate_join
+from ledgerlake.operators.relational import expand_days, latest_per_key, overlap_rate_join
 
 INVOICE_KINDS = {"Invoice": ("in_invoice", "out_invoice"), "CreditNote": ("in_refund", "out_refund")}
 LEDGER_SOURCES = ("e-invoice", "ocr")
@@ -141,14 +142,20 @@ def _inv_rows() -> Column:
     return F.coalesce(F.col("_n_inv_ok"), F.lit(1)).cast("bigint")
 
 
-def _log_counts(logs: DataFrame) -> DataFrame:
-    return logs.groupBy(F.col("doc_id").alias("document_id")).agg(F.count(F.lit(1)).alias("_n_logs"))
+def _of_scope(children: DataFrame, key: str, scope: DataFrame, scope_key: str) -> DataFrame:
+    """The child rows of the rows in scope, under the name of the scope's key."""
+    return children.withColumnRenamed(key, scope_key).join(scope.select(scope_key), scope_key, "left_semi")
 
 
-def _delivery_counts(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy(F.col("document_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("_n_del"),
-        F.count_if(F.col("delivered") == F.lit(False)).alias("_n_failed"))
+def _log_counts(logs: DataFrame, envelopes: DataFrame) -> DataFrame:
+    rows = _of_scope(logs.select("doc_id"), "doc_id", envelopes, "document_id")
+    return rows.groupBy("document_id").agg(F.count(F.lit(1)).alias("_n_logs"))
+
+
+def _delivery_counts(deliveries: DataFrame, envelopes: DataFrame) -> DataFrame:
+    rows = _of_scope(deliveries.select("document_id", "delivered"), "document_id", envelopes, "id")
+    return rows.groupBy("id").agg(F.count(F.lit(1)).alias("_n_del"),
+                                  F.count_if(F.col("delivered") == F.lit(False)).alias("_n_failed"))
 
 
 def _at_least_one(c: str) -> Column:
@@ -157,8 +164,8 @@ def _at_least_one(c: str) -> Column:
 
 def _row_counts(envelopes, logs, deliveries, invoices, p: ReportParams) -> DataFrame:
     """Per envelope: the joined-row count of each tile (invoice type rule included)."""
-    e = (envelopes.join(_log_counts(logs), "document_id", "left")
-         .join(_delivery_counts(deliveries), "id", "left")
+    e = (envelopes.join(_log_counts(logs, envelopes), "document_id", "left")
+         .join(_delivery_counts(deliveries, envelopes), "id", "left")
          .join(_invoice_factor(invoices, p), "attached_invoice_id", "left"))
     return (e.withColumn("_acc_rows", _at_least_one("_n_logs") * _inv_rows())
              .withColumn("_rej_rows", _at_least_one("_n_logs") * _at_least_one("_n_del") * _inv_rows())
@@ -171,23 +178,23 @@ def _sum_or_zero(c: Column, name: str) -> Column:
 
 def accepted_count(envelopes, logs, invoices, partners, p: ReportParams) -> DataFrame:
     e = envelope_scope(envelopes, partners, p, states=("ACCEPTED",))
-    e = (e.join(_log_counts(logs), "document_id", "left")
+    e = (e.join(_log_counts(logs, e), "document_id", "left")
          .join(_invoice_factor(invoices, p), "attached_invoice_id", "left"))
     return e.agg(_sum_or_zero(_at_least_one("_n_logs") * _inv_rows(), "accepted_count"))
 
 
 def rejected_count(envelopes, logs, deliveries, invoices, partners, p: ReportParams) -> DataFrame:
     e = envelope_scope(envelopes, partners, p, states=("REJECTED",))
-    e = (e.join(_log_counts(logs), "document_id", "left")
-         .join(_delivery_counts(deliveries), "id", "left")
+    e = (e.join(_log_counts(logs, e), "document_id", "left")
+         .join(_delivery_counts(deliveries, e), "id", "left")
          .join(_invoice_factor(invoices, p), "attached_invoice_id", "left"))
     return e.agg(_sum_or_zero(_at_least_one("_n_logs") * _at_least_one("_n_del") * _inv_rows(), "rejected_count"))
 
 
 def delivery_failed_count(envelopes, deliveries, invoices, partners, p: ReportParams) -> DataFrame:
     e = envelope_scope(envelopes, partners, p)
-    failed = (deliveries.where(F.col("delivered") == F.lit(False))
-              .groupBy(F.col("document_id").alias("id")).agg(F.count(F.lit(1)).alias("_n_failed")))
+    failed = deliveries.where(F.col("delivered") == F.lit(False)).select("document_id")
+    failed = _of_scope(failed, "document_id", e, "id").groupBy("id").agg(F.count(F.lit(1)).alias("_n_failed"))
     e = (e.join(failed, "id", "inner")
          .join(_invoice_factor(invoices, p), "attached_invoice_id", "left"))
     return e.agg(_sum_or_zero(F.col("_n_failed") * _inv_rows(), "failed_count"))
@@ -280,8 +287,10 @@ def latest_delivery_response(delivery_logs: DataFrame) -> DataFrame:
 def delivery_failed_detail(envelopes, logs, deliveries, delivery_logs, invoices, partners, p: ReportParams) -> DataFrame:
     e = envelope_scope(envelopes, partners, p, local=True)
     failed = _delivery_cols(deliveries).where(F.col("delivered") == F.lit(False))
-    latest = latest_delivery_response(delivery_logs).select(
-        F.col("id_message_del").alias("_delivery_id"), F.col("response").alias("delivery_response"))
+    reported = _of_scope(delivery_logs.select("id_message_del", "id", "response"), "id_message_del",
+                         failed.join(e.select("id"), "id", "left_semi"), "_delivery_id")
+    latest = latest_per_key(reported, "_delivery_id", "id", ["response"]).select(
+        "_delivery_id", F.col("response").alias("delivery_response"))
     rows = (e.join(failed, "id", "inner")
             .join(_invoice_cols(invoices), "attached_invoice_id", "left")
             .where(_type_ok(F.col("_inv_type"), p))
@@ -446,6 +455,23 @@ def interest_exposure_by_company(moves, vouchers, partners, rates, p: ReportPara
         F.sum("estimated_penalty").cast("decimal(28,2)").alias("estimated_penalty"))
 
 
+def daily_interest_accrual(moves, vouchers, partners, rates, p: ReportParams) -> DataFrame:
+    """Interest accrued per company on each day with a rate, and in total up to that day, unrounded.
+
+    Moves with the same late days are summed up before they are expanded into days, so the rows
+    in between depend on the calendar and not on the number of moves.
+    """
+    spans = overdue_moves(moves, vouchers, partners, p, scoped=False).groupBy("company_id", "_first", "_last").agg(
+        F.count(F.lit(1)).alias("_moves"), F.sum("amount_total").cast("decimal(24,2)").alias("_amount"))
+    # A day in two rate periods earns both rates.
+    day_rates = expand_days(rates, "start_date", "end_date").groupBy("day").agg(
+        F.sum("daily_rate").cast("decimal(13,10)").alias("_rate"))
+    per_day = expand_days(spans, "_first", "_last").join(day_rates, "day").groupBy("company_id", "day").agg(
+        F.sum("_moves").alias("overdue_moves"), F.sum(F.col("_amount") * F.col("_rate")).cast("decimal(38,12)").alias("interest"))
+    so_far = Window.partitionBy("company_id").orderBy("day")
+    return per_day.withColumn("accrued_interest", F.sum("interest").over(so_far).cast("decimal(38,12)"))
+
+
 # ---------------------------------------------------------------- vendor tags
 
 def _tagged(partners: DataFrame, tag: str, p: ReportParams) -> DataFrame:

@@ -249,6 +249,18 @@ SELECT company_id, CAST(date_trunc('month', due) AS DATE) AS due_month, count(*)
 FROM per_move GROUP BY 1, 2
 """
 
+DAILY_INTEREST_ACCRUAL = _interest_sql(False) + """,
+per_day AS (
+  SELECT company_id, day, count(DISTINCT id) AS overdue_moves,
+         CAST(sum(CAST(amount_total * r.daily_rate AS DECIMAL(38,12))) AS DECIMAL(38,12)) AS interest
+  FROM days JOIN ato_gic_rate r ON days.day BETWEEN r.start_date AND r.end_date
+  GROUP BY company_id, day
+)
+SELECT company_id, day, overdue_moves, interest,
+       CAST(sum(interest) OVER (PARTITION BY company_id ORDER BY day) AS DECIMAL(38,12)) AS accrued_interest
+FROM per_day
+"""
+
 TAGGED_VENDOR_COUNT = """
 SELECT count(DISTINCT id) AS vendor_count FROM res_partner
 WHERE company_id = 1 AND list_contains(tags, 'ABN Not Active')
@@ -286,6 +298,7 @@ REPORT_SQL = {
     "ledger_invoice_log": LEDGER_INVOICE_LOG,
     "payment_penalty_daily": PAYMENT_PENALTY_DAILY,
     "interest_exposure_by_company": INTEREST_EXPOSURE_BY_COMPANY,
+    "daily_interest_accrual": DAILY_INTEREST_ACCRUAL,
     "tagged_vendor_count": TAGGED_VENDOR_COUNT,
     "tagged_vendor_detail": TAGGED_VENDOR_DETAIL,
     "changed_suppliers": CHANGED_SUPPLIERS,

@@ -78,6 +78,7 @@ WORKFLOW_SQL = {
     "route_to_manager": ROUTE_TO_MANAGER,
     "escalate_once": ROUTE_TO_MANAGER,
     "route_to_owner": ROUTE_TO_OWNER,
+    "stream_owner_routing": ROUTE_TO_OWNER,
     "backfill_order_number": BACKFILL_ORDER_NUMBER,
     "stream_record_rules": BACKFILL_ORDER_NUMBER,
     "copy_vendor_attribute": COPY_VENDOR_ATTRIBUTE,

@@ -1,6 +1,7 @@
 """Physical-plan checks over every job: built-in expressions only, no cartesian products, filters at the scan."""
 
 import os
+import re
 
 import pytest
 
@@ -38,3 +39,18 @@ def test_report_windows_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(legal_entity_id), IsNotNull(message_state), EqualTo(legal_entity_id,1)" in plan
     assert "GreaterThanOrEqual(offset_date_time" in plan and "LessThan(created_date_time" in plan
     assert "ReadSchema: struct<document_id:string,legal_entity_id:bigint,attached_invoice_id:bigint," in plan
+
+
+@pytest.mark.parametrize("name", ["accepted_invoice_count", "rejected_invoice_count", "delivery_failed_count",
+                                  "einvoice_status_counts_by_entity", "delivery_failed_detail"])
+def test_children_are_reduced_to_the_scope_before_they_are_grouped(spark, sf001, name):
+    """Every aggregate over a table of logs or deliveries has a semi join with the envelopes below it."""
+    lines = JOBS[name](spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(x) - len(x.lstrip(" :+-")) for x in lines]
+    checked = 0
+    for k, line in enumerate(lines):
+        if re.match(r"[ :+-]*Aggregate \[(document_id|id|_delivery_id)#", line):
+            below = next((j for j in range(k + 1, len(lines)) if depth[j] <= depth[k]), len(lines))
+            assert any("Join LeftSemi" in x for x in lines[k + 1:below]), line
+            checked += 1
+    assert checked

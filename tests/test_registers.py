@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerlake.plans.registers import FLAT_COLUMNS
 from ledgerlake.sources.sinks import read_csv
 from ledgerlake.jobs import registers as jobs
 
@@ -152,3 +153,84 @@ def test_directory_export_appends(spark, sf001, tmp_path):
     files = sorted(p for p in (tmp_path / "export").iterdir() if p.suffix == ".csv")
     lines = "".join(p.read_text() for p in files).splitlines()
     assert [k for k, x in enumerate(lines) if x.startswith("abn,entity_name")] == [0]
+
+
+def register_rows(root):
+    """The register's good records as dictionaries, parsed in plain Python."""
+    names = ["path", *FLAT_COLUMNS]
+    found = [parse(raw) for f in landed(root, "register/full/") for raw in records_of(f["body"])]
+    return [dict(zip(names, flatten("", r))) for r in found if r is not None]
+
+
+def latest_by(rows, *order):
+    """The highest row per tax id; None is lowest."""
+    best = {}
+    for r in rows:
+        rank = [(r[k] is not None, (r[k] or "").encode()) for k in order]
+        if r["abn"] is not None and (r["abn"] not in best or rank > best[r["abn"]][0]):
+            best[r["abn"]] = (rank, r)
+    return {k: r for k, (_, r) in best.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_vendor_tags_follow_register_and_directory(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    register = latest_by(register_rows(root), "abr_last_updated", "abn_status")
+    listed = {r[0] for r in expected_directory(root)[0]}
+    want = {}
+    for p in pq.read_table(os.path.join(root, "res_partner.parquet"), columns=["id", "sanitized_vat", "tags"]).to_pylist():
+        tax_id, tags = p["sanitized_vat"], {t for t in p["tags"] or [] if t is not None}
+        status = register.get(tax_id, {}).get("abn_status")
+        if tax_id in listed:
+            tags.add("Peppol Registered")
+        if status == "ACT":
+            tags.discard("ABN Not Active")
+        elif status is not None:
+            tags.add("ABN Not Active")
+        want[p["id"]] = (tax_id, status, tax_id in listed, sorted(tags, key=str.encode))
+    got = {r.partner_id: tuple(r)[1:] for r in jobs.vendor_registry_refresh(spark, root).collect()}
+    assert got == want and {v[2] for v in want.values()} == {True, False} and len({v[1] for v in want.values()}) > 2
+
+
+def test_refreshing_refreshed_vendors_changes_nothing(spark, sf001):
+    from ledgerlake.plans import directory as D
+    from ledgerlake.plans import registers as G
+    from ledgerlake.plans import vendors as V
+    from ledgerlake.sources.tables import Lake
+    lake = Lake(spark, sf001)
+    register = G.register_flatten(G.full_records(lake["landed_file"]))
+    directory = D.directory_flatten(D.page_matches(D.parse_pages(lake["landed_file"])))
+    once = V.check_vendors(lake["res_partner"], register, directory).select(*lake["res_partner"].columns)
+    twice = V.check_vendors(once, register, directory).select("id", "tags")
+    assert {r.id: r.tags for r in twice.collect()} == {r.id: r.tags for r in once.select("id", "tags").collect()}
+    kept = [c for c in once.columns if c not in ("tags", "country_name")]
+    assert once.select(*kept).exceptAll(lake["res_partner"].select(*kept)).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_gst_charges_of_unregistered_senders(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    register = latest_by(register_rows(root), "abr_last_updated", "gst_from", "gst_status")
+    seen = {}
+    for e in pq.read_table(os.path.join(root, "as4_incoming_sbd.parquet")).to_pylist():
+        if e["sender_value"] is not None:
+            key = e["attached_invoice_id"], (e["sender_value"] + ":").split(":")[1 if ":" in e["sender_value"] else 0]
+            seen[key] = min(seen.get(key, e["created_date_time"]), e["created_date_time"])
+    invoices = {i["id"]: i for i in pq.read_table(os.path.join(root, "invoice.parquet")).to_pylist()}
+    want = set()
+    for (invoice_id, tax_id), first in seen.items():
+        i, r = invoices.get(invoice_id), register.get(tax_id)
+        if i is None or r is None or not (i["tax_amount"] or 0) > 0:
+            continue
+        day = (i["access_point_received_date"] or first).date()
+        status, since, text_day = r["gst_status"], r["gst_from"], f"{day:%Y%m%d}"
+        if status is None:
+            reason = "never registered"
+        elif status == "ACT":
+            reason = "not yet registered" if since is not None and since > text_day else None
+        else:
+            reason = "cancelled" if since is None or since <= text_day else None
+        if reason:
+            want.add((invoice_id, tax_id, day, i["tax_amount"], status, since, reason))
+    got = [tuple(r) for r in jobs.unregistered_gst_charges(spark, root).collect()]
+    assert set(got) == want and len(got) == len(want) > 0

@@ -63,3 +63,21 @@ def test_voucher_routing_stream_equals_batch(spark, sf001, tmp_path):
     assert got == Counter(tuple(r) for r in workflow.route_to_manager(spark, sf001).collect()) and got
     claims = Counter(tuple(r) for r in read_output(spark, f"{base}/claims", workflow.CLAIM_SCHEMA).collect())
     assert claims == Counter(tuple(r) for r in workflow.route_to_owner(spark, sf001).collect())
+
+
+def test_owner_routing_survives_a_stop_midway(spark, sf001, tmp_path):
+    """A batch that was written but not committed is replayed; every sent outcome has one message."""
+    from ledgerlake.sources.tables import Lake
+    rows = pq.read_table(os.path.join(sf001, "invoicescan_voucher.parquet"))
+    schema = spark.read.parquet(os.path.join(sf001, "invoicescan_voucher.parquet")).schema
+    base = str(tmp_path / "out")
+    outputs = workflow.owner_routing_outputs(base, Lake(spark, sf001))
+    _run_in_waves(spark, rows, tmp_path, lambda s: table_stream(spark, s, schema, max_files=2), outputs, 100)
+    commits = sorted((tmp_path / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    commits[-1].rename(tmp_path / "lost_commit")
+    commits[-1].with_name(f".{commits[-1].name}.crc").rename(tmp_path / "lost_commit.crc")
+    run_stream(table_stream(spark, str(tmp_path / "source"), schema, max_files=2), outputs, str(tmp_path / "checkpoint")).awaitTermination()
+    claims = read_output(spark, f"{base}/claims", workflow.CLAIM_SCHEMA)
+    assert Counter(map(tuple, claims.collect())) == Counter(map(tuple, workflow.route_to_owner(spark, sf001).collect()))
+    sent = Counter(r.voucher_id for r in claims.where("outcome = 'sent'").collect())
+    assert Counter(r.voucher_id for r in spark.read.parquet(f"{base}/outbox").collect()) == sent and sent

@@ -7,7 +7,7 @@ from ledgerlake.plans.workflow_sql import WORKFLOW_SQL
 from tests.oracle import assert_same, duck
 
 NAMES = ["stale_approvals", "route_to_manager", "route_to_owner", "backfill_order_number",
-         "copy_vendor_attribute", "escalate_once"]
+         "copy_vendor_attribute", "escalate_once", "stream_owner_routing"]
 
 
 @pytest.mark.parametrize("name", NAMES)
