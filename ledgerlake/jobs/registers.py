@@ -10,6 +10,7 @@ from ledgerlake.plans import directory as D
 from ledgerlake.plans import registers as G
 from ledgerlake.plans import vendors as V
 from ledgerlake.session import run_folder
+from ledgerlake.sources.files import scan_xml_records
 from ledgerlake.sources.sinks import write_csv, write_csv_by_source
 from ledgerlake.sources.tables import Lake
 from ledgerlake.streaming.jobs import landed_stream, read_output, run_stream
@@ -53,6 +54,20 @@ def register_flatten_extract(spark: SparkSession, root: str) -> DataFrame:
     return flat
 
 
+def extract_register_files(spark: SparkSession, paths) -> DataFrame:
+    """The same twenty columns straight from XML files in storage, however large a file is.
+
+    Good records are written as a table and returned; the others are written beside it, verbatim.
+    """
+    base = run_folder(spark, "extract_register_files")
+    rows = G.flatten_all(G.parse_records(scan_xml_records(spark, paths)))
+    write_table(rows.withColumn("raw", F.when(~F.col("good"), F.col("raw"))), f"{base}/stage")
+    stage = spark.read.parquet(f"{base}/stage")
+    write_table(stage.where(~F.col("good")).select("path", "block_start", "position", "raw"), f"{base}/quarantine")
+    write_table(stage.where("good").select("path", *G.FLAT_COLUMNS), f"{base}/records")
+    return spark.read.parquet(f"{base}/records")
+
+
 def register_file_counts(spark: SparkSession, root: str) -> DataFrame:
     """Good and quarantined record counts of every full-layout register file."""
     landed = _landed(spark, root)

@@ -2,9 +2,10 @@
 
 Full-layout files are cut into records on the closing tag with one regular
 expression, and each record is parsed on its own with ``from_xml``. A
-malformed record is quarantined verbatim and its neighbours survive. The
-summary layout is parsed file by file, and a file that is not well-formed is
-skipped whole.
+malformed record is quarantined verbatim and its neighbours survive. Of the
+summary layout only files that are well-formed as a whole count, so their
+records are cut by the rules of XML: by real tags, and not by text that looks
+like one in a comment, a CDATA section or the name of another element.
 """
 
 from __future__ import annotations
@@ -12,10 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.columns import html_escape
 from ledgerlake.sources.landed import REGISTER_FULL, REGISTER_SUMMARY, landed_under
 
 # One record: from '<ABR' through the next '</ABR>', or to the end of a cut-off body.
 RECORD_PATTERN = r"(?s)<ABR.*?(?:</ABR>|\z)"
+# What may hold any text without being markup. CDATA sections are kept, as the first group.
+NOT_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|(<!\[CDATA\[.*?\]\]>)"
+# One ABR element of markup freed of the above: '<ABR .../>', or from its start tag through its end tag.
+ELEMENT_PATTERN = r"""(?s)<ABR(?:[\s/](?:[^"'<>]++|"[^"]*+"|'[^']*+')*+)?(?:(?<=/)>|>.*?</ABR\s*>)"""
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "ignoreSurroundingSpaces": "false",
                "attributePrefix": "_", "valueTag": "_VALUE"}
 
@@ -43,6 +49,18 @@ def wrapped(text: Column, schema: str) -> Column:
     return F.from_xml(F.concat(F.lit("<w>"), text, F.lit("</w>")), f"ABR array<struct<{schema}>>, _corrupt string", XML_OPTIONS)
 
 
+def plain_markup(xml: Column) -> Column:
+    """A document without comments and instructions, its CDATA sections written as escaped text."""
+    xml = F.regexp_replace(xml, NOT_MARKUP, "$1")
+    end = F.lit("]]>")
+
+    def escaped(part: Column, k: Column) -> Column:
+        size = F.instr(part, "]]>")
+        return F.when(k == 0, part).otherwise(F.concat(html_escape(F.split_part(part, end, F.lit(1))), F.substring(part, size + 3, F.length(part))))
+
+    return F.when(xml.contains("<![CDATA["), F.array_join(F.transform(F.split(xml, r"<!\[CDATA\["), escaped), "")).otherwise(xml)
+
+
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record text with its 1-based ``record_index`` in the file."""
     recs = files.select("path", F.posexplode(F.regexp_extract_all("body", F.lit(RECORD_PATTERN), 0))
@@ -105,7 +123,7 @@ def flatten_all(records: DataFrame) -> DataFrame:
     trading = F.transform(r["OtherEntity"], lambda o: F.flatten(_present(o["NonIndividualName"]["NonIndividualNameText"])))
     business = F.transform(r["BusinessName"], lambda b: b["OrganisationName"])
     return records.select(
-        "path", "record_index", "raw", "good",
+        *[c for c in records.columns if c != "r"],
         _text(abn["_VALUE"]).alias("abn"), _text(abn["_status"]).alias("abn_status"),
         _text(abn["_ABNStatusFromDate"]).alias("abn_from"), _text(r["_recordLastUpdatedDate"]).alias("abr_last_updated"),
         _text(_first(etype["EntityTypeInd"])).alias("entity_type_code"), _text(_first(etype["EntityTypeText"])).alias("entity_type_label"),
@@ -144,8 +162,8 @@ def summary_files(landed: DataFrame) -> DataFrame:
 
 
 def register_summary(files: DataFrame) -> DataFrame:
-    """Five summary fields per record of every well-formed file, at any depth; missing is ''."""
-    raw = F.explode(F.regexp_extract_all("body", F.lit(RECORD_PATTERN), F.lit(0)))
+    """Five summary fields per ABR element of every well-formed file, at any depth but not inside each other; missing is ''."""
+    raw = F.explode(F.regexp_extract_all(plain_markup(F.col("body")), F.lit(ELEMENT_PATTERN), F.lit(0)))
     recs = files.where("well_formed").select("path", raw.alias("raw")).select(
         F.get(wrapped(F.col("raw"), SUMMARY_RECORD_SCHEMA)["ABR"], 0).alias("a"))
     blank = lambda c: F.coalesce(_first(c), F.lit(""))

@@ -1,15 +1,7 @@
-"""Readers for raw files in storage: register XML split into records, and ZIP archives.
-
-Both return the landed-file shape (path, ...) so the same plans apply to files
-read directly from storage as to the landing table.
-"""
+"""Register XML read from files in storage, cut into records without holding a file whole."""
 
 from __future__ import annotations
 
-import io
-import zipfile
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,58 +9,25 @@ from pyspark.sql import functions as F
 def scan_xml_records(spark: SparkSession, paths, tag: str = "ABR") -> DataFrame:
     """One row per ``<tag ...>...</tag>`` record across XML files, read in parallel splits.
 
-    Files are read as text with the closing tag as the line separator, so a
-    large file is split across tasks and no file is held whole. A record runs
-    from the first ``<tag`` after the previous closing tag through the next
-    closing tag; a trailing opening tag without its closing tag yields a record
-    to the end of the file, which the record parser then reports as malformed.
-    Returns (path, block_start, position, raw); ``position`` orders records
-    within a split.
+    Files are read as text with the closing tag as the line separator, so a large file is split across
+    tasks, and the task in whose split a record begins reads on to the record's end, through as many
+    further splits as it takes. A record runs from the first ``<tag`` after the previous closing tag
+    through the next closing tag. One that the file's end cuts off stays as it is, which the record
+    parser then reports as malformed. Returns (path, block_start, position, raw); ``block_start``
+    and ``position`` order the records of a file.
     """
     close = f"</{tag}>"
     meta = F.col("_metadata")
     chunks = spark.read.option("lineSep", close).text(paths).select(
-        meta["file_path"].alias("path"), meta["file_block_start"].alias("block_start"),
-        (meta["file_block_start"] + meta["file_block_length"] >= meta["file_size"]).alias("_last_split"),
+        meta["file_path"].alias("path"), meta["file_size"].alias("_size"), meta["file_block_start"].alias("block_start"),
         F.monotonically_increasing_id().alias("position"), "value")
-    # The separator is stripped, so only the very last chunk of a file can lack it:
-    # the last chunk of the file's last split. One small row per split finds it.
-    ends = chunks.groupBy("path", "block_start").agg(F.max("position").alias("_end"))
+    # Every chunk has lost a closing tag, but for the last one of a file that ends without: there the
+    # chunks and their tags add up to more than the file. One small row per file tells.
+    files = chunks.groupBy("path").agg(
+        (F.sum(F.octet_length("value") + F.lit(len(close))) > F.max("_size")).alias("_open"),
+        F.max(F.struct("block_start", "position")).alias("_last"))
     start = F.instr(F.col("value"), f"<{tag}")
-    body = F.substring(F.col("value"), start, 1 << 30)
-    at_eof = F.col("_last_split") & (F.col("position") == F.col("_end"))
-    return (chunks.where(start > 0).join(ends, ["path", "block_start"], "inner")
-            .select("path", "block_start", "position",
-                    F.when(at_eof, body).otherwise(F.concat(body, F.lit(close))).alias("raw")))
-
-
-ZIP_MEMBER_SCHEMA = "path string, member string, body string, readable boolean"
-
-
-def _zip_members(batches):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir() or not info.filename.lower().endswith(".xml"):
-                            continue
-                        try:
-                            out.append((path, info.filename, zf.read(info).decode("utf-8"), True))
-                        except (zipfile.BadZipFile, UnicodeDecodeError, OSError):
-                            out.append((path, info.filename, None, False))
-            except zipfile.BadZipFile:
-                out.append((path, None, None, False))
-        yield pd.DataFrame(out, columns=["path", "member", "body", "readable"])
-
-
-def read_zip_members(spark: SparkSession, paths) -> DataFrame:
-    """Every ``.xml`` member of many ZIP archives as (path, member, body, readable).
-
-    Archives are spread over tasks by Spark; each task opens its archives with
-    the standard library. An unreadable member (or archive) gives a row with
-    ``readable`` false and no body, so it can be skipped whole or reported.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths).select("path", "content")
-    return files.mapInPandas(_zip_members, ZIP_MEMBER_SCHEMA)
+    body = F.substring(F.col("value"), start, F.length("value"))
+    cut_off = F.col("_open") & (F.struct("block_start", "position") == F.col("_last"))
+    return (chunks.where(start > 0).join(files, "path")
+            .select("path", "block_start", "position", F.when(cut_off, body).otherwise(F.concat(body, F.lit(close))).alias("raw")))

@@ -1,13 +1,13 @@
 """File readers give the same records as the landing table."""
 
 import os
-import zipfile
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerlake.plans import registers as G
-from ledgerlake.sources.files import read_zip_members, scan_xml_records
+from ledgerlake.sources.files import scan_xml_records
 from ledgerlake.sources.tables import Lake
 
 
@@ -29,21 +29,24 @@ def test_xml_records_from_files_match_landed_split(spark, sf001, tmp_path):
     assert got == want and sum(want.values()) > 0
 
 
-def test_zip_members_parse_like_landed_files(spark, sf001, tmp_path):
-    rows = [r for r in pq.read_table(os.path.join(sf001, "landed_file.parquet")).to_pylist()
-            if r["path"].startswith("register/summary/")]
-    archive = tmp_path / "extract.zip"
-    with zipfile.ZipFile(archive, "w") as zf:
-        for r in rows:
-            zf.writestr(r["path"], r["body"])
-    # A deliberately broken archive, made up for the test.
-    (tmp_path / "broken.zip").write_bytes(b"not an archive")
-    members = read_zip_members(spark, str(tmp_path))
-    assert members.where("not readable").count() == 1
-    landed = members.where("readable").selectExpr("member as path", "cast(null as timestamp) as landed_at", "body")
-    got = Counter(tuple(r) for r in G.register_summary(G.summary_files(landed)).collect())
-    want = Counter(tuple(r) for r in G.register_summary(G.summary_files(Lake(spark, sf001)["landed_file"])).collect())
-    assert got == want and sum(want.values()) > 0
+@pytest.mark.parametrize("split_bytes", [7, 64, 1000, 10**6])
+def test_cut_off_records_stay_cut_off(spark, tmp_path, split_bytes):
+    """Made-up files that end in, at and after a record, in splits smaller and larger than a record."""
+    record = "<ABR><ABN>%s</ABN></ABR>"
+    files = {"cut": f"<T>{record % 1}{record % 'é'}<ABR><ABN>{'3' * 300}</ABN></AB", "exact": f"{record % 4}", "whole": f"<T>{record % 5}\n</T>",
+             "marked": f"\ufeff<T>{record % 6}<ABR>", "none": "<T></T>", "stray": f"</ABR></ABR>{record % 7}"}
+    for name, body in files.items():
+        (tmp_path / f"{name}.xml").write_text(body, encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        rows = scan_xml_records(spark, str(tmp_path)).orderBy("path", "block_start", "position").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {}
+    for r in rows:
+        got.setdefault(os.path.basename(r.path)[:-4], []).append(r.raw)
+    assert got == {"cut": [record % 1, record % "é", f"<ABR><ABN>{'3' * 300}</ABN></AB"], "exact": [record % 4], "whole": [record % 5],
+                   "marked": [record % 6, "<ABR>"], "stray": [record % 7]}
 
 
 def test_raw_files_read_into_the_landed_shape(spark, sf001, tmp_path):

@@ -1,6 +1,7 @@
 """Files that are valid but unusual, and files that only look valid. All of them are made up for the tests."""
 
 import os
+import xml.etree.ElementTree as ET
 from datetime import datetime
 
 from ledgerlake.plans import identity, invoices, registers
@@ -47,6 +48,20 @@ def test_summary_files_have_one_root(spark):
     assert {r.abn for r in registers.register_summary(registers.summary_files(files)).collect()} == {"1", "2"}
 
 
+def test_summary_records_are_cut_by_real_tags(spark):
+    """Empty records, look-alike names, comments, CDATA sections and attributes, against the standard library's parser."""
+    record = "<ABR><ABN>%s</ABN></ABR>"
+    bodies = [
+        f"<T><ABR/>{record % 1}<ABR />{record % 2}</T>", f"<ABRList>{record % 3}<ABRs/>{record % 4}</ABRList>",
+        f"<T><!-- <ABR> -->{record % 5}<!-- </ABR> -->{record % '<!-- x -->6'}</T>",
+        f"<T>{record % '<![CDATA[7 <ABR> & </ABR>]]>'}{record % '8<![CDATA[]]>'}<![CDATA[ <!-- ]]>{record % 9}<!-- ]]> --></T>",
+        f"""<T><ABR note="a > b / 'c'" x='"'><ABN>10</ABN></ABR ><ABR note="/"><ABN>11</ABN></ABR><ABR note="x"/>{record % '&lt;12&gt;'}</T>""",
+        f"<T><?skip <ABR> ?>{record % 13}</T>"]
+    files = landed(spark, {f"register/summary/{k}.xml": body for k, body in enumerate(bodies)})
+    want = sorted(a.findtext("ABN") or "" for body in bodies for a in ET.fromstring(body).iter("ABR"))
+    assert sorted(r.abn for r in registers.register_summary(registers.summary_files(files)).collect()) == want
+
+
 def test_streams_take_old_files(spark, tmp_path):
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
 
