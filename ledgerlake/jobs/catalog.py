@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs.common import write_table
 from ledgerlake.plans import catalog as C
 from ledgerlake.session import run_folder
-from ledgerlake.sources.sinks import write_csv
+from ledgerlake.sources.sinks import read_json, write_csv, write_json
 from ledgerlake.sources.tables import Lake
 
 # Catalog names of an object's table, name and definition, by kind.
@@ -121,9 +121,12 @@ def table_modules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def migration_mapping(spark: SparkSession, root: str) -> DataFrame:
-    """How each shared table's fields and relations carry over to the new system."""
+    """How each shared table's fields and relations carry over to the new system, as one JSON document per table."""
     old, new = _snapshots(spark, root)
-    return C.migration_mapping(old.columns, new.columns, new.fks, table_modules(spark, root))
+    mapping = C.migration_mapping(old.columns, new.columns, new.fks, table_modules(spark, root))
+    path = run_folder(spark, "migration_mapping")
+    write_json(mapping, path, "table_name")
+    return read_json(spark, path, mapping.schema)
 
 
 def missing_modules(spark: SparkSession, root: str) -> DataFrame:

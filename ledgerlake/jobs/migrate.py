@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from ledgerlake.operators.relational import delete_where as delete_rows
 from ledgerlake.operators.relational import next_ids as high_water_marks
 from ledgerlake.plans import migrate as M
 from ledgerlake.session import run_folder
+from ledgerlake.sources.published import PublishedTables
 from ledgerlake.sources.sinks import nested_as_json
 from ledgerlake.sources.tables import Lake
 
@@ -86,50 +89,58 @@ def apply_mapping(spark: SparkSession, root: str) -> DataFrame:
     return M.apply_mapping(Lake(spark, root)["account_move"], mapping, company_id=1)
 
 
-def migrate_tables(spark: SparkSession, root: str) -> DataFrame:
+MOVE_BRIDGES = {"partner_id": ("account_move_res_partner_rel", "move_id", "partner_id")}
+
+
+def migrate_tables(spark: SparkSession, root: str, state_dir: str | None = None, mapping_dir: str | None = None) -> DataFrame:
     """Vendors, then ledger moves (vendor ids remapped, vendor key moved to a bridge), then sequence reset.
 
-    A first load takes all vendors and the moves created before the cut-over. A second one upserts
-    what was written or created since a week before it, so changed rows replace their first copies.
+    The mappings are read from the JSON documents in ``mapping_dir``; by default the built-in ones are
+    written there first. Tables are upserted into those published in ``state_dir``, all at once, so a
+    load that stops midway changes nothing for readers. The first load into an empty folder takes all
+    vendors and the moves created before the cut-over; every run then takes what was written or created
+    since a week before it, so changed rows replace their first copies.
     """
-    lake = Lake(spark, root)
-    base = run_folder(spark, "migrate_tables")
-    partners, moves = lake["res_partner"], lake["account_move"]
-    move_mapping = M.TableMapping(**{**MOVE_MAPPING.__dict__,
-                                     "bridges": {"partner_id": ("account_move_res_partner_rel", "move_id", "partner_id")}})
-    id_maps = {"res_partner": vendor_id_map(partners)}
+    partners, moves = Lake(spark, root)["res_partner"], Lake(spark, root)["account_move"]
+    if mapping_dir is None:
+        mapping_dir = run_folder(spark, "table_mappings")
+        M.save_mappings(spark, [PARTNER_MAPPING, replace(MOVE_MAPPING, bridges=MOVE_BRIDGES)], mapping_dir)
+    mappings, id_maps = M.load_mappings(spark, mapping_dir), {"res_partner": vendor_id_map(partners)}
+    store = PublishedTables(spark, state_dir or run_folder(spark, "migrate_tables"))
+
+    def load(partners: DataFrame, moves: DataFrame) -> dict[str, DataFrame]:
+        def merged(published: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            out = M.migrate_tables({"res_partner": partners, "account_move": moves}, published, mappings, id_maps)
+            return {name.lstrip("_"): df for name, df in out.items()}
+        return store.update(merged)
+
+    if not store.version():
+        load(partners, moves.where(F.coalesce(F.col("create_date") < ntz_lit(CUT_OVER), F.lit(True))))
+    since = ntz_lit(CUT_OVER - timedelta(days=7))
+    loaded = load(partners.where(F.col("write_date").cast("timestamp_ntz") >= since), moves.where(F.col("create_date") >= since))
+    return loaded["next_ids"]
 
-    def load(step: str, partners: DataFrame, moves: DataFrame, target: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        out = M.migrate_tables({"res_partner": partners, "account_move": moves}, target, [PARTNER_MAPPING, move_mapping], id_maps)
-        return {name: spark.read.parquet(write_table(df, f"{base}/{step}/{name}")) for name, df in out.items() if not name.startswith("_")}
 
-    early = F.coalesce(F.col("create_date") < ntz_lit(CUT_OVER), F.lit(True))
-    since = ntz_lit(CUT_OVER - timedelta(days=7))
-    first = load("first", partners, moves.where(early), {})
-    loaded = load("second", partners.where(F.col("write_date").cast("timestamp_ntz") >= since), moves.where(F.col("create_date") >= since), first)
-    return high_water_marks({k: v for k, v in loaded.items() if "id" in v.columns})
+RETIRED_COLUMNS = ["custom_1"]
+RENAMED_COLUMNS = {"additionl_fields_extracted": "additional_fields_extracted"}
 
 
 def evolve_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Drop a legacy column from every table having it and fix a misspelt name, across all tables.
+    """Drop a legacy column from every table having it and fix a misspelt name, across all tables of the folder.
 
-    Every evolved table is written; the result lists each one's columns and row count.
+    Tables with such a column are written anew. The result lists every table with its columns after
+    the change, its rows, and whether it changed.
     """
     lake = Lake(spark, root)
     base = run_folder(spark, "evolve_columns")
-    evolved = M.evolve_columns({name: lake[name] for name in LOADED_TABLES}, drop=["custom_1"],
-                               rename={"additionl_fields_extracted": "additional_fields_extracted"})
-    parts = []
-    for name, df in evolved.items():
-        write_table(df, f"{base}/{name}")
-        stored = spark.read.parquet(f"{base}/{name}")
-        parts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.array(*[F.lit(c) for c in stored.columns]).alias("columns"),
-            "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = {name: lake[name] for name in lake.names()}
+    changed = {name: df for name, df in tables.items() if {*RETIRED_COLUMNS, *RENAMED_COLUMNS} & set(df.columns)}
+    for name, df in M.evolve_columns(changed, RETIRED_COLUMNS, RENAMED_COLUMNS).items():
+        tables[name] = spark.read.parquet(write_table(df, f"{base}/{name}"))
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.array(*[F.lit(c) for c in df.columns]).alias("columns"), "row_count",
+            F.lit(name in changed).alias("changed")) for name, df in tables.items()])
 
 
 # Rewrite rules per column, applied in order: document kinds spelt as the
@@ -141,22 +152,33 @@ REWRITE_RULES = {
 LOG_RULES = {"additionl_fields_extracted": [M.Rule("substring", '"supplier', '"vendor'),
                                             M.Rule("substring", '"abn"', '"tax_id"')]}
 
+# Screens of the new system call a tree a list. The markup stands in JSON by locale and as plain text.
+TREE_RULES = [M.Rule("substring", "<tree", "<list"), M.Rule("substring", "tree>", "list>"), M.Rule("substring", "/tree", "/list")]
+VIEW_RULES = {"arch_db": TREE_RULES, "arch_prev": TREE_RULES}
+
+
+def _views(spark: SparkSession, root: str) -> DataFrame:
+    """Screen definitions of the upgraded system."""
+    return Lake(spark, root)["system_record"].where("kind = 'view'").select("id", "name", "model", "inherit_id", "arch_db", "arch_prev")
+
 
 def rewrite_values(spark: SparkSession, root: str) -> DataFrame:
-    """Invoice and receive-log values after the ordered per-column rewrite rules."""
+    """Screen, invoice and receive-log values after the ordered per-column rewrite rules."""
     lake = Lake(spark, root)
     invoices = M.rewrite_values(lake["invoice"].select("id", "document_type", "currency_code"), REWRITE_RULES)
     logs = M.rewrite_values(lake["as4_documents_logs"].select("id", "additionl_fields_extracted"), LOG_RULES)
-    return invoices.select(F.lit("invoice").alias("table_name"), "id", F.to_json(F.struct(
-        "document_type", "currency_code")).alias("new_values")).unionByName(
-        logs.select(F.lit("as4_documents_logs").alias("table_name"), "id",
-                    F.col("additionl_fields_extracted").alias("new_values")))
+    views = M.rewrite_values(_views(spark, root), VIEW_RULES).select(
+        F.lit("system_record").alias("table_name"), "id", F.to_json(F.struct("arch_db", "arch_prev")).alias("new_values"))
+    invoices = invoices.select(
+        F.lit("invoice").alias("table_name"), "id", F.to_json(F.struct("document_type", "currency_code")).alias("new_values"))
+    logs = logs.select(
+        F.lit("as4_documents_logs").alias("table_name"), "id", F.col("additionl_fields_extracted").alias("new_values"))
+    return views.unionByName(invoices).unionByName(logs)
 
 
 def delete_where(spark: SparkSession, root: str) -> DataFrame:
-    """Drop delivery log rows that only record a timeout; rows with no response are kept."""
-    logs = Lake(spark, root)["document_delivery_logs"]
-    return delete_rows(logs, F.lower(F.col("response")).contains("timed out"))
+    """Drop screens whose earlier markup shows a retired field; screens without earlier markup are kept."""
+    return delete_rows(_views(spark, root), F.col("arch_prev").contains("detailed_type"))
 
 
 def rewrite_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -187,5 +209,4 @@ def rekey_json(spark: SparkSession, root: str) -> DataFrame:
 
 def find_dependent_views(spark: SparkSession, root: str, term: str = "active") -> DataFrame:
     """Screens whose markup holds a term, and two levels of screens that inherit from them."""
-    views = Lake(spark, root)["system_record"].where("kind = 'view'")
-    return M.find_dependents(views.select("id", "name", "model", "inherit_id", "arch_db", "arch_prev"), ["arch_db", "arch_prev"], term)
+    return M.find_dependents(_views(spark, root), ["arch_db", "arch_prev"], term)

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from ledgerlake.jobs.common import write_table
+from ledgerlake.jobs.common import write_and_reload, write_table
 from ledgerlake.plans import workflow as W
 from ledgerlake.session import run_folder
+from ledgerlake.sources.published import PublishedTables
 from ledgerlake.sources.tables import Lake
 from ledgerlake.streaming.jobs import read_output, run_stream, table_stream
 
 VOUCHER_RULE_SCHEMA = "id bigint, order_number string, type_of_match string"
 
 AS_OF = datetime(2026, 1, 1)
-OUTCOME_SCHEMA = "voucher_id bigint, manager_id bigint, email_to string, outcome string, run_id string"
-OUTBOX_SCHEMA = "voucher_id bigint, kind string, email_to string, subject string, body_html string, run_id string"
 
 
 def stale_approvals(spark: SparkSession, root: str) -> DataFrame:
@@ -54,49 +51,29 @@ def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def escalation_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The durable outcome table: one row per voucher, the earliest run's outcome winning."""
-    raw = _read_or_empty(spark, f"{state_dir}/outcomes", OUTCOME_SCHEMA)
-    best = F.min_by(F.struct("manager_id", "email_to", "outcome"), F.col("run_id"))
-    return raw.groupBy("voucher_id").agg(best.alias("o")).select(
-        "voucher_id", "o.manager_id", "o.email_to", "o.outcome")
-
-
 def escalate_sweep(spark: SparkSession, tables: Lake, state_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """One repeatable sweep: route vouchers not yet in the outcome table and append their outcomes.
-
-    Skips and failures are recorded too and never retried. A run stopped
-    before its append commits leaves no visible rows and is simply redone;
-    reading the table keeps one row per voucher, so a repeated append cannot
-    double a voucher either. Every sent outcome without an outbox message gets
-    one, and every voucher with a new outcome is written once with its marker, so
-    a run stopped between the writes is completed by the next.
+    """One repeatable sweep: route vouchers that have no outcome yet, and publish what follows from it.
+
+    Skips are outcomes too and are never retried. The new outcomes, their outbox messages and the
+    vouchers with their markers are published together. So a sweep that stops midway leaves nothing
+    behind that counts, and of two sweeps at once the second starts over without the first one's vouchers.
     """
     vouchers = tables["invoicescan_voucher"]
-    done = escalation_outcomes(spark, state_dir).select("voucher_id")
-    todo = W.stale_approval_rows(vouchers, as_of).join(done, "voucher_id", "left_anti")
-    routed = W.route_to_manager(todo, tables["res_users"], tables["hr_employee"], tables["res_partner"])
-    run_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    routed.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{state_dir}/outcomes")
-    outcomes = escalation_outcomes(spark, state_dir)
-    posted = _read_or_empty(spark, f"{state_dir}/outbox", OUTBOX_SCHEMA).select("voucher_id")
-    unsent = outcomes.where(F.col("outcome") == W.SENT_TO_MANAGER).join(posted, "voucher_id", "left_anti")
-    if not unsent.isEmpty():
-        W.notification_outbox(unsent, vouchers, "escalation", W.SENT_TO_MANAGER).withColumn(
-            "run_id", F.lit(run_id)).write.mode("append").parquet(f"{state_dir}/outbox")
-    marked = _read_or_empty(spark, f"{state_dir}/marked_vouchers", "id bigint").select(F.col("id").alias("voucher_id"))
-    unmarked = outcomes.join(marked, "voucher_id", "left_anti")
-    if not unmarked.isEmpty():
-        changed = vouchers.join(unmarked, vouchers.id == unmarked.voucher_id, "left_semi")
-        W.mark_vouchers(changed, unmarked).write.mode("append").parquet(f"{state_dir}/marked_vouchers")
-    return outcomes
+
+    def new_outcomes(published: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        todo = W.stale_approval_rows(vouchers, as_of)
+        if "outcomes" in published:
+            todo = todo.join(published["outcomes"], "voucher_id", "left_anti")
+        routed = W.route_to_manager(todo, tables["res_users"], tables["hr_employee"], tables["res_partner"])
+        # Everything below follows from one reading of the tables.
+        routed = write_and_reload(spark, routed, "escalation_batch")
+        if routed.isEmpty() and published:
+            return {}
+        changed = vouchers.join(routed, vouchers.id == routed.voucher_id, "left_semi")
+        return {"outcomes": routed, "outbox": W.notification_outbox(routed, vouchers, "escalation", W.SENT_TO_MANAGER),
+                "marked_vouchers": W.mark_vouchers(changed, routed)}
+
+    return PublishedTables(spark, state_dir).update(new_outcomes, append=True)["outcomes"]
 
 
 def escalate_once(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:

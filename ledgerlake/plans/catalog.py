@@ -42,14 +42,6 @@ class Catalog:
     triggers: DataFrame | None = None
 
 
-def lake_columns(tables: dict[str, DataFrame], db: str, spark) -> DataFrame:
-    """Column snapshot of lake tables read from their schemas (metadata only)."""
-    rows = [(db, name, f.name, f.dataType.simpleString(), "YES" if f.nullable else "NO", None)
-            for name, df in tables.items() for f in df.schema.fields]
-    return spark.createDataFrame(rows, "db string, table_name string, column_name string, data_type string, "
-                                       "is_nullable string, column_default string")
-
-
 def _cols(df: DataFrame, ignore) -> DataFrame:
     return df.where(~F.col("column_name").isin(list(ignore))) if ignore else df
 
@@ -143,6 +135,16 @@ def classify_foreign_keys(fks: DataFrame) -> DataFrame:
         (F.count(F.lit(1)).over(per_table) == 2).alias("is_bridge"))
 
 
+def key_pairs(keys: DataFrame) -> DataFrame:
+    """One row per local column of each classified key, with the ``column`` of the target that it refers to.
+
+    The target's column is NULL where the definition doesn't name it.
+    """
+    targets = F.coalesce(F.split("target_column", r"\s*,\s*"), F.array().cast("array<string>"))
+    pair = F.explode(F.arrays_zip(F.col("local_columns").alias("local"), targets.alias("target")))
+    return keys.withColumn("_p", pair).withColumns({"local": F.col("_p.local"), "target": F.col("_p.target")}).drop("_p")
+
+
 def diff_foreign_keys(old: DataFrame, new: DataFrame, report_all_removals: bool = True) -> DataFrame:
     """Key changes labelled with cardinality (many-to-many if either side is a bridge) and target."""
     d = _object_diff(old, new, "table_name", "constraint_name", "definition", report_all_removals)
@@ -162,21 +164,27 @@ def diff_foreign_keys(old: DataFrame, new: DataFrame, report_all_removals: bool
 
 
 def relationship_edges(fks: DataFrame) -> DataFrame:
-    """Many-to-one for every key, one-to-many outside bridges, many-to-many across each bridge."""
-    c = classify_foreign_keys(fks).withColumn("local", F.get(F.col("local_columns"), 0))
+    """Many-to-one for every key, one-to-many outside bridges, many-to-many across each bridge.
+
+    A key over several columns gives one edge per pair of columns; ``constraint_name`` holds them
+    together and tells several keys between the same tables apart.
+    """
+    keys = classify_foreign_keys(fks)
+    c = key_pairs(keys).withColumn("target_column", F.col("target"))
     m2o = c.select("db", F.lit("many2one").alias("relationship_type"), F.col("table_name").alias("table_a"),
                    F.col("local").alias("column_a"), F.col("target_table").alias("table_b"),
-                   F.col("target_column").alias("column_b"), F.lit(NA).alias("bridge_table"))
+                   F.col("target_column").alias("column_b"), F.lit(NA).alias("bridge_table"), "constraint_name")
     o2m = c.where(~F.col("is_bridge")).select(
         "db", F.lit("one2many").alias("relationship_type"), F.col("target_table").alias("table_a"),
         F.col("target_column").alias("column_a"), F.col("table_name").alias("table_b"),
-        F.col("local").alias("column_b"), F.lit(NA).alias("bridge_table"))
-    ends = F.struct("target_table", "local")
-    bridges = c.where("is_bridge").groupBy("db", "table_name").agg(
+        F.col("local").alias("column_b"), F.lit(NA).alias("bridge_table"), "constraint_name")
+    ends = F.struct("target_table", F.array_join("local_columns", ", ").alias("local"))
+    bridges = keys.where("is_bridge").groupBy("db", "table_name").agg(
         F.min_by(ends, F.col("constraint_name")).alias("a"), F.max_by(ends, F.col("constraint_name")).alias("b"))
     m2m = bridges.select("db", F.lit("many2many").alias("relationship_type"), F.col("a.target_table").alias("table_a"),
                          F.col("a.local").alias("column_a"), F.col("b.target_table").alias("table_b"),
-                         F.col("b.local").alias("column_b"), F.col("table_name").alias("bridge_table"))
+                         F.col("b.local").alias("column_b"), F.col("table_name").alias("bridge_table"),
+                         F.lit(NA).alias("constraint_name"))
     return m2o.unionByName(o2m).unionByName(m2m)
 
 
@@ -209,23 +217,27 @@ def migration_mapping(old: DataFrame, new: DataFrame, fks_new: DataFrame, module
                       ignore=DEFAULT_IGNORED_COLUMNS) -> DataFrame:
     """Per shared table: field lists, relation mappings and required defaults.
 
-    Integer foreign keys go to ``many2one_mapping`` and are carried through by
-    id remapping; bridges get only the many-to-many entry. New NOT NULL
-    columns without a default get a default of their own type ('' for text,
-    0 for numbers, false for booleans; NULL marks one the caller must supply).
+    Every relation is kept. ``many2one_mapping`` lists, per integer column with
+    keys, each table and column that it refers to; ``one2many_mapping`` lists,
+    per table that points here, the columns of each of its keys; a bridge has
+    only ``many2many_mapping``, its two ends. All other fields on both sides are
+    in ``normal_mapping``. New NOT NULL columns without a default get a default
+    of their own type ('' for text, 0 for numbers, false for booleans; NULL
+    marks one the caller must supply).
     """
     shared = _shared_tables(old, new)
     d = join_diff(_cols(old, ignore), _cols(new, ignore), ["db", "table_name", "column_name"], "data_type")
     d = d.join(shared, ["db", "table_name"], "left_semi")
     keys = classify_foreign_keys(fks_new)
-    # A column with several keys points to the first of their tables by name.
-    fk = keys.select("db", "table_name", F.explode("local_columns").alias("column_name"), "target_table", "is_bridge").groupBy(
-        "db", "table_name", "column_name").agg(F.min("target_table").alias("target_table"), F.max("is_bridge").alias("is_bridge"))
+    referred = F.struct(F.col("target_table").alias("table"), F.col("target").alias("column"))
+    fk = key_pairs(keys.where(~F.col("is_bridge") & F.col("target_table").isNotNull())).groupBy(
+        "db", "table_name", F.col("local").alias("column_name")).agg(F.sort_array(F.collect_set(referred)).alias("_referred"))
     d = d.join(fk, ["db", "table_name", "column_name"], "left")
     req = new.where((F.col("is_nullable") == "NO") & F.col("column_default").isNull()).select(
         "db", "table_name", "column_name", F.col("data_type").alias("_new_type"))
     d = d.join(req, ["db", "table_name", "column_name"], "left")
-    is_fk = F.col("target_table").isNotNull()
+    # Only whole numbers can hold the ids that change between systems.
+    is_fk = F.col("_referred").isNotNull() & F.lower("new_value").rlike("int|long|short|serial")
     names = lambda cond: F.sort_array(F.collect_list(F.when(cond, F.col("column_name"))))
     entries = lambda cond, value: F.map_from_entries(F.filter(
         F.collect_list(F.when(cond, F.struct(F.col("column_name"), value))), lambda x: x.isNotNull()))
@@ -235,20 +247,20 @@ def migration_mapping(old: DataFrame, new: DataFrame, fks_new: DataFrame, module
         names(F.col("status") == "Modified").alias("changed_fields"),
         names(F.col("status") == "Added").alias("added_fields"),
         names(F.col("status") == "Removed").alias("removed_fields"),
-        F.bool_or(F.coalesce(F.col("is_bridge"), F.lit(False))).alias("is_bridge"),
         entries(kept & ~is_fk, F.col("column_name")).alias("normal_mapping"),
-        entries(kept & is_fk, F.col("target_table")).alias("many2one_mapping"),
+        entries(kept & is_fk, F.col("_referred")).alias("many2one_mapping"),
         entries(F.col("status").isin("Added") & F.col("_new_type").isNotNull(),
                 _typed_default(F.col("_new_type"))).alias("default_field_mapping"))
-    out = out.withColumn("many2one_mapping", F.when(F.col("is_bridge"), F.create_map().cast("map<string,string>"))
-                         .otherwise(F.col("many2one_mapping")))
-    out = out.withColumn("many2many_mapping", F.when(F.col("is_bridge"), F.col("table_name")))
-    # Tables that point here, with the column that does.
-    many = keys.where(~F.col("is_bridge") & F.col("target_table").isNotNull()).groupBy("db", F.col("target_table").alias("table_name"), F.col("table_name").alias("many")).agg(
-        F.min(F.get("local_columns", F.lit(0))).alias("column")).groupBy("db", "table_name").agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("many", "column")))).alias("one2many_mapping"))
-    out = out.join(many, ["db", "table_name"], "left").withColumn(
-        "one2many_mapping", F.coalesce("one2many_mapping", F.create_map().cast("map<string,string>")))
+    end = F.struct(F.col("target_table").alias("table"), F.col("local_columns").alias("columns"))
+    bridges = keys.where("is_bridge").groupBy("db", "table_name").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("constraint_name", end.alias("end")))), lambda k: k["end"]).alias("many2many_mapping"))
+    # Tables that point here, with the columns of each key that does.
+    many = keys.where(~F.col("is_bridge") & F.col("target_table").isNotNull()).groupBy(
+        "db", F.col("target_table").alias("table_name"), F.col("table_name").alias("many")).agg(
+        F.sort_array(F.collect_list("local_columns")).alias("columns")).groupBy("db", "table_name").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("many", "columns")))).alias("one2many_mapping"))
+    out = out.join(bridges, ["db", "table_name"], "left").join(many, ["db", "table_name"], "left").withColumn(
+        "one2many_mapping", F.coalesce("one2many_mapping", F.create_map().cast("map<string,array<array<string>>>")))
     if modules is not None:
         out = out.join(modules, "table_name", "left")
     else:
@@ -283,11 +295,17 @@ def manifest(paths: DataFrame, exclude_dirs=EXCLUDED_DIRS) -> DataFrame:
         dirs.select("path", F.lit(True).alias("is_dir"), F.coalesce("is_module", F.lit(False)).alias("is_module")))
 
 
+def module_of(parts: Column) -> Column:
+    """The folder after the first ``addons`` of a file's path; NULL for files outside of one."""
+    at = F.array_position(parts, "addons").cast("int")
+    return F.when((at > 0) & (at < F.size(parts) - 1), F.get(parts, at))
+
+
 def diff_manifests(a: DataFrame, b: DataFrame) -> DataFrame:
     """Files, folders and modules missing on each side.
 
     A missing file under a missing folder (whole path segments) is hidden.
-    Files under 'addons' are grouped by module, the second path segment.
+    Files are grouped by module, the folder after 'addons' at any depth.
     Returns (missing_in, kind, path, module).
     """
     def one_side(have: DataFrame, other: DataFrame, label: str) -> DataFrame:
@@ -300,15 +318,14 @@ def diff_manifests(a: DataFrame, b: DataFrame) -> DataFrame:
             "path", F.array_join(F.slice("p", 1, F.col("n")), "/").alias("folder"))
         hidden = anc.join(folders, "folder", "left_semi").select("path").distinct()
         files = files.join(hidden, "path", "left_anti")
-        module = F.when(F.col("path").contains("addons"), F.split_part(F.col("path"), F.lit("/"), F.lit(2)))
         out_files = files.select(F.lit(label).alias("missing_in"), F.lit("file").alias("kind"), "path",
-                                 module.alias("module"))
+                                 module_of(parts).alias("module"))
         out_dirs = missing.where("is_dir").select(
             F.lit(label).alias("missing_in"), F.lit("folder").alias("kind"), "path",
             F.lit(None).cast("string").alias("module"))
         out_modules = missing.where("is_module").select(
             F.lit(label).alias("missing_in"), F.lit("module").alias("kind"), "path",
-            F.split_part(F.col("path"), F.lit("/"), F.lit(2)).alias("module"))
+            F.element_at(parts, -1).alias("module"))
         return out_files.unionByName(out_dirs).unionByName(out_modules)
 
     return one_side(a, b, "a").unionByName(one_side(b, a, "b"))

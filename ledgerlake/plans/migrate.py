@@ -12,11 +12,12 @@ import re
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import replace_literals, replace_words, utc_date
 from ledgerlake.operators.relational import delete_where, filter_contains, next_ids, remap_ids, upsert_by_id
+from ledgerlake.sources.sinks import read_json, write_json
 
 
 @dataclass
@@ -103,15 +104,43 @@ def migrate_tables(source: dict[str, DataFrame], target: dict[str, DataFrame], m
 def table_mappings(mapping: DataFrame) -> list[TableMapping]:
     """The stored migration mapping (one row per table of the schema) in the form that ``migrate_tables`` takes.
 
-    Fields on both sides keep their names, integer keys are remapped, and new required fields get
-    their default; one without a default is left out, for the caller to add to ``static_values``.
+    Fields on both sides keep their names. Keys that refer to an id are remapped, by the first of their
+    tables if there are several; keys to other columns keep their values. New required fields get their
+    default; one without a default is left out, for the caller to add to ``static_values``.
     """
-    rows = mapping.select("table_name", "unchanged_fields", "changed_fields", "many2one_mapping", "default_field_mapping")
+    out = []
+    rows = mapping.select("table_name", "normal_mapping", "many2one_mapping", "default_field_mapping")
+    for r in rows.orderBy("table_name").collect():
+        ids = {c: [t.table for t in targets if t.column in (None, "id")] for c, targets in r.many2one_mapping.items()}
+        out.append(TableMapping(
+            table=r.table_name, normal_mapping=dict(r.normal_mapping) | {c: c for c, tables in ids.items() if not tables},
+            static_values={c: value for c, value in r.default_field_mapping.items() if value is not None},
+            many2one_mapping={c: tables[0] for c, tables in ids.items() if tables}))
+    return out
+
+
+MAPPING_DOCUMENT = (
+    "table string, position int, target string, filter_by_company boolean, normal_mapping map<string,string>, "
+    "static_values map<string,string>, many2one_mapping map<string,string>, "
+    "bridges map<string,struct<bridge string, local_key string, target_key string>>")
+
+
+def save_mappings(spark: SparkSession, mappings: list[TableMapping], path: str) -> None:
+    """Write each table's mapping as a JSON document of its own, to be reviewed and edited before the load.
+
+    ``position`` orders the load. Static values are written as text and take their column's type when loaded.
+    """
+    rows = [(m.table, k, m.target, m.filter_by_company, m.normal_mapping, {c: str(v) for c, v in m.static_values.items()},
+             m.many2one_mapping, m.bridges) for k, m in enumerate(mappings)]
+    write_json(spark.createDataFrame(rows, MAPPING_DOCUMENT), path, "table")
+
+
+def load_mappings(spark: SparkSession, path: str) -> list[TableMapping]:
+    """The mapping documents under a folder, in the order of the load; fields left out are empty."""
     return [TableMapping(
-        table=r.table_name,
-        normal_mapping={c: c for c in [*r.unchanged_fields, *r.changed_fields] if c not in r.many2one_mapping},
-        static_values={c: value for c, value in r.default_field_mapping.items() if value is not None},
-        many2one_mapping=dict(r.many2one_mapping)) for r in rows.orderBy("table_name").collect()]
+        table=r.table, normal_mapping=r.normal_mapping or {}, static_values=r.static_values or {}, many2one_mapping=r.many2one_mapping or {},
+        bridges={c: tuple(b) for c, b in (r.bridges or {}).items()}, filter_by_company=bool(r.filter_by_company), target=r.target)
+        for r in read_json(spark, path, MAPPING_DOCUMENT).orderBy("position", "table").collect()]
 
 
 def wrap_as_json(df: DataFrame, column: str, key_col: str = "company_id", new_column: str = "code_store") -> DataFrame:
@@ -208,6 +237,6 @@ def with_event_date(envelopes: DataFrame) -> DataFrame:
         F.coalesce(F.col("offset_date_time"), F.col("created_date_time"))))
 
 
-__all__ = ["TableMapping", "Rule", "apply_mapping", "fk_to_bridge", "migrate_tables", "table_mappings", "wrap_as_json", "rekey_json",
+__all__ = ["TableMapping", "Rule", "apply_mapping", "fk_to_bridge", "migrate_tables", "table_mappings", "save_mappings", "load_mappings", "wrap_as_json", "rekey_json",
            "evolve_columns", "rewrite_values", "find_dependents", "rewrite_corpus", "product_name_pairs",
            "with_event_date", "delete_where", "next_ids", "remap_ids", "upsert_by_id"]

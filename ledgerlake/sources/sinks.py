@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 # UTF-8 CSV that keeps values exactly: quotes escaped by doubling, empty strings
 # written as empty fields, surrounding spaces kept.
@@ -37,9 +38,18 @@ def write_csv_by_source(df: DataFrame, path: str, path_col: str = "path") -> Non
     df.withColumn("source", F.col(path_col)).write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("source").csv(path)
 
 
-def write_text_column(df: DataFrame, column: str, path: str) -> None:
-    """One line per row holding ``column`` (for example a JSON document per line)."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+def write_json(df: DataFrame, path: str, key: str) -> None:
+    """One JSON document per row, each in a folder named by its ``key``: ``document=<key>/``.
+
+    Fields without a value are written as null, so that every document shows all there is to fill in.
+    """
+    documents = df.withColumn("document", F.col(key)).repartition("document")
+    documents.write.partitionBy("document").option("ignoreNullFields", "false").json(path)
+
+
+def read_json(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The documents under a folder, in any layout and with or without line breaks: one per file."""
+    return spark.read.schema(schema).option("multiLine", "true").option("recursiveFileLookup", "true").json(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
@@ -52,7 +62,6 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 
 def nested_as_json(df: DataFrame) -> DataFrame:
     """Map, array and struct columns turned into JSON text, for targets that store plain text."""
-    from pyspark.sql.types import ArrayType, MapType, StructType
     cols = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (ArrayType, MapType, StructType))
             else F.col(f.name) for f in df.schema.fields]
     return df.select(*cols)

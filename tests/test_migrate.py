@@ -81,3 +81,65 @@ def test_bridge_only_columns_replace_earlier_links(spark):
     out = M.migrate_tables({"bill": source}, target, [mapping])
     assert {tuple(r) for r in out["bill"].collect()} == {(1, "a"), (2, "b"), (9, "kept")}
     assert {tuple(r) for r in out["bill_vendor"].collect()} == {(1, 7), (9, 4)}
+
+
+def test_mapping_documents_drive_the_load(spark, tmp_path):
+    """Documents are written, one is edited by hand with line breaks, and both are read back in their order."""
+    import json
+    from ledgerlake.plans import migrate as M
+    path = str(tmp_path / "mappings")
+    saved = [M.TableMapping("z/ bill", {"a": "b"}, {"state": "new"}, {"v": "partner"}, {"w": ("rel", "x", "y")}, True, "bills"), M.TableMapping("item", {"n": "n"})]
+    M.save_mappings(spark, saved, path)
+    assert M.load_mappings(spark, path) == saved
+    document = next((tmp_path / "mappings" / "document=item").glob("part-*.json"))
+    (tmp_path / "mappings" / "extra.json").write_text(json.dumps({"table": "first", "position": -1, "normal_mapping": {"p": "q"}}, indent=2))
+    assert json.loads(document.read_text())["static_values"] == {}
+    assert M.load_mappings(spark, path) == [M.TableMapping("first", {"p": "q"}), *saved]
+
+
+def test_second_migration_upserts_into_the_first(spark, sf001, tmp_path, monkeypatch):
+    """A run stopped before it is published changes nothing; a later one replaces and adds rows in the same tables."""
+    from pyspark.sql import functions as F
+    from ledgerlake.sources.published import PublishedTables
+    from ledgerlake.sources.tables import Lake
+    state, store = str(tmp_path / "state"), PublishedTables(spark, str(tmp_path / "state"))
+    jobs.migrate_tables(spark, sf001, state)
+    first = {name: sorted(map(str, df.collect())) for name, df in store.tables().items()}
+    assert set(first) == {"res_partner", "account_move", "account_move_res_partner_rel", "next_ids"}
+    later = Lake(spark, sf001)["account_move"].where("create_date >= timestamp_ntz'2025-07-01'")
+    assert later.count() > 0
+    changed = tmp_path / "changed"
+    later.withColumn("ref", F.lit("changed")).limit(5).unionByName(later.limit(1).withColumn("id", F.lit(10**15))).write.parquet(str(changed / "account_move.parquet"))
+    Lake(spark, sf001)["res_partner"].write.parquet(str(changed / "res_partner.parquet"))
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(PublishedTables, "publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        jobs.migrate_tables(spark, str(changed), state)
+    assert {name: sorted(map(str, df.collect())) for name, df in store.tables().items()} == first
+    ids = {r.table_name: r.max_id for r in jobs.migrate_tables(spark, str(changed), state).collect()}
+    moves = store.tables()["account_move"]
+    assert ids["account_move"] == 10**15 and moves.count() == len(first["account_move"]) + 1 and moves.where("name = 'changed'").count() == 5
+
+
+def test_columns_evolve_in_tables_nobody_listed(spark, tmp_path):
+    spark.createDataFrame([(1, "x"), (2, "y")], "id long, custom_1 string").write.parquet(str(tmp_path / "brand_new.parquet"))
+    spark.createDataFrame([(1, "{}")], "id long, additionl_fields_extracted string").write.parquet(str(tmp_path / "logs.parquet"))
+    spark.createDataFrame([(1,)], "id long").write.parquet(str(tmp_path / "plain.parquet"))
+    got = {r.table_name: (r.columns, r.row_count, r.changed) for r in jobs.evolve_columns(spark, str(tmp_path)).collect()}
+    assert got == {"brand_new": (["id"], 2, True), "logs": (["id", "additional_fields_extracted"], 1, True), "plain": (["id"], 1, False)}
+
+
+def test_screens_are_rewritten_and_deleted(spark, sf001):
+    import json
+    before = {r.id: r for r in spark.read.parquet(f"{sf001}/system_record.parquet").where("kind = 'view'").collect()}
+    rows = jobs.rewrite_values(spark, sf001).where("table_name = 'system_record'").collect()
+    assert len(rows) == len(before) > 0
+    for r in rows:
+        new, old = json.loads(r.new_values), before[r.id]
+        for column in ("arch_db", "arch_prev"):
+            want = old[column]
+            for a, b in (("<tree", "<list"), ("tree>", "list>"), ("/tree", "/list")):
+                want = want and want.replace(a, b)
+            assert new.get(column) == want
+        assert "tree>" not in r.new_values
+    kept = {r.id for r in jobs.delete_where(spark, sf001).collect()}
+    assert kept == {k for k, r in before.items() if "detailed_type" not in (r.arch_prev or "")} and len(kept) < len(before)

@@ -136,9 +136,8 @@ def test_dropping_a_tables_only_index_is_reported(spark):
 
 
 def test_snapshot_diffed_with_itself_is_empty(spark, sf001):
-    from ledgerlake.sources.tables import Lake
-    lake = Lake(spark, sf001)
-    cols = C.lake_columns({n: lake[n] for n in ("invoice", "account_move", "res_partner")}, "lake", spark)
+    from ledgerlake.jobs.catalog import snapshot
+    cols = snapshot(spark, sf001, "old").columns
     assert C.diff_columns(cols, cols).count() == 0
     assert {r.status for r in C.diff_tables(cols, cols).collect()} == {"Unchanged"}
 
@@ -150,11 +149,11 @@ def test_bridge_tables_and_edges(spark):
         ("d", "line", "c_fk", "FOREIGN KEY (order_id) REFERENCES orders(id)"),
     ], "db string, table_name string, constraint_name string, definition string")
     edges = {tuple(r) for r in C.relationship_edges(fks).drop("db").collect()}
-    assert edges == {("many2one", "rel", "left_id", "left_t", "id", "N/A"),
-                     ("many2one", "rel", "right_id", "right_t", "id", "N/A"),
-                     ("many2one", "line", "order_id", "orders", "id", "N/A"),
-                     ("one2many", "orders", "id", "line", "order_id", "N/A"),
-                     ("many2many", "left_t", "left_id", "right_t", "right_id", "rel")}
+    assert edges == {("many2one", "rel", "left_id", "left_t", "id", "N/A", "a_fk"),
+                     ("many2one", "rel", "right_id", "right_t", "id", "N/A", "b_fk"),
+                     ("many2one", "line", "order_id", "orders", "id", "N/A", "c_fk"),
+                     ("one2many", "orders", "id", "line", "order_id", "N/A", "c_fk"),
+                     ("many2many", "left_t", "left_id", "right_t", "right_id", "rel", "N/A")}
 
 
 def test_manifest_missing_folder_hides_only_whole_segments(spark):
@@ -167,6 +166,17 @@ def test_manifest_missing_folder_hides_only_whole_segments(spark):
     assert not any("/tests" in p for _, _, p in got)
 
 
+def test_module_is_the_folder_after_addons(spark):
+    paths = ["odd/addons/base/sale.py", "addons/web/models/x.py", "addons/readme.txt", "myaddons/one/y.py", "server/core/z.py"]
+    # Each folder also holds a file that both sides have, so that no missing folder hides a file.
+    both = [p.rsplit("/", 1)[0] + "/both.py" for p in paths]
+    frame = lambda rows: C.manifest(spark.createDataFrame([(p,) for p in rows], "path string"))
+    got = {r.path: r.module for r in C.diff_manifests(frame(both), frame(both + paths)).collect()}
+    assert got == dict(zip(paths, ["base", "web", None, None, None]))
+    modules = C.diff_manifests(frame([]), frame(paths)).where("kind = 'module'").collect()
+    assert {(r.path, r.module) for r in modules} == {("odd/addons/base", "base"), ("addons/web", "web")}
+
+
 def test_component_violations(spark):
     orders = spark.createDataFrame([(1,), (2,), (3,)], "id long")
     lines = spark.createDataFrame([(1, 10, 100), (1, 11, 101), (2, None, 102)],

@@ -47,17 +47,74 @@ def test_manager_fallback_is_not_a_three_way_coalesce(spark):
     assert got == {10: (None, NO_MANAGER_EMAIL), 11: ("m@x", SENT_TO_MANAGER)}
 
 
+def published(spark, state):
+    """The outcomes, messages and marked vouchers of a folder of escalations, each checked to name a voucher once."""
+    from ledgerlake.sources.published import PublishedTables
+    t = PublishedTables(spark, state).tables()
+    outcomes = {r.voucher_id: (r.manager_id, r.email_to, r.outcome) for r in t["outcomes"].collect()}
+    posted = {r.voucher_id: r.email_to for r in t["outbox"].collect()}
+    marked = {r.id: r.custom_10 for r in t["marked_vouchers"].collect()}
+    assert (t["outcomes"].count(), t["outbox"].count(), t["marked_vouchers"].count()) == (len(outcomes), len(posted), len(marked))
+    return outcomes, posted, marked
+
+
+def assert_complete(spark, root, state):
+    """Every stale voucher has the outcome of the routing, its marker, and one message if it was sent."""
+    from ledgerlake.plans.workflow import SENT_TO_MANAGER
+    outcomes, posted, marked = published(spark, state)
+    assert outcomes == {r.voucher_id: tuple(r)[1:] for r in jobs.route_to_manager(spark, root).collect()} and outcomes
+    assert posted == {k: v[1] for k, v in outcomes.items() if v[2] == SENT_TO_MANAGER} and posted
+    assert marked == {k: v[2] for k, v in outcomes.items()}
+
+
 def test_escalation_sweep_never_repeats(spark, sf001, tmp_path):
-    from ledgerlake.jobs.workflow import escalate_sweep, escalation_outcomes
+    from ledgerlake.jobs.workflow import escalate_sweep
     from ledgerlake.sources.tables import Lake
     state = str(tmp_path / "state")
     first = {tuple(r) for r in escalate_sweep(spark, Lake(spark, sf001), state).collect()}
     again = {tuple(r) for r in escalate_sweep(spark, Lake(spark, sf001), state).collect()}
     assert first == again
-    raw = spark.read.parquet(f"{state}/outcomes")
-    assert raw.count() == len(first) == escalation_outcomes(spark, state).count()
-    marked = spark.read.parquet(f"{state}/marked_vouchers")
-    assert {r.id: r.custom_10 for r in marked.collect()} == {x[0]: x[3] for x in first} and marked.count() == len(first)
+    assert_complete(spark, sf001, state)
+
+
+def test_a_sweep_stopped_before_it_is_published_leaves_nothing(spark, sf001, tmp_path, monkeypatch):
+    from ledgerlake.jobs.workflow import escalate_sweep
+    from ledgerlake.sources.published import PublishedTables
+    from ledgerlake.sources.tables import Lake
+    state = str(tmp_path / "state")
+
+    def stop(self, version, files):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(PublishedTables, "publish", stop)
+        escalate_sweep(spark, Lake(spark, sf001), state)
+    assert PublishedTables(spark, state).tables() == {}
+    escalate_sweep(spark, Lake(spark, sf001), state)
+    assert_complete(spark, sf001, state)
+
+
+def test_overlapping_sweeps_post_each_message_once(spark, sf001, tmp_path, monkeypatch):
+    """A second sweep runs whole while the first is about to publish; half of the vouchers are its own."""
+    from ledgerlake.jobs.workflow import escalate_sweep
+    from ledgerlake.sources.published import PublishedTables
+    from ledgerlake.sources.tables import Lake
+    state, publish, tried = str(tmp_path / "state"), PublishedTables.publish, []
+
+    class Half(Lake):
+        def table(self, name):
+            return super().table(name).where("id % 2 = 0") if name == "invoicescan_voucher" else super().table(name)
+
+    def overlapped(self, version, files):
+        if not tried:
+            tried.append(None)
+            escalate_sweep(spark, Half(spark, sf001), state)
+        won = publish(self, version, files)
+        tried.append(won)
+        return won
+    monkeypatch.setattr(PublishedTables, "publish", overlapped)
+    escalate_sweep(spark, Lake(spark, sf001), state)
+    assert tried == [None, True, False, True]
+    assert_complete(spark, sf001, state)
 
 
 def test_notification_bodies_escape_values(spark):
@@ -74,21 +131,3 @@ def test_notification_bodies_escape_values(spark):
     body = rows[0].body_html
     assert "&lt;b&gt;V&amp;1&lt;/b&gt;" in body and "<b>V&1" not in body
     assert "1,234.50" in body and "Contract: N/A" in body and "Document: N/A" in body
-
-
-def test_stopped_sweep_is_completed_by_the_next(spark, sf001, tmp_path):
-    """Outcomes appended without their outbox messages get them on the next sweep, once."""
-    from ledgerlake.jobs.workflow import escalate_sweep
-    from ledgerlake.plans import workflow as W
-    from ledgerlake.sources.tables import Lake
-    from pyspark.sql import functions as F
-    lake = Lake(spark, sf001)
-    state = str(tmp_path / "state")
-    stale = W.stale_approval_rows(lake["invoicescan_voucher"], jobs.AS_OF)
-    routed = W.route_to_manager(stale, lake["res_users"], lake["hr_employee"], lake["res_partner"])
-    routed.withColumn("run_id", F.lit("0-stopped")).write.parquet(f"{state}/outcomes")
-    escalate_sweep(spark, lake, state)
-    escalate_sweep(spark, lake, state)
-    outbox = spark.read.parquet(f"{state}/outbox")
-    sent = routed.where(F.col("outcome") == W.SENT_TO_MANAGER).count()
-    assert sent > 0 and outbox.count() == sent == outbox.select("voucher_id").distinct().count()
