@@ -147,9 +147,10 @@ def parse_json(text: Column) -> Column:
 
     The parser ignores what follows the first value, so the text has to read as a list's only item
     and as an object's only field. Of repeated keys the last counts, which needs the session setting
-    ``spark.sql.variant.allowDuplicateKeys``; strings may be as long as a column can hold.
+    ``spark.sql.variant.allowDuplicateKeys``; strings may be as long as a column can hold. ``NaN`` and
+    ``Infinity`` are not JSON, although some writers use them.
     """
-    options = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false"}
+    options = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     item = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant", options)
     field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "variant", options)
     return F.when(item.isNotNull(), F.try_variant_get(field, "$.v", "variant"))

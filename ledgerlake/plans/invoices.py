@@ -200,14 +200,25 @@ class RequestConstants:
     sequential_line_order: bool = False
 
 
+def plain_decimal(text: Column) -> Column:
+    """A number's text in its shortest form without an exponent."""
+    notation = r"^(-?)(\d+)(?:\.(\d+))?[eE]([+-]?\d+)$"
+    sign, whole, fraction, power = [F.regexp_extract(text, notation, k) for k in (1, 2, 3, 4)]
+    digits, point = F.concat(whole, fraction), F.length(whole) + power.try_cast("int")
+    # The point moves before, behind or within the digits.
+    before = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    within = F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))
+    moved = F.when(point <= 0, before).when(point >= F.length(digits), F.rpad(digits, point, F.lit("0"))).otherwise(within)
+    plain = F.when(text.rlike(notation), F.concat(sign, F.regexp_replace(moved, r"^0+(?=\d)", ""))).otherwise(text)
+    return F.when(plain.contains("."), F.regexp_replace(plain, r"\.?0+$", "")).otherwise(plain)
+
+
 def json_text(v: Column) -> Column:
     """A JSON string as is, a number in its shortest decimal text, NULL for absent or null."""
     text = F.try_variant_get(v, "$", "string")
     kind = variant_kind(v)
     numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    plain = F.when(F.lower(text).contains("e"), F.coalesce(text.try_cast("decimal(38,18)").cast("string"), text)).otherwise(text)
-    trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return F.when(numeric & plain.contains(".") & ~F.lower(plain).contains("e"), trimmed).otherwise(text)
+    return F.when(numeric, plain_decimal(text)).otherwise(text)
 
 
 def header_fields(c: RequestConstants) -> dict[str, Column]:

@@ -4,6 +4,8 @@ import os
 import xml.etree.ElementTree as ET
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from ledgerlake.plans import identity, invoices, registers
 from ledgerlake.streaming.jobs import LANDED_SCHEMA, landed_stream
 
@@ -14,10 +16,23 @@ def landed(spark, files):
 
 def test_only_one_whole_json_value_is_a_message(spark):
     bodies = {"long": '{"attachments": [{"filedata": "%s"}]}' % ("A" * 21_000_000), "repeated": '{"ref": "1", "ref": "2"}',
-              "two": '{"ref": "1"}{"ref": "2"}', "list": '{"ref": "1"}, {"ref": "2"}', "quotes": "{'ref': '1'}", "cut": '{"ref": ', "blank": ""}
+              "two": '{"ref": "1"}{"ref": "2"}', "list": '{"ref": "1"}, {"ref": "2"}', "quotes": "{'ref': '1'}", "cut": '{"ref": ', "blank": "",
+              "nan": '{"ref": NaN}', "infinity": '{"ref": [-Infinity]}', "named": '{"ref": "NaN"}'}
     files = landed(spark, {f"invoice_messages/1/{k}.json": v for k, v in bodies.items()})
     found = invoices.classify_messages(invoices.parse_messages(files)).select("path", "reason").collect()
-    assert {os.path.basename(r.path)[:-5] for r in found if r.reason is None} == {"long", "repeated"}
+    assert {os.path.basename(r.path)[:-5] for r in found if r.reason is None} == {"long", "repeated", "named"}
+
+
+def test_numbers_are_written_out(spark):
+    from decimal import Decimal
+    from ledgerlake.functions.columns import parse_json
+    numbers = ["1e-20", "1e25", "-1.50e3", "12.340", "0.0", "-0.001", "7", "1.25e1", "123456789012345678901234567890", "5E-1", "0e5", "100", "2.5e300"]
+    rows = spark.createDataFrame([(n, f'{{"v": {n}}}') for n in numbers], "n string, body string")
+    got = {r.n: r.t for r in rows.select("n", invoices.json_text(invoices.vget(parse_json(F.col("body")), "$.v")).alias("t")).collect()}
+    for n, text in got.items():
+        plain = format(Decimal(n), "f")
+        plain = plain.rstrip("0").rstrip(".") if "." in plain else plain
+        assert "e" not in text.lower() and float(text) == float(n) and (text == plain or len(plain) > 17), (n, text)
 
 
 def test_an_empty_export_file_makes_its_configuration_incomplete(spark):
