@@ -7,6 +7,7 @@ batches at once and never builds a Python string per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -36,11 +38,28 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+# Caches that work on strings keeps in its workers; work on bytes frees them.
+STRING_CACHES: list = []
+
+
+def release_memory() -> None:
+    """Return freed memory to the system; a worker that Spark reuses would hold on to its highest use."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for runs of whole texts of about ``limit`` bytes.
 
     A null counts as an empty text. A text longer than the limit comes alone.
     """
+    for cache in STRING_CACHES:
+        cache.cache_clear()
+    yield from _runs(column, limit)
+
+
+def _runs(column: pa.Array, limit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if not len(column):
@@ -54,11 +73,12 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+    release_memory()
 
 
 def string_runs(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[str]]]:
     """Yield (first row, texts) for runs of whole texts of about ``limit`` bytes."""
-    for row, _, offsets in text_chunks(column, limit):
+    for row, _, offsets in _runs(column, limit):
         yield row, [x or "" for x in column.slice(row, len(offsets) - 1).to_pylist()]
 
 
@@ -73,14 +93,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray):
     return start, end, np.searchsorted(start, offsets)
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n - 1 of the hash base and of its inverse modulo 2**64."""
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse modulo 2**64, for one stretch of text."""
     def up(base: int) -> np.ndarray:
-        out = np.full(n, base, np.uint64)
+        out = np.full(CHUNK_BYTES, base, np.uint64)
         out[0] = 1
         return np.multiply.accumulate(out)
-    return up(_BASE), up(pow(_BASE, -1, 1 << 64))
+    return up(_BASE), up(_INVERSE)
 
 
 def scramble(codes: np.ndarray) -> np.ndarray:
@@ -91,12 +111,25 @@ def scramble(codes: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, the same in every process."""
-    size = 1 << max(20, (len(data) - 1).bit_length())
-    power, inverse = _powers(size)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=total[1:])
-    return scramble((total[end] - total[start]) * inverse[start])
+    """A 64-bit hash of the bytes of each span, the same in every process. Spans come in order and don't overlap.
+
+    Long texts are read in stretches, so that only the spans take memory in proportion to the text.
+    """
+    power, inverse = _powers()
+    before = [np.zeros(len(start), np.uint64), np.zeros(len(end), np.uint64)]
+    stretches = len(data) // CHUNK_BYTES + 1
+    scales, unscales = [np.array([pow(base, k * CHUNK_BYTES, 1 << 64) for k in range(stretches)], np.uint64) for base in (_BASE, _INVERSE)]
+    total = np.zeros(1, np.uint64)
+    for k in range(stretches):
+        low = k * CHUNK_BYTES
+        part = data[low:low + CHUNK_BYTES]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[:len(part)], out=sums[1:])
+        total = total[-1:] + sums * scales[k]
+        for places, out in zip((start, end), before):
+            a, b = np.searchsorted(places, low), np.searchsorted(places, low + len(part), "right")
+            out[a:b] = total[places[a:b] - low]
+    return scramble((before[1] - before[0]) * inverse[start % CHUNK_BYTES] * unscales[start // CHUNK_BYTES])
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -17,6 +17,8 @@ from unicodedata import is_normalized
 
 import numpy as np
 
+from ledgerlake.llm.texts import STRING_CACHES
+
 # Pre-tokenizer patterns that match no white space, so spaces only separate.
 SPACE_FREE_PATTERNS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
@@ -173,3 +175,6 @@ def encoder(path: str) -> TextEncoder:
     """The worker's encoder for a vocabulary file, kept between tasks."""
     return TextEncoder(path)
 
+
+STRING_CACHES.append(encoder)
+
