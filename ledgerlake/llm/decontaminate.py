@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.phrase_index import SYMBOL_BITS, PhraseIndex
-from ledgerlake.llm.texts import LOWER, NOT_ALPHANUMERIC, span_hashes, text_chunks, word_spans
+from ledgerlake.llm.texts import LOWER, NOT_ALPHANUMERIC, span_hashes, text_chunks, window_hashes, word_spans
+from ledgerlake.session import run_folder
 
 WINDOW = 10
 SHARD_BYTES = 2 << 20
@@ -28,21 +30,37 @@ def words(data: np.ndarray, offsets: np.ndarray):
 
 
 class TestPhrases:
-    """All windows of a block of test items, by length."""
+    """All windows of a block of test items, by length.
+
+    Only the items' word hashes travel to the tasks; the windows are made from them there.
+    """
 
     __test__ = False
 
     def __init__(self, items: list[tuple[str, str]], window: int = WINDOW):
-        owners: dict[tuple, set[str]] = defaultdict(set)
-        for item, text in items:
-            for _, data, offsets in text_chunks(pa.array([text], pa.string())):
-                hashes = words(data, offsets)[0].tolist()
-                size = min(window, len(hashes))
-                for k in range(len(hashes) - size + 1 if size else 0):
-                    owners[tuple(hashes[k:k + size])].add(item)
-        lengths = sorted({len(p) for p in owners})
-        self.by_length = [(np.array([p for p in owners if len(p) == n], np.uint64), [sorted(v) for p, v in owners.items() if len(p) == n])
-                          for n in lengths]
+        self.names, self.window = [item for item, _ in items], window
+        found = [words(data, offsets) for _, data, offsets in text_chunks(pa.array([text for _, text in items], pa.string()))]
+        self.hashes = np.concatenate([hashes for hashes, *_ in found])
+        self.counts = np.concatenate([np.diff(first) for *_, first in found])
+
+    @cached_property
+    def by_length(self) -> list[tuple[np.ndarray, Callable[[int], set[str]]]]:
+        """For each window length: the different windows as rows of word hashes, and the items that hold the n-th."""
+        first, out = np.cumsum(self.counts) - self.counts, []
+        sizes = np.minimum(self.counts, self.window)
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            items = np.flatnonzero(sizes == size)
+            windows = self.counts[items] - size + 1
+            owner = np.repeat(items, windows)
+            start = first[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+            _, one, same = np.unique(window_hashes(self.hashes, size)[start], return_index=True, return_inverse=True)
+            order = np.argsort(same, kind="stable")
+            cuts = np.append(np.searchsorted(same[order], np.arange(len(one))), len(order))
+            out.append((self.hashes[start[one][:, None] + np.arange(size)], partial(self._holders, owner[order], cuts)))
+        return out
+
+    def _holders(self, owner: np.ndarray, cuts: np.ndarray, n: int) -> set[str]:
+        return {self.names[k] for k in owner[cuts[n]:cuts[n + 1]].tolist()}
 
 
 def symbols(hashes: np.ndarray) -> np.ndarray:
@@ -50,7 +68,7 @@ def symbols(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64((1 << SYMBOL_BITS) - 2) + np.uint64(2)).astype(np.uint16)
 
 
-def search(hashes: np.ndarray, first: np.ndarray, phrases: TestPhrases) -> Iterator[tuple[np.ndarray, np.ndarray, int, list[list[str]]]]:
+def search(hashes: np.ndarray, first: np.ndarray, phrases: TestPhrases) -> Iterator[tuple[np.ndarray, np.ndarray, int, Callable[[int], set[str]]]]:
     """(phrase, first word, words, items of each phrase) for all occurrences in a shard of texts."""
     n = len(first) - 1
     row = np.repeat(np.arange(n), np.diff(first))
@@ -103,7 +121,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, b
     names = [c for c in docs.columns if c not in FOUND]
     docs = docs.select(*names, F.lit(0).cast("long").alias("n_words"),
                        *[F.expr(f"cast(array() as {FOUND[c]})").alias(c) for c in ("spans", "items")])
-    for block in item_blocks(benchmark, block_characters) if benchmark is not None else []:
+    path = run_folder(docs.sparkSession, "benchmark_passages")
+    for k, block in enumerate(item_blocks(benchmark, block_characters) if benchmark is not None else []):
+        if k:
+            # What is found so far is stored, so that a task never holds more than one block of items.
+            docs.write.parquet(f"{path}/{k}")
+            docs = docs.sparkSession.read.parquet(f"{path}/{k}")
         docs = docs.mapInArrow(_finder(TestPhrases(block, window), names), docs.schema)
     return docs
 
@@ -119,7 +142,7 @@ def _finder(phrases: TestPhrases, names: list[str]):
                     rows = np.searchsorted(first, place, "right") - 1
                     for row, p, w in zip(rows.tolist(), place.tolist(), who.tolist()):
                         spans[row].append((p, p + size))
-                        items[row].update(owners[w])
+                        items[row].update(owners(w))
                 old_spans, old_items = part.column("spans"), part.column("items")
                 new_spans, new_items = [], []
                 if spans:
@@ -146,10 +169,15 @@ def hit_words(spans: str = "spans") -> Column:
 
 def without_passages(text: str = "text", spans: str = "spans") -> Column:
     """The text with every span cut out; texts without spans stay as they are."""
-    data = F.encode(F.col(text), "UTF-8")
-    cut = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.encode(F.lit(""), "UTF-8").alias("kept")),
-        lambda done, x: F.struct(x.end_byte.alias("at"), F.concat(
-            done.kept, F.substring(data, done.at + 1, x.first_byte - done.at)).alias("kept")),
-        lambda done: F.decode(F.concat(done.kept, F.substring(data, done.at + 1, F.octet_length(data))), "UTF-8"))
+    spans = F.col(spans)
+
+    def kept(data: Column) -> Column:
+        """The parts before each span and after the last; parts begin and end between characters."""
+        def part(k: Column) -> Column:
+            start = F.coalesce(F.get(spans, k - 1)["end_byte"], F.lit(0))
+            return F.decode(F.substring(data, start + 1, F.coalesce(F.get(spans, k)["first_byte"], F.octet_length(data)) - start), "UTF-8")
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), part), "")
+
+    # As an array's only element the text is encoded once and not for every part.
+    cut = F.get(F.transform(F.array(F.encode(F.col(text), "UTF-8")), kept), 0)
     return F.when(F.size(spans) > 0, cut).otherwise(F.col(text))

@@ -23,8 +23,8 @@ from ledgerlake.llm.texts import LOWER, byte_set, sums_by_row, text_chunks
 FEATURES = 2048
 # Texts per language that the models are fitted on, about.
 SAMPLE_PER_LANGUAGE = 1500
-# Passes of each solver over the sample; the classes lie far enough apart that more change little.
-PASSES = 12
+# Each solver stops when a pass improves its objective by less than this share, or at the latest after MOST_PASSES.
+TOLERANCE, MOST_PASSES = 1e-4, 200
 UNDETERMINED = "und"
 # ISO 639-1 codes of widespread languages by family; others are families of their own.
 FAMILIES = {
@@ -94,18 +94,20 @@ class LanguageModel:
             return cls(families, np.tile(constant, (len(families), 1)), {})
         share = F.create_map(*[F.lit(x) for lang, n in known.items() for x in (lang, min(1.0, per_language / n))])
         sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+        # All tasks read the table; the few rows that they find are then gathered for the solvers.
+        sample = sample.repartition(8)
         number = F.create_map(*[F.lit(x) for k, f in enumerate(families) for lang in f for x in (lang, float(k))])
         rows = (frequencies(sample).select("lang", number[F.col("lang")].alias("label"), array_to_vector("frequencies").alias("features"))
                 .coalesce(4).checkpoint())
         family = np.tile(constant, (len(families), 1))
         if len(families) > 1:
-            fitted = LogisticRegression(maxIter=PASSES, regParam=1e-3, family="multinomial").fit(rows)
+            fitted = LogisticRegression(maxIter=MOST_PASSES, tol=TOLERANCE, regParam=1e-3, family="multinomial").fit(rows)
             family = np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()])
         pairs = {}
         for languages in families:
             for a, b in combinations(languages, 2):
                 two = rows.where(F.col("lang").isin(a, b)).withColumn("label", (F.col("lang") == a).cast("double"))
-                machine = LinearSVC(maxIter=PASSES, regParam=1e-3).fit(two)
+                machine = LinearSVC(maxIter=MOST_PASSES, tol=TOLERANCE, regParam=1e-3).fit(two)
                 pairs[a, b] = np.append(machine.coefficients.toArray(), machine.intercept)
         return cls(families, family, pairs)
 
