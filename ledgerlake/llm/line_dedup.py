@@ -9,6 +9,7 @@ lines count no more and lines that fall below the threshold return to the texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.cuckoo import CuckooFilter
 from ledgerlake.llm.texts import LOWER, WHITE_SPACE, byte_set, span_hashes, text_chunks, word_spans
+from ledgerlake.sources.published import PublishedTables
 
 LEAST_DOCS, LEAST_CHARACTERS, SHARDS, SALTS = 5, 40, 64, 8
 _CONTINUATION = byte_set((0x80, 0xBF))
-REFERENCES = "line long, bytes long, doc_id long, change int"
-STATE = "line long, bytes long, n_docs long, last_doc long, generation int"
-FILTERS = "shard int, filter binary, generation int"
+SCHEMAS = {
+    "references": "line long, bytes long, doc_id long, change int",
+    "state": "line long, bytes long, n_docs long, last_doc long",
+    "filters": "shard int, filter binary",
+}
 
 
 def line_keys(data: np.ndarray, offsets: np.ndarray, least: int):
@@ -61,21 +65,18 @@ def references(docs: DataFrame, least: int = LEAST_CHARACTERS) -> DataFrame:
 
 
 class LineIndex:
-    """The lines of all documents added so far, in ``path``."""
+    """The lines of all documents added so far, in ``path``.
+
+    Every change publishes its references, state and filters at once. A change that stops midway
+    leaves the index as it was and can simply be made again.
+    """
 
     def __init__(self, spark: SparkSession, path: str, least_docs: int = LEAST_DOCS, least_characters: int = LEAST_CHARACTERS):
-        self.spark, self.path, self.least_docs, self.least_characters = spark, path, least_docs, least_characters
-        for name, schema in (("references", REFERENCES), ("state", STATE), ("filters", FILTERS)):
-            spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{name}")
-        self.generation = self.table("filters").agg(F.max("generation")).first()[0] or 0
+        self.spark, self.store = spark, PublishedTables(spark, path)
+        self.least_docs, self.least_characters = least_docs, least_characters
 
     def table(self, name: str) -> DataFrame:
-        schema = {"references": REFERENCES, "state": STATE, "filters": FILTERS}[name]
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
-
-    def repeated(self) -> DataFrame:
-        """Lines that enough documents hold, with their number and the largest doc_id."""
-        return self.table("state").where(F.col("generation") == self.generation).drop("generation")
+        return self.store.read(name, SCHEMAS[name])
 
     def add(self, docs: DataFrame) -> None:
         self._change(docs, 1)
@@ -85,14 +86,31 @@ class LineIndex:
         self._change(docs, -1)
 
     def _change(self, docs: DataFrame, change: int) -> None:
-        references(docs, self.least_characters).withColumn("change", F.lit(change)).write.mode("append").parquet(f"{self.path}/references")
-        before, now = self.repeated(), self.generation + 1
-        # Grouped by document first: a line of very many documents is counted in parts.
-        live = self.table("references").groupBy("line", "bytes", "doc_id").agg(F.sum("change").alias("n")).where("n > 0")
-        (live.groupBy("line", "bytes").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
-         .where(F.col("n_docs") >= self.least_docs).withColumn("generation", F.lit(now))
-         .write.mode("append").parquet(f"{self.path}/state"))
-        after = self.table("state").where(F.col("generation") == now)
+        """Publish the index after a change; only lines of these documents are counted again."""
+        published = False
+        while not published:
+            version = self.store.version()
+            files = self.store.files(version)
+            folder = f"{self.store.root}/data/{uuid4().hex}"
+            references(docs, self.least_characters).withColumn("change", F.lit(change)).write.parquet(f"{folder}/references")
+            known, state = files.get("references", []), self.table("state")
+            files["references"] = [*known, f"{folder}/references"]
+            rows = self.spark.read.schema(SCHEMAS["references"]).parquet(*files["references"])
+            if known:
+                changed = self.spark.read.parquet(f"{folder}/references").select("line", "bytes")
+                rows = rows.join(changed, ["line", "bytes"], "left_semi")
+                unchanged = state.join(changed, ["line", "bytes"], "left_anti")
+            # Grouped by document first: a line of very many documents is counted in parts.
+            live = rows.groupBy("line", "bytes", "doc_id").agg(F.sum("change").alias("n")).where("n > 0")
+            counted = (live.groupBy("line", "bytes").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
+                       .where(F.col("n_docs") >= self.least_docs))
+            (counted.unionByName(unchanged) if known else counted).write.parquet(f"{folder}/state")
+            self._filters(self.spark.read.schema(SCHEMAS["state"]).parquet(f"{folder}/state"), state).write.parquet(f"{folder}/filters")
+            files |= {name: [f"{folder}/{name}"] for name in ("state", "filters")}
+            published = self.store.publish(version + 1, files)
+
+    def _filters(self, after: DataFrame, before: DataFrame) -> DataFrame:
+        """The filters brought from one state of the lines to the next."""
         keys = ["line", "bytes"]
         lines = (after.select(*keys, F.lit(True).alias("held"))
                  .join(before.select(*keys, F.lit(True).alias("known")), keys, "full")
@@ -106,14 +124,9 @@ class LineIndex:
                 kept = CuckooFilter.sized(2 * len(held))
                 kept.add(held)
             shard = lines.shard[0] if len(lines) else old.shard[0]
-            return pd.DataFrame({"shard": [shard], "filter": [kept.dump()], "generation": [now]})
-
-        (lines.groupBy("shard").cogroup(self.filters().groupBy("shard")).applyInPandas(update, FILTERS)
-         .write.mode("append").parquet(f"{self.path}/filters"))
-        self.generation = now
+            return pd.DataFrame({"shard": [shard], "filter": [kept.dump()]})
 
-    def filters(self) -> DataFrame:
-        return self.table("filters").where(F.col("generation") == self.generation).select("shard", "filter")
+        return lines.groupBy("shard").cogroup(self.table("filters").groupBy("shard")).applyInPandas(update, SCHEMAS["filters"])
 
     def surplus(self, lines: DataFrame) -> DataFrame:
         """(line, doc_id) of those references (line, bytes, doc_id) that have to go.
@@ -124,7 +137,7 @@ class LineIndex:
         salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt")
         none = F.lit(None)
         # A shard's filter goes before its lines into each of the shard's parts.
-        streams = (self.filters().select("shard", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), "filter",
+        streams = (self.table("filters").select("shard", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), "filter",
                                          *[none.cast("long").alias(c) for c in ("line", "bytes", "doc_id")])
                    .union(lines.select(shard_of("line"), salt, none.cast("binary"), "line", "bytes", "doc_id"))
                    .repartition("shard", "salt").sortWithinPartitions("shard", "salt", F.col("filter").isNull()))
@@ -148,7 +161,7 @@ class LineIndex:
                 yield batch.select(names).filter(pa.array(maybe))
 
         maybe = streams.mapInArrow(test, "line long, bytes long, doc_id long")
-        return (maybe.join(self.repeated(), ["line", "bytes"])
+        return (maybe.join(self.table("state"), ["line", "bytes"])
                 .where(~F.col("doc_id").eqNullSafe(F.col("last_doc"))).select("line", "doc_id"))
 
     def strip(self, docs: DataFrame, lines: DataFrame | None = None) -> DataFrame:
