@@ -19,7 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.texts import LOWER, WHITE_SPACE, scramble, span_hashes, text_chunks, window_hashes, word_spans
@@ -128,9 +128,11 @@ def signatures(codes: np.ndarray, weights: np.ndarray, first: np.ndarray, draws)
     return out
 
 
-def link_block(keys: np.ndarray, sets: list[np.ndarray], idf: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+def link_block(keys: np.ndarray, sets: list[np.ndarray], idf: np.ndarray, similarity: float, classes: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that join all texts of a block whose weighted Jaccard similarity reaches the threshold.
 
+    ``classes`` tells which texts earlier links have joined already.
+
     The text that shares most with the others is compared first. Whatever it links is one
     class already; every pair outside that class is compared, unless links join it by then. So
     the classes are those that all pairs would give.
@@ -145,7 +147,8 @@ def link_block(keys: np.ndarray, sets: list[np.ndarray], idf: np.ndarray, simila
     row = row[at]
     first = np.searchsorted(row, np.arange(n))
     total = np.add.reduceat(weight, first)
-    of, links, mine = np.arange(n), [], np.zeros(len(values))
+    of = np.arange(n) if classes is None else np.unique(classes, return_inverse=True)[1]
+    links, mine = [], np.zeros(len(values))
 
     def compare(x: int) -> None:
         own = slice(first[x], first[x + 1] if x + 1 < n else None)
@@ -188,6 +191,29 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
+def part_of(node: str, parts: str) -> Column:
+    """One of a number of parts, by a hash of the node."""
+    return F.pmod(F.xxhash64(node, F.lit(1)), F.col(parts)).cast("int")
+
+
+def _left_over(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Blocks in which the members of large buckets that their lead's class lacks meet all other members.
+
+    Most members of a large group of near copies are in that class by now, so the others fill few
+    parts, and the work grows with the group and not with its square.
+    """
+    found = classes.groupBy("node").agg(F.min("root").alias("class"))
+    leads = found.toDF("lead", "lead_class")
+    known = (members.join(found, "node", "left").join(leads, "lead", "left").withColumn("class", F.coalesce("class", "node"))
+             .withColumn("outside", F.col("class") != F.coalesce("lead_class", "lead")))
+    rest = known.where("outside").groupBy("bucket").agg(F.ceil(F.sum("bytes") / (2 * BLOCK_SHINGLES)).cast("int").alias("rest_parts"))
+    known = known.join(rest, "bucket")
+    every = known.select("node", "class", "bucket", F.explode(F.sequence(F.lit(0), F.col("rest_parts") - 1)).alias("rest"), "part")
+    outside = known.where("outside").select("node", "class", "bucket", part_of("node", "rest_parts").alias("rest"),
+                                            F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return every.union(outside).select("node", "class", F.xxhash64("bucket", "rest", "part").alias("block")).distinct()
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, text_hash, class_id, class_size, kept) for every row of ``docs``.
 
@@ -221,8 +247,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
                     pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.binary())], SKETCH)
                 row_id += n
 
-    docs.mapInArrow(sketch, "row long, doc_id long, text_hash long, digest binary, bands array<long>, shingles binary").write.parquet(table)
-    sketches = spark.read.parquet(table)
+    docs.mapInArrow(sketch, "row long, doc_id long, text_hash long, digest binary, bands array<long>, shingles binary").write.parquet(f"{table}/sketches")
+    sketches = spark.read.parquet(f"{table}/sketches")
 
     # Equal texts are one node, the first row that holds them.
     nodes = sketches.where("digest is not null").groupBy("digest").agg(
@@ -230,30 +256,36 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     banded = (sketches.select("row", "bands", F.octet_length("shingles").alias("bytes"))
               .join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
               .select(F.col("row").alias("node"), F.explode("bands").alias("bucket"), "bytes"))
-    # Buckets with the same members need one look only.
-    shared = (banded.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"), F.sum("bytes").alias("held"))
-              .where("n > 1").groupBy("n", "who").agg(F.min_by(F.struct("bucket", "held"), "bucket").alias("b"))
-              .select("b.bucket", F.ceil(F.col("b.held") / (2 * BLOCK_SHINGLES)).cast("int").alias("parts")))
-    # A large bucket is cut into parts, and every two parts meet in a block.
-    part = F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int")
-    members = (banded.select("node", "bucket").join(shared, "bucket").withColumn("part", part)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .where("parts = 1 or part <> other")
-               .select("node", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("block")))
-    blocks = (members.join(sketches.select(F.col("row").alias("node"), "shingles"), "node")
-              .repartition("block").sortWithinPartitions("block"))
+    # Buckets with the same members need one look only. A large one is cut into parts; its least node leads it.
+    (banded.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"), F.sum("bytes").alias("held"), F.min("node").alias("lead"))
+     .where("n > 1").groupBy("n", "who").agg(F.min_by(F.struct("bucket", "held", "lead"), "bucket").alias("b"))
+     .select("b.bucket", "b.lead", F.ceil(F.col("b.held") / (2 * BLOCK_SHINGLES)).cast("int").alias("parts")).write.parquet(f"{table}/buckets"))
+    shared = spark.read.parquet(f"{table}/buckets")
+    members = banded.join(shared, "bucket").withColumn("part", part_of("node", "parts"))
+
+    def linked(blocks: DataFrame, name: str) -> DataFrame:
+        """The links within blocks of (node, class, block), as a written table."""
+        rows = blocks.join(sketches.select(F.col("row").alias("node"), "shingles"), "node").repartition("block").sortWithinPartitions("block")
+        rows.mapInArrow(link, "a long, b long").write.parquet(f"{table}/{name}")
+        return spark.read.parquet(f"{table}/{name}")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
-                yield from zip(batch.column("block").to_pylist(), batch.column("node").to_pylist(), batch.column("shingles"))
+                yield from zip(*[batch.column(c).to_pylist() for c in ("block", "node", "class")], batch.column("shingles"))
         for _, block in groupby(rows(), key=itemgetter(0)):
-            _, keys, sets = zip(*block)
-            found = link_block(np.array(keys), [np.frombuffer(x.as_buffer(), np.uint32) for x in sets], idf, similarity)
+            _, keys, known, sets = zip(*block)
+            found = link_block(np.array(keys), [np.frombuffer(x.as_buffer(), np.uint32) for x in sets], idf, similarity, np.array(known))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
-    classes = connected(blocks.mapInArrow(link, "a long, b long"))
+    # Each part is compared within itself and with the bucket's lead.
+    spots = F.when(F.col("node") == F.col("lead"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    links = linked(members.select("node", F.col("node").alias("class"), "bucket", F.explode(spots).alias("part"))
+                   .select("node", "class", F.xxhash64("bucket", "part").alias("block")), "first_links")
+    if not shared.where("parts > 1").isEmpty():
+        links = links.union(linked(_left_over(members.where("parts > 1"), connected(links)), "more_links"))
+    classes = connected(links)
     joined = nodes.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     whole = joined.groupBy("root").agg(F.min("least").alias("least"), F.sum("copies").alias("class_size"))
     of_text = joined.select("digest", "root").join(whole, "root").select("digest", "least", "class_size")
