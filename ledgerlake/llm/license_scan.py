@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.license_rules import Rule, names_licence, rules
+from ledgerlake.llm.texts import free_name
 
 # Phrases that are always reported, wherever their words stand one after another.
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -56,13 +57,13 @@ def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None, text: s
                                F.lit(n).alias("rule"), F.lit(r.pattern).alias("pattern")) for n, r in enumerate(signatures)])
     phrases = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(f"(?<= ){phrase}(?= )").alias("pattern"))
                         for phrase, label in BASE_PHRASES.items()])
-    body = F.coalesce(F.col(text), F.lit(""))
-    gate = rf"licen|(?:^|{SEPARATORS})(?:{'|'.join(gates)})(?:{SEPARATORS}|$)"
+    body, name = F.coalesce(F.col(text), F.lit("")), free_name("normal_text", docs)
+    gate = rf"licen|(?:^|{SEPARATORS})(?:{'|'.join(gates)})(?:{SEPARATORS}|\z)"
     docs = docs.drop("n_words", "base", "detections").withColumn("n_words", count_words(body))
-    docs = docs.withColumn("normal_text", F.when(
-        F.lower(body).rlike(gate), F.concat(F.lit(" "), F.regexp_replace(F.lower(body), f"^{SEPARATORS}+|{SEPARATORS}+$", ""), F.lit(" "))))
-    docs = docs.withColumn("normal_text", F.regexp_replace("normal_text", f"{SEPARATORS}+", " "))
-    normal = F.col("normal_text")
+    docs = docs.withColumn(name, F.when(
+        F.lower(body).rlike(gate), F.concat(F.lit(" "), F.regexp_replace(F.lower(body), rf"^{SEPARATORS}+|{SEPARATORS}+\z", ""), F.lit(" "))))
+    docs = docs.withColumn(name, F.regexp_replace(name, f"{SEPARATORS}+", " "))
+    normal = F.col(name)
     base = F.flatten(F.transform(phrases, lambda p: F.transform(
         places(normal, p.pattern), lambda x: F.struct(x.first.alias("first"), x.last.alias("last"), p.label.alias("label")))))
     found = F.flatten(F.transform(F.filter(table, lambda r: F.contains(normal, r.keyword)), lambda r: F.transform(
@@ -80,4 +81,4 @@ def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None, text: s
     none = {c: F.expr(f"cast(array() as array<struct<{t}>>)") for c, t in (
         ("base", "first:int,last:int,label:string"), ("detections", "first:int,last:int,priority:int,label:string"))}
     return docs.withColumn("base", F.coalesce("base", none["base"])).withColumn("detections", F.coalesce(
-        F.transform(kept, lambda x: x.dropFields("rule")), none["detections"])).drop("normal_text")
+        F.transform(kept, lambda x: x.dropFields("rule")), none["detections"])).drop(name)

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.texts import LOWER, WHITE_SPACE, scramble, span_hashes, text_chunks, window_hashes, word_spans
+from ledgerlake.llm.texts import LOWER, WHITE_SPACE, free_name, scramble, span_hashes, text_chunks, window_hashes, word_spans
 from ledgerlake.session import run_folder
 
 SHINGLE_WORDS = 5
@@ -304,9 +304,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, similarity: fl
     found.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1").write.parquet(path)
     # A written table has a known size: while it is small, Spark sends it to the texts instead of moving them.
     extra, names = spark.read.parquet(path), docs.columns
-    docs = docs.withColumn("text_hash_", F.xxhash64("text"))
-    same = docs["doc_id"].eqNullSafe(extra["found_id"]) & (docs["text_hash_"] == extra["found_hash"])
-    repeated = docs.join(extra.where("kept"), same, "left_semi").dropDuplicates(["doc_id", "text_hash_"])
+    text_hash = free_name("text_hash", docs)
+    docs = docs.withColumn(text_hash, F.xxhash64("text"))
+    same = docs["doc_id"].eqNullSafe(extra["found_id"]) & (docs[text_hash] == extra["found_hash"])
+    repeated = docs.join(extra.where("kept"), same, "left_semi").dropDuplicates(["doc_id", text_hash])
     return docs.join(extra, same, "left_anti").union(repeated).select(*names)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.texts import free_name
+
 ROUNDS = 8
 # 400 years of the Gregorian calendar always have this many days; the factors are its two halves.
 FIRST_DAY, DAY_HALVES = "1800-01-01", (627, 233)
@@ -86,14 +88,12 @@ def check_sum(digits: Column) -> Column:
 
 
 def card(text: Column, key: str, inverse: bool) -> Column:
-    """Keeps the first digit and, for valid numbers, a valid check digit."""
+    """Keeps the first digit and a valid check digit; a number without one is no card's and stays."""
     digits = digits_of(text)
     first, inner = F.substring(digits, 1, 1), F.substring(digits, F.lit(2), F.length(digits) - 2)
     body = F.concat(first, permute_digits(inner, key, F.concat(F.lit("card"), first), inverse))
-    sums = check_sum(F.concat(body, F.lit("0")))
-    # A number that fails the check keeps failing it by as much.
-    last = F.pmod(check_sum(digits) - sums, F.lit(10)).cast("string")
-    return fill(text, F.concat(body, last))
+    last = F.pmod(-check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
+    return F.when(check_sum(digits) % 10 == 0, fill(text, F.concat(body, last))).otherwise(text)
 
 
 def phone(text: Column, key: str, inverse: bool) -> Column:
@@ -181,14 +181,14 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", inverse: bool =
     Texts without such values stay as they are, and so do nulls. With ``inverse``, numbers and
     dates are mapped back by the same key.
     """
-    body = F.col(text)
+    body, found = F.col(text), free_name("found", docs)
     some = body.rlike("[0-9@]") | body.rlike("(?i)(?:token|pass|pwd|secret|key)")
-    docs = docs.drop("replaced").withColumn("matches_", F.when(some, F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))))
-    docs = docs.withColumn("matches_", F.when(F.size("matches_") > 0, F.transform("matches_", lambda m: F.struct(m.alias("value"), kind_of(m).alias("kind")))))
-    docs = docs.withColumn("matches_", F.transform("matches_", lambda m: F.struct(
+    docs = docs.drop("replaced").withColumn(found, F.when(some, F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))))
+    docs = docs.withColumn(found, F.when(F.size(found) > 0, F.transform(found, lambda m: F.struct(m.alias("value"), kind_of(m).alias("kind")))))
+    docs = docs.withColumn(found, F.transform(found, lambda m: F.struct(
         m["value"].alias("value"), m["kind"].alias("kind"), pseudonym(m["value"], m["kind"], key, inverse).alias("new"))))
-    pieces = F.zip_with(F.split(body, PATTERN, -1), "matches_", lambda before, m: F.concat(before, F.coalesce(m["new"], F.lit(""))))
-    kinds = F.transform(F.filter("matches_", lambda m: m["new"] != m["value"]), lambda m: m["kind"])
+    pieces = F.zip_with(F.split(body, PATTERN, -1), found, lambda before, m: F.concat(before, F.coalesce(m["new"], F.lit(""))))
+    kinds = F.transform(F.filter(found, lambda m: m["new"] != m["value"]), lambda m: m["kind"])
     counts = F.map_from_entries(F.transform(F.array_sort(F.array_distinct(kinds)), lambda k: F.struct(k, F.size(F.filter(kinds, lambda x: x == k)))))
-    return (docs.withColumn(text, F.when(F.col("matches_").isNotNull(), F.array_join(pieces, "")).otherwise(body))
-            .withColumn("replaced", F.coalesce(counts, F.expr("cast(map() as map<string,int>)"))).drop("matches_"))
+    return (docs.withColumn(text, F.when(F.col(found).isNotNull(), F.array_join(pieces, "")).otherwise(body))
+            .withColumn("replaced", F.coalesce(counts, F.expr("cast(map() as map<string,int>)"))).drop(found))

@@ -14,6 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -38,6 +39,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def free_name(name: str, docs: DataFrame) -> str:
+    """A name for a passing column that none of the caller's has; names differ by more than case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 # Caches that work on strings keeps in its workers; work on bytes frees them.
 STRING_CACHES: list = []
 
