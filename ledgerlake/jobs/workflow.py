@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.jobs.common import write_and_reload, write_table
 from ledgerlake.plans import workflow as W
-from ledgerlake.session import run_folder
+from ledgerlake.session import run_folder, work_root
 from ledgerlake.sources.published import PublishedTables
 from ledgerlake.sources.tables import Lake
 from ledgerlake.streaming.jobs import read_output, run_stream, table_stream
@@ -169,6 +169,13 @@ def stream_owner_routing(spark: SparkSession, root: str, base: str | None = None
     return read_output(spark, f"{base}/claims", CLAIM_SCHEMA)
 
 
+def approval_backlog_by_manager(spark: SparkSession, root: str) -> DataFrame:
+    """Vouchers waiting for approval below every manager, rolled up the whole reporting line."""
+    t = Lake(spark, root)
+    work_root(spark)
+    return W.approval_backlog_by_manager(t["invoicescan_voucher"], t["hr_employee"])
+
+
 def component_violations(spark: SparkSession, root: str) -> DataFrame:
     """Orders with a line whose first component is not the parent of its second."""
     tables = Lake(spark, root)

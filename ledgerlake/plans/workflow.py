@@ -86,6 +86,42 @@ def route_to_owner(stale: DataFrame, users, partners) -> DataFrame:
     return rows.select("voucher_id", F.when(outcome == "sent", address).alias("email_to"), outcome.alias("outcome"))
 
 
+def managers_above(staff: DataFrame, employees: DataFrame) -> DataFrame:
+    """(employee_id, manager_id) for every manager above the given staff, at any depth.
+
+    A line ends where ``parent_id`` is NULL or names no employee. In a loop everybody is a manager
+    of everybody, themselves included. Each pass goes up one level and keeps what is new, so the
+    number of passes is the depth of the organisation.
+    """
+    known = employees.select("id", "parent_id").join(employees.select(F.col("id").alias("parent_id")).distinct(), "parent_id", "left_semi")
+    steps = known.select(F.col("id").alias("_at"), F.col("parent_id").alias("manager_id"))
+    found = level = staff.select("employee_id", F.col("employee_id").alias("_at")).join(steps, "_at").select(
+        "employee_id", "manager_id").distinct().checkpoint()
+    while not level.isEmpty():
+        above = level.withColumnRenamed("manager_id", "_at").join(steps, "_at").select("employee_id", "manager_id").distinct()
+        level = above.join(found, ["employee_id", "manager_id"], "left_anti").checkpoint()
+        found = found.union(level)
+    return found
+
+
+def approval_backlog_by_manager(vouchers: DataFrame, employees: DataFrame) -> DataFrame:
+    """Vouchers waiting for approval below every manager, of direct reports and of the whole line.
+
+    Vouchers are summed up per employee first, so only the staff with a backlog is followed upwards.
+    """
+    owners = employees.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("invoice_owner")).agg(F.min("id").alias("employee_id"))
+    waiting = vouchers.where(F.col("state").isin(list(WAITING_STATES))).join(owners, "invoice_owner")
+    backlog = waiting.groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("_count"), F.coalesce(F.sum("total_amount_incl_vat"), F.lit(0)).alias("_amount"),
+        F.min("next_approver_assigned_date").alias("_since"))
+    direct = employees.select(F.col("id").alias("employee_id"), F.col("parent_id").alias("_parent"))
+    rows = managers_above(backlog, employees).join(backlog, "employee_id").join(direct, "employee_id")
+    return rows.groupBy("manager_id").agg(
+        F.sum(F.when(F.col("_parent") == F.col("manager_id"), F.col("_count")).otherwise(0)).alias("direct_count"),
+        F.sum("_count").alias("voucher_count"), F.sum("_amount").cast("decimal(28,2)").alias("total_amount"),
+        F.min("_since").alias("waiting_since"))
+
+
 def _na(c: Column) -> Column:
     return F.coalesce(html_escape(blank_to_null(c)), F.lit("N/A"))
 

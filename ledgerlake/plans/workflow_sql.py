@@ -73,7 +73,26 @@ SELECT m.id, CASE WHEN m.partner_id IS NULL THEN '' ELSE p.custom_1 END AS custo
 FROM account_move m LEFT JOIN res_partner p ON p.id = m.partner_id
 """
 
+APPROVAL_BACKLOG_BY_MANAGER = """
+WITH RECURSIVE up(employee, manager) AS (
+  SELECT e.id, p.id FROM hr_employee e JOIN hr_employee p ON p.id = e.parent_id
+  UNION
+  SELECT up.employee, p.id FROM up JOIN hr_employee e ON e.id = up.manager JOIN hr_employee p ON p.id = e.parent_id
+),
+waiting AS (
+  SELECT o.id AS employee, o.parent_id, v.total_amount_incl_vat, v.next_approver_assigned_date
+  FROM invoicescan_voucher v
+  JOIN (SELECT DISTINCT ON (user_id) * FROM hr_employee WHERE user_id IS NOT NULL ORDER BY user_id, id) o ON o.user_id = v.invoice_owner
+  WHERE v.state IN ('reviewing', 'waiting_for_1st_approval')
+)
+SELECT manager AS manager_id, count(*) FILTER (WHERE parent_id = manager) AS direct_count, count(*) AS voucher_count,
+       CAST(sum(coalesce(total_amount_incl_vat, 0)) AS DECIMAL(28,2)) AS total_amount,
+       min(next_approver_assigned_date) AS waiting_since
+FROM waiting JOIN up USING (employee) GROUP BY manager
+"""
+
 WORKFLOW_SQL = {
+    "approval_backlog_by_manager": APPROVAL_BACKLOG_BY_MANAGER,
     "stale_approvals": STALE_APPROVALS,
     "route_to_manager": ROUTE_TO_MANAGER,
     "escalate_once": ROUTE_TO_MANAGER,

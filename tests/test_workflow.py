@@ -7,7 +7,8 @@ from ledgerlake.plans.workflow_sql import WORKFLOW_SQL
 from tests.oracle import assert_same, duck
 
 NAMES = ["stale_approvals", "route_to_manager", "route_to_owner", "backfill_order_number",
-         "copy_vendor_attribute", "escalate_once", "stream_owner_routing"]
+         "copy_vendor_attribute", "escalate_once", "stream_owner_routing",
+         "approval_backlog_by_manager"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -131,3 +132,11 @@ def test_notification_bodies_escape_values(spark):
     body = rows[0].body_html
     assert "&lt;b&gt;V&amp;1&lt;/b&gt;" in body and "<b>V&1" not in body
     assert "1,234.50" in body and "Contract: N/A" in body and "Document: N/A" in body
+
+
+def test_everybody_in_a_loop_is_a_manager_of_everybody(spark):
+    from ledgerlake.plans.workflow import managers_above
+    # Made-up staff: 1 and 2 manage each other, 3 reports to 2, 4 to a missing row, 5 to nobody, 6 to itself.
+    staff = spark.createDataFrame([(1, 2), (2, 1), (3, 2), (4, 99), (5, None), (6, 6)], "id long, parent_id long")
+    got = {tuple(r) for r in managers_above(staff.selectExpr("id as employee_id"), staff).collect()}
+    assert got == {(a, b) for a in (1, 2, 3) for b in (1, 2)} | {(6, 6)}
