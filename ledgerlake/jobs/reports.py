@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs.common import write_and_reload
+from ledgerlake.operators.relational import sort_rows
 from ledgerlake.plans import reports as R
 from ledgerlake.session import session_zone
 from ledgerlake.sources.tables import Lake
@@ -39,7 +40,7 @@ def accepted_invoice_detail(spark: SparkSession, root: str) -> DataFrame:
     t = Lake(spark, root)
     out = R.accepted_detail(t["as4_incoming_sbd"], t["as4_documents_logs"], t["as4_message_delivery"],
                             t["invoice"], t["res_partner"], dashboard_params(spark))
-    return out.orderBy(F.col("created_date").desc_nulls_first())
+    return sort_rows(out, "-created_date")
 
 
 def rejected_invoice_count(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +55,7 @@ def rejected_invoice_detail(spark: SparkSession, root: str) -> DataFrame:
     t = Lake(spark, root)
     out = R.rejected_detail(t["as4_incoming_sbd"], t["as4_documents_logs"], t["as4_message_delivery"],
                             t["res_partner"], dashboard_params(spark))
-    return out.orderBy(F.col("created_date").desc_nulls_first())
+    return sort_rows(out, "-created_date")
 
 
 def delivery_failed_count(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +71,7 @@ def delivery_failed_detail(spark: SparkSession, root: str) -> DataFrame:
     out = R.delivery_failed_detail(t["as4_incoming_sbd"], t["as4_documents_logs"], t["as4_message_delivery"],
                                    t["document_delivery_logs"], t["invoice"], t["res_partner"],
                                    dashboard_params(spark))
-    return out.orderBy(F.col("created_date").desc_nulls_first())
+    return sort_rows(out, "-created_date")
 
 
 def einvoice_log(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +79,7 @@ def einvoice_log(spark: SparkSession, root: str) -> DataFrame:
     t = Lake(spark, root)
     out = R.einvoice_log(t["as4_incoming_sbd"], t["as4_documents_logs"], t["as4_message_delivery"],
                          t["invoice"], t["res_partner"], dashboard_params(spark))
-    return out.orderBy(F.col("created_date").desc_nulls_first())
+    return sort_rows(out, "-created_date")
 
 
 def einvoice_status_counts_by_entity(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +110,7 @@ def payment_penalty_flat(spark: SparkSession, root: str) -> DataFrame:
     """Per invoice: ageing bucket, days late after the grace period, and a flat-rate penalty."""
     t = Lake(spark, root)
     out = R.payment_penalty_flat(t["as4_incoming_sbd"], t["invoice"], t["res_partner"], dashboard_params(spark))
-    return out.orderBy(F.col("invoice_received_date").desc_nulls_first())
+    return sort_rows(out, "-invoice_received_date")
 
 
 def ledger_invoice_log(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +118,7 @@ def ledger_invoice_log(spark: SparkSession, root: str) -> DataFrame:
     t = Lake(spark, root)
     out = R.ledger_invoice_log(t["account_move"], t["invoicescan_voucher"], t["res_partner"], t["res_users"],
                                dashboard_params(spark))
-    return out.orderBy(F.col("invoice_date").desc_nulls_first())
+    return sort_rows(out, "-invoice_date")
 
 
 def payment_penalty_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +152,7 @@ def tagged_vendor_count(spark: SparkSession, root: str) -> DataFrame:
 def tagged_vendor_detail(spark: SparkSession, root: str) -> DataFrame:
     """Contact details and localized country of vendors carrying the inactive-tax-id tag."""
     out = R.tagged_vendor_detail(Lake(spark, root)["res_partner"], INACTIVE_TAX_ID_TAG, dashboard_params(spark))
-    return out.orderBy(F.col("vendor").asc_nulls_last(), F.col("tag").asc_nulls_last())
+    return sort_rows(out, "vendor", "tag")
 
 
 def changed_suppliers(spark: SparkSession, root: str) -> DataFrame:
