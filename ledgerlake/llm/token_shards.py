@@ -25,19 +25,19 @@ SHARD_TOKENS = 1 << 20
 RULE_BYTES = 12
 
 
-def frequent_pairs(seq: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of pairs that occur ``least`` times or more without overlap, and the size of each place's group.
+def frequent_pairs(seq: np.ndarray, live: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs that occur ``least`` times or more without overlap: all their places, the pairs, and how many places each has.
 
-    Places of one pair stand together, in ascending order.
+    Places of one pair stand together, in ascending order. Only pairs at ``live`` places count; afterwards
+    these are the places of frequent pairs and of equal ids.
     """
     # In a run of equal ids, every second pair overlaps the one before.
-    same = np.flatnonzero(seq[:-1] == seq[1:])
+    same = np.flatnonzero(seq[1:] == seq[:-1])
     fresh = np.ones(len(same), bool)
     fresh[1:] = np.diff(same) != 1
     begin = np.maximum.accumulate(np.where(fresh, np.arange(len(same)), 0))
-    free = np.ones(len(seq) - 1, bool)
-    free[same[(np.arange(len(same)) - begin) % 2 == 1]] = False
-    at = np.flatnonzero(free)
+    live[same[(np.arange(len(same)) - begin) % 2 == 1]] = False
+    at = np.flatnonzero(live)
     width, place = int(seq.max()).bit_length(), len(seq).bit_length()
     pair = seq[at].astype(np.uint64) << np.uint64(width) | seq[at + 1]
     if 2 * width + place <= 64:
@@ -47,59 +47,65 @@ def frequent_pairs(seq: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]
     else:
         order = np.argsort(pair, kind="stable")
         pair, at = pair[order], at[order]
-    sizes = np.diff(np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1], [True]])))
-    sizes = np.repeat(sizes, sizes)
-    return at[sizes >= least], sizes[sizes >= least]
+    begin = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])[:len(pair)])
+    sizes = np.diff(np.append(begin, len(pair)))
+    often = sizes >= least
+    at, pair, sizes = at[np.repeat(often, sizes)], pair[begin[often]], sizes[often]
+    live[:] = False
+    live[same] = live[at] = True
+    return at, np.stack([pair >> np.uint64(width), pair & np.uint64((1 << width) - 1)], 1).astype(np.uint32), sizes
 
 
 def compress(ids: np.ndarray, base: int, rounds: int | None = None, least: int | None = None):
     """(pairs, expansion lengths, sequence) of a run of ids, all below ``base``.
 
-    A round counts all pairs and replaces each where it is more frequent than the pairs that
+    A round counts pairs and replaces each where it is more frequent than the pairs that
     overlap it. Rounds go on until no pair occurs ``least`` times, or up to ``rounds``; by default,
     until none saves more bytes than its rule takes. New ids count up from ``base``. Once they fill two
     bytes, more rules make every id of the sequence wider, so the smaller of both results is taken.
+
+    Replacing ids never makes a rare pair of different ids frequent, nor the pairs that later stand in
+    its place. So each round counts only where the last one found frequent pairs or equal ids.
     """
     def result():
         return np.concatenate(pairs), lengths.astype(np.uint32), seq.astype(np.uint16 if base + len(lengths) <= 1 << 16 else np.uint32)
 
     seq, narrow, pays = ids.astype(np.uint32), None, least or RULE_BYTES // 2 + 1
     pairs, lengths = [np.zeros((0, 2), np.uint32)], np.ones(0, np.int64)
+    live = np.ones(max(len(seq) - 1, 0), bool)
     while len(seq) > 1 and len(pairs) - 1 != rounds:
         room = (1 << 16) - base - len(lengths)
         if room <= 0 and narrow is None:
             narrow, pays = result(), least or RULE_BYTES // 4 + 1
-        at, sizes = frequent_pairs(seq, pays)
-        if not len(at):
+            live[:] = True
+        at, both, sizes = frequent_pairs(seq, live, pays)
+        # Ids that no live place joins stay apart for good, which bounds the size of a wider result.
+        if not len(at) or narrow and (
+                4 * np.count_nonzero(~live) + RULE_BYTES * len(lengths) >= sum(part.nbytes for part in narrow)):
             break
         # Equally frequent pairs are ranked by a hash, so that a repeated passage folds up evenly.
-        one, two = seq[at], seq[at + 1]
-        mixed = (one * np.uint32(0x9E3779B1) ^ two * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)
-        order = np.zeros(len(seq) + 1, np.uint64)
-        order[at + 1] = sizes.astype(np.uint64) << np.uint64(32) | mixed
-        mine = order[at + 1]
-        won = (mine >= order[at]) & (mine > order[np.minimum(at + 2, len(seq))])
-        at, one, two = at[won], one[won], two[won]
-        new_pair = np.ones(len(at), bool)
-        new_pair[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
-        begin = np.flatnonzero(new_pair)
-        taken = np.diff(np.append(begin, len(at)))
+        mixed = (both[:, 0] * np.uint32(0x9E3779B1) ^ both[:, 1] * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)
+        rank = np.zeros(len(seq) + 1, np.uint64)
+        rank[at + 1] = np.repeat(sizes.astype(np.uint64) << np.uint64(32) | mixed, sizes)
+        won = ((rank[1:-1] >= rank[:-2]) & (rank[1:-1] > rank[2:]))[at]
+        taken = np.add.reduceat(won, np.cumsum(sizes) - sizes, dtype=np.int64)
         keep = taken >= pays
         if not keep.any():
             break
         if narrow is None and keep.sum() > room:
             keep[np.argsort(-taken, kind="stable")[room:]] = False
-        rule = np.repeat(np.cumsum(keep) - 1, taken)
-        at, rule = at[np.repeat(keep, taken)], rule[np.repeat(keep, taken)]
-        both = np.stack([one[begin[keep]], two[begin[keep]]], 1)
+        at, both = at[won & np.repeat(keep, sizes)], both[keep]
         sizes = np.ones(both.shape, np.int64)
         old = both >= base
         sizes[old] = lengths[both[old] - np.uint32(base)]
-        seq[at] = base + len(lengths) + rule
+        seq[at] = base + len(lengths) + np.repeat(np.arange(len(both)), taken[keep])
         pairs.append(both)
         lengths = np.concatenate([lengths, sizes.sum(1)])
+        # A replaced pair loses its second id and the place between both.
         stay = np.ones(len(seq), bool)
-        stay[at + 1] = False
+        stay[at] = False
+        live = live[stay[:-1]]
+        stay[at], stay[at + 1] = True, False
         seq = seq[stay]
     return min((x for x in (narrow, result()) if x), key=lambda x: sum(part.nbytes for part in x))
 
