@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,12 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonym_key() -> str:
-    """The secret key of all pseudonyms, from the variable PSEUDONYM_KEY."""
-    return os.environ.get("PSEUDONYM_KEY", "example key; set PSEUDONYM_KEY")
+    """The secret key of all pseudonyms, from the variable PSEUDONYM_KEY.
+
+    Without it, a run draws a key of its own: its pseudonyms are linked with each other, but not with
+    those of other runs, and nobody can map them back.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ Public License, version 3" gives the version's label and not also that of the ba
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from ledgerlake.llm.texts import free_name
 
 # Phrases that are always reported, wherever their words stand one after another.
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+# Elements that a list takes before the next list begins.
+BLOCK = 256
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
@@ -28,19 +32,54 @@ def spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def running(items: Column, carry: Column, step: Callable[[Column, Column], Column], found: str) -> Column:
+    """What ``step`` adds to ``found`` over all items, in order; it maps the last (carry, found) and an item to the next.
+
+    ``found`` is the type of an added element. Lists grow within blocks, so that long ones are not copied for every item.
+    """
+    none = F.expr(f"cast(array() as array<{found}>)")
+
+    def blocks(x: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(x) - 1) / BLOCK).cast("int")), lambda n: F.slice(x, n * BLOCK + 1, F.lit(BLOCK)))
+
+    # The items are bound to a name first: an expression inside a lambda is worked out for every element.
+    return F.aggregate(
+        F.flatten(F.transform(F.array(items), lambda x: F.when(F.size(x) > 0, blocks(x)).otherwise(F.array(x)))),
+        F.struct(carry.alias("carry"), F.expr(f"cast(array() as array<array<{found}>>)").alias("found")),
+        lambda done, block: F.aggregate(
+            block, F.struct(done.carry.alias("carry"), none.alias("found")), step,
+            lambda part: F.struct(part.carry.alias("carry"), F.concat(done.found, F.array(part.found)).alias("found"))),
+        lambda done: F.flatten(done.found))
+
+
 def places(text: Column, pattern: Column) -> Column:
     """(first, last) word of every match of a pattern in normalised text."""
     pieces = F.zip_with(
         F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
         lambda before, match: F.struct(spaces(before).alias("before"), spaces(match).alias("inside")))
     # Each space of the normalised text stands before a word, so spaces count words.
-    return F.aggregate(
-        F.filter(pieces, lambda x: x.inside.isNotNull()),
-        F.struct(F.lit(-1).alias("at"), F.expr("cast(array() as array<struct<first:int,last:int>>)").alias("found")),
+    return running(
+        F.filter(pieces, lambda x: x.inside.isNotNull()), F.lit(-1),
         lambda done, x: F.struct(
-            (done.at + x.before + x.inside).alias("at"),
-            F.concat(done.found, F.array(F.struct((done.at + x.before).alias("first"), (done.at + x.before + x.inside).alias("last")))).alias("found")),
-        lambda done: done.found)
+            (done.carry + x.before + x.inside).alias("carry"),
+            F.concat(done.found, F.array(F.struct(
+                (done.carry + x.before).alias("first"), (done.carry + x.before + x.inside).alias("last")))).alias("found")),
+        "struct<first:int,last:int>")
+
+
+def strongest(detections: Column) -> Column:
+    """Detections in text order, without those inside another of a higher priority, or of the same one if that is longer or earlier in the table."""
+    # In this order, whatever may hide a detection stands before it.
+    ordered = F.transform(F.array_sort(F.transform(detections, lambda x: F.struct(
+        x.first.alias("first"), (-x.last).alias("end"), (-x.priority).alias("rank"), x.rule.alias("rule"), x.label.alias("label")))),
+        lambda x: F.struct(x.first.alias("first"), (-x.end).alias("last"), (-x.rank).alias("priority"), x.label.alias("label")))
+    return running(
+        ordered, F.expr("cast(array() as array<struct<last:int,priority:int>>)"),
+        lambda done, x: F.struct(
+            F.concat(F.filter(done.carry, lambda y: y.last >= x.first), F.array(F.struct(x.last.alias("last"), x.priority.alias("priority")))).alias("carry"),
+            F.when(F.exists(done.carry, lambda y: (y.last >= x.last) & (y.priority >= x.priority)), done.found)
+            .otherwise(F.concat(done.found, F.array(x))).alias("found")),
+        "struct<first:int,last:int,priority:int,label:string>")
 
 
 def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None, text: str = "text") -> DataFrame:
@@ -71,14 +110,7 @@ def scan_licenses(docs: DataFrame, signatures: list[Rule] | None = None, text: s
             x.first.alias("first"), x.last.alias("last"), r.priority.alias("priority"), r.label.alias("label"), r.rule.alias("rule")))))
     docs = docs.withColumn("base", F.when(normal.isNotNull(), base)).withColumn("detections", F.when(normal.isNotNull(), found))
 
-    def stronger(x: Column, y: Column) -> Column:
-        """y contains x and has a higher priority, or is longer or earlier in the table at the same one."""
-        size_x, size_y = x.last - x.first, y.last - y.first
-        return (y.first <= x.first) & (y.last >= x.last) & (
-            (y.priority > x.priority) | (y.priority == x.priority) & ((size_y > size_x) | (size_y == size_x) & (y.rule < x.rule)))
-
-    kept = F.filter("detections", lambda x: ~F.exists("detections", lambda y: stronger(x, y)))
     none = {c: F.expr(f"cast(array() as array<struct<{t}>>)") for c, t in (
         ("base", "first:int,last:int,label:string"), ("detections", "first:int,last:int,priority:int,label:string"))}
     return docs.withColumn("base", F.coalesce("base", none["base"])).withColumn("detections", F.coalesce(
-        F.transform(kept, lambda x: x.dropFields("rule")), none["detections"])).drop(name)
+        strongest(F.col("detections")), none["detections"])).drop(name)

@@ -7,6 +7,7 @@ records stay linked, and whoever holds the key can map them back.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,12 +43,12 @@ def number_of(text: Column) -> Column:
     return text.cast("long")
 
 
-def draw(key: str, *parts: Column) -> Column:
+def draw(key: Column, *parts: Column) -> Column:
     """A keyed number below 2**60."""
-    return F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256), 1, 15), 16, 10).cast("long")
+    return F.conv(F.substring(F.sha2(F.concat_ws("|", key, *[p.cast("string") for p in parts]), 256), 1, 15), 16, 10).cast("long")
 
 
-def feistel(left: Column, right: Column, sizes: tuple[Column, Column], key: str, tweak: Column, inverse: bool = False) -> Column:
+def feistel(left: Column, right: Column, sizes: tuple[Column, Column], key: Column, tweak: Column, inverse: bool = False) -> Column:
     """A permutation of the pairs below ``sizes``, as a struct (left, right)."""
     a, b = sizes
     sign = -1 if inverse else 1
@@ -60,7 +61,7 @@ def feistel(left: Column, right: Column, sizes: tuple[Column, Column], key: str,
     return F.aggregate(F.array(*[F.lit(i) for i in turns]), F.struct(left.cast("long").alias("left"), right.cast("long").alias("right")), step)
 
 
-def permute_digits(digits: Column, key: str, tweak: Column, inverse: bool = False) -> Column:
+def permute_digits(digits: Column, key: Column, tweak: Column, inverse: bool = False) -> Column:
     """Another string of as many digits (2 to 36)."""
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = F.length(digits) - half
@@ -87,7 +88,7 @@ def check_sum(digits: Column) -> Column:
         (2 * c.cast("int")) % 10 + F.floor(c.cast("int") / 5).cast("int"))), F.lit(0), lambda a, b: a + b)
 
 
-def card(text: Column, key: str, inverse: bool) -> Column:
+def card(text: Column, key: Column, inverse: bool) -> Column:
     """Keeps the first digit and a valid check digit; a number without one is no card's and stays."""
     digits = digits_of(text)
     first, inner = F.substring(digits, 1, 1), F.substring(digits, F.lit(2), F.length(digits) - 2)
@@ -96,7 +97,7 @@ def card(text: Column, key: str, inverse: bool) -> Column:
     return F.when(check_sum(digits) % 10 == 0, fill(text, F.concat(body, last))).otherwise(text)
 
 
-def phone(text: Column, key: str, inverse: bool) -> Column:
+def phone(text: Column, key: Column, inverse: bool) -> Column:
     """Keeps the country code of an international number; all other digits change."""
     digits = digits_of(text)
     kept = F.when(text.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY_CODE, 0))).otherwise(0)
@@ -104,7 +105,7 @@ def phone(text: Column, key: str, inverse: bool) -> Column:
     return fill(text, F.concat(F.substring(digits, F.lit(1), kept), rest))
 
 
-def ip(text: Column, key: str, inverse: bool) -> Column:
+def ip(text: Column, key: Column, inverse: bool) -> Column:
     part = [number_of(F.split_part(text, F.lit("."), F.lit(i))) for i in (1, 2, 3, 4)]
     pair = feistel(part[0] * 256 + part[1], part[2] * 256 + part[3], (F.lit(65536), F.lit(65536)), key, F.lit("ip"), inverse)
     return F.transform(F.array(pair), lambda x: F.concat_ws(".", *[F.floor(v / 256) if high else v % 256 for v in (x.left, x.right) for high in (True, False)]))[0]
@@ -116,7 +117,7 @@ def late_days_before(month: Column) -> Column:
     return F.datediff(F.add_months(first, month.cast("int")), first) - 12 * month
 
 
-def date(text: Column, key: str, inverse: bool) -> Column:
+def date(text: Column, key: Column, inverse: bool) -> Column:
     """Another day between 1800 and 2199; other years and impossible dates stay as they are.
 
     Dates without a dash are read day first, or month first where that is impossible. The latter get
@@ -149,13 +150,13 @@ def date(text: Column, key: str, inverse: bool) -> Column:
         ~text.contains("-") & day.isNull() & us_day.isNotNull() & number_of(year).between(1800, 2199), month_first).otherwise(text)
 
 
-def pseudonym(text: Column, kind: Column, key: str, inverse: bool = False) -> Column:
+def pseudonym(text: Column, kind: Column, key: Column, inverse: bool = False) -> Column:
     """The pseudonym of one match. Mail addresses and secrets have one-way pseudonyms, which stay as they are in the inverse."""
     def one_way(new: Column) -> Column:
         return text if inverse else new
 
     def code(size: int) -> Column:
-        return F.substring(F.sha2(F.concat_ws("|", F.lit(key), kind, F.lower(text) if size == 12 else text), 256), 1, size)
+        return F.substring(F.sha2(F.concat_ws("|", key, kind, F.lower(text) if size == 12 else text), 256), 1, size)
 
     return (F.when(kind == "email", one_way(F.concat(F.lit("u"), code(12), F.lit("@mail.invalid"))))
             .when(kind == "date", date(text, key, inverse))
@@ -179,16 +180,18 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", inverse: bool =
     """``docs`` with pseudonyms in the text, and ``replaced``: how many values of each kind changed.
 
     Texts without such values stay as they are, and so do nulls. With ``inverse``, numbers and
-    dates are mapped back by the same key.
+    dates are mapped back by the same key. The key is read from a table of one row, which keeps it out of
+    query plans and event logs.
     """
-    body, found = F.col(text), free_name("found", docs)
+    body, found, secret = F.col(text), free_name("found", docs), free_name("secret", docs)
+    docs = docs.withColumn(secret, docs.sparkSession.createDataFrame(pa.table({"key": [key]})).scalar())
     some = body.rlike("[0-9@]") | body.rlike("(?i)(?:token|pass|pwd|secret|key)")
     docs = docs.drop("replaced").withColumn(found, F.when(some, F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))))
     docs = docs.withColumn(found, F.when(F.size(found) > 0, F.transform(found, lambda m: F.struct(m.alias("value"), kind_of(m).alias("kind")))))
     docs = docs.withColumn(found, F.transform(found, lambda m: F.struct(
-        m["value"].alias("value"), m["kind"].alias("kind"), pseudonym(m["value"], m["kind"], key, inverse).alias("new"))))
+        m["value"].alias("value"), m["kind"].alias("kind"), pseudonym(m["value"], m["kind"], F.col(secret), inverse).alias("new"))))
     pieces = F.zip_with(F.split(body, PATTERN, -1), found, lambda before, m: F.concat(before, F.coalesce(m["new"], F.lit(""))))
     kinds = F.transform(F.filter(found, lambda m: m["new"] != m["value"]), lambda m: m["kind"])
     counts = F.map_from_entries(F.transform(F.array_sort(F.array_distinct(kinds)), lambda k: F.struct(k, F.size(F.filter(kinds, lambda x: x == k)))))
     return (docs.withColumn(text, F.when(F.col(found).isNotNull(), F.array_join(pieces, "")).otherwise(body))
-            .withColumn("replaced", F.coalesce(counts, F.expr("cast(map() as map<string,int>)"))).drop(found))
+            .withColumn("replaced", F.coalesce(counts, F.expr("cast(map() as map<string,int>)"))).drop(found, secret))
