@@ -52,10 +52,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
-def document_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes and tokens of every document, counted through a digest cache."""
+def document_tokens(spark: SparkSession, root: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, counted through a digest cache.
+
+    Runs that name the same ``cache`` folder encode only texts that none of them has counted; without it, the cache is new.
+    """
     counted = token_counts.count_tokens(
-        spark, documents(spark, root).select("doc_id", "text"), tokenizer_file(BYTE_TOKENIZER), run_folder(spark, "token_counts"))
+        spark, documents(spark, root).select("doc_id", "text"), tokenizer_file(BYTE_TOKENIZER),
+        cache or run_folder(spark, "token_counts"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
 
 

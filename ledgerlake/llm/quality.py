@@ -130,27 +130,32 @@ def limits(sketches: DataFrame) -> DataFrame:
     return sketches
 
 
-def judge(spark: SparkSession, counts: DataFrame, least_docs: int = 200) -> DataFrame:
+def judge(spark: SparkSession, counts: DataFrame, weight_docs: int = 200) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to a written table of counts with columns lang and source.
 
     A document is kept if it passes the base rules and every signal lies within the limits of
-    its language and source. Groups under ``least_docs`` documents take the limits of their
-    language, small languages those of the corpus. Null languages and sources are groups of their own.
+    its language and source. Those are a mean of the group's own limits and the language's, which
+    count as much as ``weight_docs`` documents do; so the larger a group, the more its own limits
+    matter. A language's limits are likewise a mean with the corpus's. Null languages and sources
+    are groups of their own, and a group whose documents all fail the base rules has no say.
     """
     names = list(signals())
     groups = group_sketches(counts, ["lang", "source"])
     languages = merge_sketches(groups, ["lang"])
     corpus = limits(merge_sketches(languages, [])).first()
     own = limits(groups).alias("g").join(limits(languages).alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
-    large, spoken = F.col("g.n_docs") >= least_docs, F.col("l.n_docs") >= least_docs
 
-    def overall(name: str) -> Column:
-        low, high = corpus[name] if corpus[name] else (None, None)
-        return F.struct(F.lit(low).cast("double").alias("low"), F.lit(high).cast("double").alias("high"))
+    def overall(name: str, end: str) -> Column:
+        return F.lit(corpus[name][end] if corpus[name] else None).cast("double")
+
+    def mean(group: str, name: str, end: str, wider: Column) -> Column:
+        share = F.col(f"{group}.n_docs") / (F.col(f"{group}.n_docs") + weight_docs)
+        return F.coalesce(share * F.col(f"{group}.{name}.{end}") + (1 - share) * wider, wider)
 
     table = own.select(
         F.col("g.lang").alias("group_lang"), F.col("g.source").alias("group_source"),
-        *[F.when(large, F.col(f"g.{n}")).when(spoken, F.col(f"l.{n}")).otherwise(overall(n)).alias(f"limits_{n}") for n in names])
+        *[F.struct(*[mean("g", n, end, mean("l", n, end, overall(n, end))).alias(end) for end in ("low", "high")]).alias(f"limits_{n}")
+          for n in names])
     usual = F.lit(True)
     for name, s in signals().items():
         usual &= s.ratio.between(F.col(f"limits_{name}.low"), F.col(f"limits_{name}.high"))

@@ -34,7 +34,7 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str, cache: st
 
     ``tokenizer`` is a vocabulary file and ``cache`` the folder of stored counts. Texts whose
     digest has no count yet are encoded once each and appended to the cache; a job that dies
-    before the append leaves it as it was. Content is normalised only as far as it cannot
+    before the append leaves it as it was, and jobs that append the same text at once do no harm. Content is normalised only as far as it cannot
     change a count: a null text is an empty one. Repeated rows are kept, and ``key`` may be
     null or repeated; it only spreads the texts that need encoding over the tasks. Columns of
     ``docs`` named ``n_bytes``, ``n_tokens`` or ``content_digest`` are replaced.
@@ -63,6 +63,6 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str, cache: st
     (misses.mapInArrow(encode, "digest binary, n_tokens long").dropDuplicates(["digest"])
      .withColumn("tokenizer", F.lit(version)).write.partitionBy("tokenizer").mode("append").parquet(cache))
     counts = open_cache(spark, cache).where(F.col("tokenizer") == version).select(
-        F.col("digest").alias("content_digest"), "n_tokens")
+        F.col("digest").alias("content_digest"), "n_tokens").dropDuplicates(["content_digest"])
     return (docs.withColumn("n_bytes", F.octet_length(content).cast("long")).drop(text)
             .join(counts, "content_digest", "left").drop("content_digest"))
